@@ -22,6 +22,11 @@ ENRICH_INPUT_COLUMNS = ["event_key", "row_id", "event_name", "category", "starts
 
 def enrich_frame(current: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Enriched rows with the raw columns kept alongside (for quality checks)."""
+    return enrich_with_best(current, best_geocodes(geocodes))
+
+
+def enrich_with_best(current: DataFrame, best: DataFrame) -> DataFrame:
+    """As ``enrich_frame``, given the geocoder cache already reduced by ``best_geocodes``."""
     require_columns(current, ENRICH_INPUT_COLUMNS, "enrich_listings")
     raw = F.col("starts_at_raw")
     start = dates.start_time_columns(raw)
@@ -31,7 +36,7 @@ def enrich_frame(current: DataFrame, geocodes: DataFrame) -> DataFrame:
         clean_location(F.col("location_raw")).alias("location"),
         classify_topic(F.col("event_name")).alias("topic"),
     )
-    located = attach_coordinates(derived, best_geocodes(geocodes))
+    located = attach_coordinates(derived, best)
     return located.withColumn("mode", mode_contains(F.col("location")))
 
 
