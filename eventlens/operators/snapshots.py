@@ -37,17 +37,22 @@ def merge_listing_snapshots(listings: DataFrame) -> DataFrame:
     ``snapshots`` counts every input row of the event, re-deliveries included.
     An input that already carries ``snapshots`` (a previously merged table) is
     folded in with its counts, so merging drops one at a time ends in the same
-    table as one merge of all rows.
+    table as one merge of all rows.  The merge is an aggregation (values at
+    the greatest key, summed counts) combined map-side, so an event re-scraped very
+    often reaches the shuffle as one row per map task.
     """
     require_columns(listings, LISTING_COLUMNS, "merge_listing_snapshots")
     weight = F.col("snapshots") if "snapshots" in listings.columns else F.lit(1).cast("long")
-    w = Window.partitionBy("event_key")
-    ranked = listings.select(*LISTING_COLUMNS, weight.alias("_w")).select(
-        "*",
-        F.row_number().over(w.orderBy(F.desc("scraped_at"), F.desc("row_id"))).alias("_rn"),
-        F.sum("_w").over(w).alias("snapshots"),
+    order = F.struct("scraped_at", "row_id")
+    rest = [c for c in LISTING_COLUMNS if c not in ("event_key", "scraped_at", "row_id")]
+    # One aggregate per column, so a report that reads few columns shuffles only those.
+    merged = listings.groupBy("event_key").agg(
+        F.max(order).alias("_latest"),
+        *[F.max_by(c, order).alias(c) for c in rest],
+        F.sum(weight).cast("long").alias("snapshots"),
     )
-    return ranked.where("_rn = 1").select(*CURRENT_COLUMNS)
+    return merged.select(*[F.col(f"_latest.{c}").alias(c) if c in ("scraped_at", "row_id") else F.col(c)
+                           for c in LISTING_COLUMNS], "snapshots")
 
 
 def duplicate_listings(listings: DataFrame) -> DataFrame:

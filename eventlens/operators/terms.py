@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from eventlens.functions.text import strip_title_punct, title_tokens
 from eventlens.schema import require_columns
+from eventlens.session import materialize
 
 MAX_WORDS = 200
 COLLOCATION_THRESHOLD = 30.0
@@ -54,10 +55,34 @@ def tokenize_titles(df: DataFrame, stopwords: DataFrame, title_col: str = "event
     return token_rows(df, stopwords, title_col, keys).select(*keys, "pos", "token", "is_stop")
 
 
-def _word_groups(tokens: DataFrame, by) -> DataFrame:
+def token_pieces(tokens: DataFrame, by=()) -> DataFrame:
+    """Token counts with the following word: by, token, is_stop, next_word, n.
+
+    ``next_word`` is the lower-cased next token when both are non-stopwords
+    (a candidate pair), else null.  This one map-side combined aggregation
+    is the only step that reads token rows; every term table is computed
+    from its output, which is vocabulary-sized.
+    """
+    pair = ~F.col("is_stop") & F.col("next_token").isNotNull() & ~F.col("next_is_stop")
+    return tokens.groupBy(*by, "token", "is_stop", F.when(pair, F.lower("next_token")).alias("next_word")).agg(
+        F.count("*").alias("n")
+    )
+
+
+def staged_pieces(tokens: DataFrame, by) -> DataFrame:
+    """``token_pieces`` written once, since every term table reads it several times.
+
+    This runs a Spark job when called.
+    """
+    return materialize(token_pieces(tokens, by), "token_pieces")
+
+
+def _word_groups(pieces: DataFrame, by) -> DataFrame:
     """Case-folded word groups with plural merge: by, key, target, n, term."""
-    words = tokens.where(~F.col("is_stop")).select(*by, "token", F.lower("token").alias("key"))
-    spellings = words.groupBy(*by, "key", "token").agg(F.count("*").alias("_c"))
+    spellings = (
+        pieces.where(~F.col("is_stop")).groupBy(*by, "token").agg(F.sum("n").alias("_c"))
+        .withColumn("key", F.lower("token"))
+    )
     groups = spellings.groupBy(*by, "key").agg(
         F.sum("_c").alias("n"),
         F.min(F.struct((-F.col("_c")).alias("c"), F.col("token").alias("t")))["t"].alias("term"),
@@ -86,7 +111,8 @@ def _target_counts(groups: DataFrame, by) -> DataFrame:
 def term_counts(tokens: DataFrame, by=()) -> DataFrame:
     """Word frequencies with plurals merged: by, term, frequency (before any top-n cut)."""
     tokens, keys, out = _grouped(tokens, by)
-    return _target_counts(_word_groups(tokens, keys), keys).select(*out, "term", "frequency")
+    groups = _word_groups(staged_pieces(tokens, keys), keys)
+    return _target_counts(groups, keys).select(*out, "term", "frequency")
 
 
 def _top_terms(counts: DataFrame, max_words: int, by) -> DataFrame:
@@ -116,14 +142,12 @@ def _llr(k: Column, n: Column, p: Column) -> Column:
     return k * F.log(F.greatest(p, F.lit(FLOOR))) + (n - k) * F.log(F.greatest(1 - p, F.lit(FLOOR)))
 
 
-def _collocations(tokens: DataFrame, threshold: float, by) -> DataFrame:
-    words = tokens.where(~F.col("is_stop")).select(*by, F.lower("token").alias("w"))
-    word_counts = words.groupBy(*by, "w").agg(F.count("*").alias("c"))
-    totals = words.groupBy(*by).agg(F.count("*").alias("N"))
+def _collocations(pieces: DataFrame, groups: DataFrame, threshold: float, by) -> DataFrame:
+    word_counts = groups.select(*by, F.col("key").alias("w"), F.col("n").alias("c"))
+    totals = groups.groupBy(*by).agg(F.sum("n").alias("N"))
     pairs = (
-        tokens.where(~F.col("is_stop") & F.col("next_token").isNotNull() & ~F.col("next_is_stop"))
-        .select(*by, F.lower("token").alias("w1"), F.lower("next_token").alias("w2"))
-        .groupBy(*by, "w1", "w2").agg(F.count("*").alias("c12"))
+        pieces.where(F.col("next_word").isNotNull())
+        .groupBy(*by, F.lower("token").alias("w1"), F.col("next_word").alias("w2")).agg(F.sum("n").alias("c12"))
     )
     c1 = word_counts.select(*by, F.col("w").alias("w1"), F.col("c").alias("c1"))
     c2 = word_counts.select(*by, F.col("w").alias("w2"), F.col("c").alias("c2"))
@@ -144,7 +168,8 @@ def collocations(tokens: DataFrame, threshold: float = COLLOCATION_THRESHOLD, by
     Returns by, term (``"w1 w2"`` lower-cased), frequency (the pair count) and score.
     """
     tokens, keys, out = _grouped(tokens, by)
-    return _collocations(tokens, threshold, keys).select(*out, "term", "frequency", "score")
+    pieces = staged_pieces(tokens, keys)
+    return _collocations(pieces, _word_groups(pieces, keys), threshold, keys).select(*out, "term", "frequency", "score")
 
 
 def title_terms(tokens: DataFrame, max_words: int = MAX_WORDS, threshold: float = COLLOCATION_THRESHOLD, by=()) -> DataFrame:
@@ -154,8 +179,9 @@ def title_terms(tokens: DataFrame, max_words: int = MAX_WORDS, threshold: float
     each of its words; groups left at 0 or less are dropped.
     """
     tokens, keys, out = _grouped(tokens, by)
-    groups = _word_groups(tokens, keys)
-    pairs = _collocations(tokens, threshold, keys)
+    pieces = staged_pieces(tokens, keys)
+    groups = _word_groups(pieces, keys)
+    pairs = _collocations(pieces, groups, threshold, keys)
     spent = (
         pairs.select(*keys, F.explode(F.array("w1", "w2")).alias("key"), "frequency")
         .join(groups.select(*keys, "key", "target"), [*keys, "key"])
@@ -182,5 +208,6 @@ def approx_top_terms(tokens: DataFrame, max_words: int = MAX_WORDS) -> DataFrame
     vocabulary, which spills rather than growing without bound; an exact
     answer is within every error allowance.
     """
-    counts = tokens.where(~F.col("is_stop")).groupBy(F.lower("token").alias("word")).agg(F.count("*").alias("frequency"))
+    counts = token_pieces(tokens).where(~F.col("is_stop")).groupBy(F.lower("token").alias("word")).agg(
+        F.sum("n").alias("frequency"))
     return counts.orderBy(F.desc("frequency"), "word").limit(max_words)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.enrich import enrich_frame, enrich_listings
 from eventlens.operators.snapshots import merge_listing_snapshots
-from eventlens.session import scratch_path
+from eventlens.session import materialize
 from eventlens.sources.tables import read_geocodes, read_listings, read_stopwords
 
 
@@ -34,6 +34,4 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     recomputing it, and its lineage stops at the staged files, so a lost
     executor re-reads files rather than replaying the preparation.
     """
-    path = scratch_path(spark, purpose)
-    df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    return materialize(df, purpose)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -62,3 +62,16 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and return it read back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    each branch would otherwise be optimised separately and recompute it.
+    The read-back table also ends the lineage, so a lost executor re-reads
+    files instead of replaying the whole chain.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
