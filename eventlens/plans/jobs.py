@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import (
     approx, categories, enrich, filters, geocoding, hosts, locations, popularity, quality, snapshots, terms,
-    trends, wordclouds,
+    trends, variants, wordclouds,
 )
 from eventlens.plans import views
 from eventlens.plans.prepare import current_listings, enriched, enriched_with_raw, stopwords
@@ -273,6 +273,14 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.approx_top_terms(tokens)
 
 
+def host_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.host_name_variants(enriched(spark, data_dir))
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return variants.category_variants(enriched(spark, data_dir))
+
+
 # Approximate statistics ------------------------------------------------------
 
 def approx_distinct_hosts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -315,6 +315,19 @@ SELECT location, metric, value FROM (
 APPROX_DISTINCT_HOSTS_BY_CATEGORY_SQL = _with("""
 SELECT category, count(DISTINCT host) AS distinct_hosts FROM enriched WHERE category IS NOT NULL GROUP BY category""")
 
+HOST_NAME_VARIANTS_SQL = _with("""
+SELECT host_key, list(host ORDER BY host) AS variants, list(n ORDER BY host) AS variant_counts,
+       CAST(sum(n) AS BIGINT) AS event_count
+FROM (SELECT lower(trim(host)) AS host_key, host, count(*) AS n FROM enriched WHERE host IS NOT NULL GROUP BY host)
+GROUP BY host_key HAVING count(*) >= 2""")
+
+CATEGORY_VARIANTS_SQL = _with("""
+SELECT category, count(*) AS event_count,
+       CASE lower(trim(category)) WHEN 'business' THEN 'Business' WHEN 'entertainment' THEN 'Entertainment'
+            WHEN 'other' THEN 'Other' END AS likely_category
+FROM enriched WHERE category IS NOT NULL AND category NOT IN ('Business', 'Entertainment', 'Other')
+GROUP BY category""")
+
 # Listing rows and feed monitoring ------------------------------------------------
 
 _CONTENT = "event_key, source_file, scraped_at, event_name, category, starts_at_raw, location_raw, host, attendees"
