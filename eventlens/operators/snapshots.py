@@ -19,6 +19,8 @@ CURRENT_COLUMNS = LISTING_COLUMNS + ["snapshots"]
 
 # Row ids per block when scanning the feed in arrival order.
 ARRIVAL_BLOCK = 1 << 20
+# Scrape-time chunk (one hour, in microseconds) for ranking an event's snapshots.
+HISTORY_CHUNK_US = 3_600_000_000
 
 
 def drop_redeliveries(listings: DataFrame) -> DataFrame:
@@ -72,16 +74,42 @@ def duplicate_listings(listings: DataFrame) -> DataFrame:
     return groups.join(ids, "first_row_id").select("first_row_id", "event_key", "scraped_at", "copies", "row_ids")
 
 
-def attendance_history(listings: DataFrame) -> DataFrame:
-    """Every snapshot with its number within the event and the attendance change."""
+def attendance_history(listings: DataFrame, chunk_us: int = HISTORY_CHUNK_US) -> DataFrame:
+    """Every snapshot with its number within the event and the attendance change.
+
+    Snapshots are ordered by ``(scraped_at, row_id)`` within the event.  To
+    keep an event with very many snapshots out of a single task, the ranking
+    runs per (event, scrape-time chunk of ``chunk_us`` microseconds); a small
+    per-chunk table then supplies each chunk's offset (rows in earlier chunks)
+    and the attendance of the snapshot just before it.
+    """
     require_columns(listings, ["event_key", "row_id", "scraped_at", "attendees"], "attendance_history")
-    w = Window.partitionBy("event_key").orderBy("scraped_at", "row_id")
-    return (
-        listings.select("event_key", "row_id", "scraped_at", "attendees")
-        .withColumn("snapshot_no", F.row_number().over(w))
-        .withColumn("prev_attendees", F.lag("attendees").over(w))
-        .withColumn("change", F.col("attendees") - F.col("prev_attendees"))
+    rows = listings.select(
+        "event_key", "row_id", "scraped_at", "attendees",
+        F.floor(F.unix_micros("scraped_at") / F.lit(chunk_us)).alias("_chunk"),
+    )
+    local = Window.partitionBy("event_key", "_chunk").orderBy("scraped_at", "row_id")
+    ranked = rows.select(
+        "*",
+        F.row_number().over(local).alias("_local_no"),
+        F.lag("attendees").over(local).alias("_local_prev"),
+    )
+    chunks = rows.groupBy("event_key", "_chunk").agg(
+        F.count("*").alias("_n"),
+        F.max_by("attendees", F.struct("scraped_at", "row_id")).alias("_last"),
+    )
+    by_event = Window.partitionBy("event_key").orderBy("_chunk")
+    offsets = chunks.select(
+        "event_key", "_chunk",
+        F.coalesce(F.sum("_n").over(by_event.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(by_event).alias("_before"),
+    )
+    history = ranked.join(offsets, ["event_key", "_chunk"]).select(
+        "event_key", "row_id", "scraped_at", "attendees",
+        (F.col("_offset") + F.col("_local_no")).cast("int").alias("snapshot_no"),
+        F.when(F.col("_local_no") == 1, F.col("_before")).otherwise(F.col("_local_prev")).alias("prev_attendees"),
     )
+    return history.withColumn("change", F.col("attendees") - F.col("prev_attendees"))
 
 
 def late_listings(listings: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:

@@ -117,3 +117,20 @@ def test_results_do_not_change_with_partitioning(small):
     a = sorted(tuple(r) for r in trends.weekday_category_dense(small).collect())
     b = sorted(tuple(r) for r in trends.weekday_category_dense(small.repartition(5)).collect())
     assert a == b
+
+
+def test_attendance_history_across_chunks(spark):
+    import datetime as dt
+    from eventlens.operators.snapshots import attendance_history
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # One busy event with snapshots spread over many small chunks, plus a quiet one.
+    rows = [("hot", i, base + dt.timedelta(seconds=7 * i), i % 5 if i % 11 else None) for i in range(1, 400)]
+    rows += [("quiet", 1000, base, 3), ("quiet", 1001, base, 4)]
+    df = spark.createDataFrame(rows, "event_key string, row_id long, scraped_at timestamp, attendees long")
+    got = {r.row_id: (r.snapshot_no, r.prev_attendees, r.change) for r in attendance_history(df, chunk_us=60_000_000).collect()}
+    ordered = sorted(rows[:-2], key=lambda r: (r[2], r[1]))
+    for k, r in enumerate(ordered):
+        prev = ordered[k - 1][3] if k else None
+        change = None if prev is None or r[3] is None else r[3] - prev
+        assert got[r[1]] == (k + 1, prev, change)
+    assert got[1000] == (1, None, None) and got[1001] == (2, 3, 1)
