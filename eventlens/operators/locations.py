@@ -16,6 +16,7 @@ from eventlens.functions.text import marker_color, marker_tooltip
 from eventlens.operators.common import sum0
 from eventlens.operators.filters import geolocated
 from eventlens.schema import require_columns
+from eventlens.session import materialize
 
 UNKNOWN_LOCATION = "Unknown Location"
 COORDS = ["latitude", "longitude"]
@@ -84,33 +85,48 @@ def top_coordinates_by_events(df: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def top_location_names(df: DataFrame, n: int = 10) -> DataFrame:
-    """Distinct labels of both top-pair lists, without the unknown label (at most 2n rows)."""
-    totals = _coordinate_totals(df)
+def venue_grid(df: DataFrame) -> DataFrame:
+    """Rows counted per (location, latitude, longitude, attendees), with the first row id.
+
+    Every location report can be computed from this venue-sized table, so
+    jobs that need several of them stage it once instead of re-reading the
+    rows for each.
+    """
+    require_columns(df, ["row_id", "location", "latitude", "longitude", "attendees"], "venue_grid")
+    return df.groupBy("location", *COORDS, "attendees").agg(
+        F.count("*").alias("_c"), F.min("row_id").alias("_first_row")
+    )
+
+
+def _grid_coordinate_totals(grid: DataFrame) -> DataFrame:
+    label = F.min(F.when(F.col("location").isNotNull(), F.struct("_first_row", "location")))["location"]
+    return geolocated(grid).groupBy(*COORDS).agg(
+        sum0(F.col("attendees") * F.col("_c")).cast("long").alias("attendees"),
+        F.sum("_c").alias("event_count"),
+        F.coalesce(label, F.lit(UNKNOWN_LOCATION)).alias("location"),
+    )
+
+
+def _names_from_grid(grid: DataFrame, n: int) -> DataFrame:
+    totals = _grid_coordinate_totals(grid)
     by_att = totals.orderBy(F.desc("attendees"), *COORDS).limit(n).select("location")
     by_evt = totals.orderBy(F.desc("event_count"), *COORDS).limit(n).select("location")
     return by_att.unionByName(by_evt).where(F.col("location") != UNKNOWN_LOCATION).distinct()
 
 
+def top_location_names(df: DataFrame, n: int = 10) -> DataFrame:
+    """Distinct labels of both top-pair lists, without the unknown label (at most 2n rows)."""
+    return _names_from_grid(materialize(venue_grid(df), "venue_grid"), n)
+
+
 def top_location_events(df: DataFrame, n: int = 10) -> DataFrame:
     """Rows whose location name is a top name, with or without coordinates."""
     names = F.broadcast(top_location_names(df, n))
     return df.join(names, "location", "left_semi")
 
 
-def location_stats(df: DataFrame) -> DataFrame:
-    """Attendance statistics per location name, with an exact median.
-
-    Rows are first counted per (location, attendees), a map-side combined
-    aggregation, so a busy name such as Online becomes one row per distinct
-    attendance value.  The median is then read off the running counts of
-    those values.
-    """
-    require_columns(df, ["location", "attendees"], "location_stats")
-    values = (
-        df.where(F.col("location").isNotNull())
-        .groupBy("location", "attendees").agg(F.count("*").alias("_c"))
-    )
+def _stats_from_values(values: DataFrame) -> DataFrame:
+    """Location statistics from (location, attendees, _c) row counts, exact median included."""
     known = F.col("attendees").isNotNull()
     by_loc = Window.partitionBy("location")
     running = by_loc.orderBy(F.col("attendees").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
@@ -138,9 +154,29 @@ def location_stats(df: DataFrame) -> DataFrame:
                         "median_attendees", "max_attendees", "min_attendees")
 
 
+def location_stats(df: DataFrame) -> DataFrame:
+    """Attendance statistics per location name, with an exact median.
+
+    Rows are first counted per (location, attendees), a map-side combined
+    aggregation, so a busy name such as Online becomes one row per distinct
+    attendance value.  The median is then read off the running counts of
+    those values.
+    """
+    require_columns(df, ["location", "attendees"], "location_stats")
+    values = df.where(F.col("location").isNotNull()).groupBy("location", "attendees").agg(F.count("*").alias("_c"))
+    return _stats_from_values(values)
+
+
 def top_locations_report(df: DataFrame, n: int = 10) -> DataFrame:
-    """Statistics of the top location names, largest attendance first."""
-    return location_stats(top_location_events(df, n)).orderBy(F.desc("attendees"), "location")
+    """Statistics of the top location names, largest attendance first.
+
+    The venue grid is staged once (a Spark job runs when this is called);
+    the rankings, the names and the statistics all read it.
+    """
+    grid = materialize(venue_grid(df), "venue_grid")
+    names = F.broadcast(_names_from_grid(grid, n))
+    values = grid.join(names, "location", "left_semi").groupBy("location", "attendees").agg(F.sum("_c").alias("_c"))
+    return _stats_from_values(values).orderBy(F.desc("attendees"), "location")
 
 
 def location_metrics_long(df: DataFrame, n: int = 10) -> DataFrame:
