@@ -27,6 +27,8 @@ from eventlens.schema import CONTENT_COLUMNS, ENRICHED_COLUMNS, LISTING_COLUMNS,
 from eventlens.streaming.versioned import VersionedTables
 
 CURRENT = "current_listings"
+# Largest number of distinct event keys of one micro-batch that is broadcast.
+BROADCAST_KEYS = 2_000_000
 
 
 def read_listing_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,20 +39,36 @@ def read_listing_stream(spark: SparkSession, source_dir: str, files_per_batch: i
     return reader.parquet(source_dir)
 
 
+def _keys(batch: DataFrame) -> DataFrame:
+    """Distinct event keys of a micro-batch, broadcast when their count allows it.
+
+    The count is checked first; above ``BROADCAST_KEYS`` the keys are joined
+    by shuffle instead.
+    """
+    keys = batch.select("event_key").distinct()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _fold(tables: VersionedTables, batch: DataFrame, batch_id: int):
-    """Steps 1 and 2: the new current listings and the changed events' old and new rows."""
+    """Steps 1 and 2: the new current listings and the changed events' old and new rows.
+
+    Only events present in the batch are merged; the rest of the held table
+    passes through an anti-join with the batch's keys, without a shuffle.
+    """
     before = tables.latest(below=batch_id)
     prev = tables.read(CURRENT, before)
     incoming = batch.select(*LISTING_COLUMNS, F.lit(1).cast("long").alias("snapshots"))
-    merged = merge_listing_snapshots(incoming if prev is None else prev.unionByName(incoming))
-    current = tables.write(CURRENT, merged, batch_id)
-    touched = batch.select("event_key").distinct()
-    new_rows = current.join(touched, "event_key", "left_semi")
+    touched = _keys(batch)
     if prev is None:
-        return before, current, new_rows, None
+        current = tables.write(CURRENT, merge_listing_snapshots(incoming), batch_id)
+        return before, current, current, None
     old_rows = prev.join(touched, "event_key", "left_semi")
+    new_rows = merge_listing_snapshots(old_rows.unionByName(incoming))
+    untouched = prev.join(touched, "event_key", "left_anti")
+    current = tables.write(CURRENT, untouched.unionByName(new_rows).select(*CURRENT_COLUMNS), batch_id)
+    new_rows = current.join(touched, "event_key", "left_semi")
     changed = (
-        new_rows.alias("n").join(old_rows.select("event_key", F.col("row_id").alias("_old_id")), "event_key", "left")
+        new_rows.join(old_rows.select("event_key", F.col("row_id").alias("_old_id")), "event_key", "left")
         .where(F.col("_old_id").isNull() | (F.col("_old_id") != F.col("row_id")))
         .select(*CURRENT_COLUMNS)
     )
@@ -66,7 +84,15 @@ def _signed(new_rows: DataFrame, old_rows: DataFrame | None, cols) -> DataFrame:
 
 
 def _start(batch_stream: DataFrame, handler, checkpoint_dir: str, trigger_once: bool) -> StreamingQuery:
-    writer = batch_stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Each handler reads the micro-batch several times.
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = batch_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start()
 
@@ -95,7 +121,8 @@ def start_enriched_listings(stream: DataFrame, geocodes: DataFrame, table_root:
         before, _, changed, _ = _fold(tables, batch, batch_id)
         fresh = enrich_with_best(changed, best).select(*ENRICHED_COLUMNS)
         prev = tables.read("enriched", before)
-        kept = fresh if prev is None else prev.join(changed.select("event_key"), "event_key", "left_anti").unionByName(fresh)
+        kept = fresh if prev is None else prev.join(_keys(changed), "event_key", "left_anti").unionByName(fresh)
+        kept = kept.select(*ENRICHED_COLUMNS)
         tables.write("enriched", kept, batch_id)
         tables.commit(batch_id)
 
