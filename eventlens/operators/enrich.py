@@ -14,7 +14,7 @@ from eventlens.functions import dates
 from eventlens.functions.text import (
     classify_topic, clean_location, mode_contains, mode_equals, mode_exact_case,
 )
-from eventlens.operators.geocoding import attach_coordinates, best_geocodes
+from eventlens.operators.geocoding import attach_coordinates, best_geocodes, coerce_coordinates
 from eventlens.schema import ENRICHED_COLUMNS, require_columns
 
 ENRICH_INPUT_COLUMNS = ["event_key", "row_id", "event_name", "category", "starts_at_raw", "location_raw", "host", "attendees"]
@@ -36,7 +36,11 @@ def enrich_with_best(current: DataFrame, best: DataFrame) -> DataFrame:
         clean_location(F.col("location_raw")).alias("location"),
         classify_topic(F.col("event_name")).alias("topic"),
     )
-    located = attach_coordinates(derived, best)
+    if "latitude" in current.columns and "longitude" in current.columns:
+        # Listings that bring their own coordinates are not looked up.
+        located = coerce_coordinates(derived)
+    else:
+        located = attach_coordinates(derived.drop("latitude", "longitude"), best)
     return located.withColumn("mode", mode_contains(F.col("location")))
 
 

@@ -36,6 +36,19 @@ def best_geocodes(geocodes: DataFrame) -> DataFrame:
     )
 
 
+def coerce_coordinates(df: DataFrame) -> DataFrame:
+    """Make ``latitude`` and ``longitude`` numeric: unreadable values and NaN become null.
+
+    Rows are kept; there is no range check.
+    """
+    require_columns(df, ["latitude", "longitude"], "coerce_coordinates")
+    out = df
+    for c in ("latitude", "longitude"):
+        num = F.col(c).try_cast("double")
+        out = out.withColumn(c, F.nanvl(num, F.lit(None).cast("double")))
+    return out
+
+
 def needs_lookup(location: Column) -> Column:
     """A location that may have coordinates: present and not the online marker."""
     return location.isNotNull() & (F.lower(location) != "online")

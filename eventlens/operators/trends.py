@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventlens.functions.dates import WEEKDAYS, weekday_no
 from eventlens.operators.common import sum0
@@ -41,6 +42,33 @@ def events_by_weekday_category(df: DataFrame) -> DataFrame:
     return _weekday_category(df).select("weekday", "weekday_no", "category", "event_count").orderBy("weekday_no", "category")
 
 
+def weekday_category_grid(df: DataFrame) -> DataFrame:
+    """The seven weekdays for each non-null category present: (weekday, weekday_no, category)."""
+    require_columns(df, ["category"], "weekday_category_grid")
+    days = F.array(*[F.lit(d) for d in WEEKDAYS])
+    return (
+        df.where(F.col("category").isNotNull()).select("category").distinct()
+        .select(F.explode(days).alias("weekday"), "category")
+        .select("weekday", weekday_no(F.col("weekday")).alias("weekday_no"), "category")
+    )
+
+
+def order_by_weekday(df: DataFrame, day_col: str = "weekday") -> DataFrame:
+    """Add ``weekday_no`` (1 Monday to 7 Sunday) and sort Monday first."""
+    return df.withColumn("weekday_no", weekday_no(F.col(day_col))).orderBy("weekday_no")
+
+
+def group_extremes(df: DataFrame, value: str, group: str) -> DataFrame:
+    """Flag the rows equal to their group's maximum (``is_best``) or minimum (``is_worst``).
+
+    Meant for aggregated input such as the dense weekday grid (seven rows per group).
+    """
+    w = Window.partitionBy(group)
+    return df.withColumn("is_best", F.col(value) == F.max(value).over(w)).withColumn(
+        "is_worst", F.col(value) == F.min(value).over(w)
+    )
+
+
 def weekday_category_dense(df: DataFrame, category: str = ALL_CATEGORIES) -> DataFrame:
     """Seven rows per category, Monday to Sunday, with zeros for empty pairs.
 

@@ -134,3 +134,25 @@ def test_attendance_history_across_chunks(spark):
         change = None if prev is None or r[3] is None else r[3] - prev
         assert got[r[1]] == (k + 1, prev, change)
     assert got[1000] == (1, None, None) and got[1001] == (2, 3, 1)
+
+
+def test_grid_extremes_and_weekday_order(small):
+    grid = trends.weekday_category_grid(small)
+    assert grid.count() == 14
+    flagged = trends.group_extremes(trends.weekday_category_dense(small), "event_count", "category")
+    best = sorted(r.weekday for r in flagged.where("is_best and category = 'Business'").collect())
+    assert best == ["Monday"]
+    ordered = [r.weekday for r in trends.order_by_weekday(small.where("weekday is not null")).collect()]
+    assert ordered[0] == "Monday" and ordered[-1] == "Sunday"
+
+
+def test_own_coordinates_are_coerced_not_looked_up(spark):
+    from eventlens.operators.enrich import enrich_listings
+    from eventlens.schema import GEOCODES_SCHEMA
+    rows = [("k1", 1, "Pottery", "Business", "2025-03-01T10:00:00Z", "Hall 1", "h", 3, "43.5", "-79.5"),
+            ("k2", 2, "Yoga", "Other", "TBD", "Hall 2", "h", 1, "abc", "NaN")]
+    df = spark.createDataFrame(rows, "event_key string, row_id long, event_name string, category string, "
+                                     "starts_at_raw string, location_raw string, host string, attendees long, "
+                                     "latitude string, longitude string")
+    out = {r.event_key: (r.latitude, r.longitude) for r in enrich_listings(df, spark.createDataFrame([], GEOCODES_SCHEMA)).collect()}
+    assert out == {"k1": (43.5, -79.5), "k2": (None, None)}
