@@ -14,10 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error if none is set."""
+    """The shared checkpoint folder of the session.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only when neither is set, a folder under the session's warehouse
+    directory, the place the session already stores its tables, is used and
+    registered as the checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_eventlens_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
