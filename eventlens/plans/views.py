@@ -110,37 +110,26 @@ def refresh_dashboard(spark: SparkSession, enriched_rows: DataFrame, stopwords:
     """Write every report table of every view for each category choice.
 
     The enriched rows are staged once; each report is then its own Parquet
-    table at ``<out_dir>/<choice>/<view>/<report>``.  Report jobs are small
-    and independent, so several run at a time.  Returns one row per written
+    table at ``<out_dir>/<choice>/<view>/<report>``.  Views are independent,
+    so several are built and written at a time.  Returns one row per written
     table with its row count.
     """
     rows = stage(spark, enriched_rows, "dashboard_enriched")
     words = F.broadcast(stopwords.select("word"))
-    jobs = []
-    for choice in choices:
-        chosen = filter_category(rows, choice)
-        for view, build in VIEWS.items():
-            for report, table in build(chosen, words).items():
-                jobs.append((choice, view, report, table))
-
-    def write(job):
-        choice, view, report, table = job
-        path = f"{out_dir.rstrip('/')}/{choice}/{view}/{report}"
-        table.write.mode("overwrite").parquet(path)
-        return choice, view, report, path
+
+    def write_view(job):
+        choice, view = job
+        written = []
+        for report, table in VIEWS[view](filter_category(rows, choice), words).items():
+            path = f"{out_dir.rstrip('/')}/{choice}/{view}/{report}"
+            table.write.mode("overwrite").parquet(path)
+            written.append((choice, view, report, spark.read.parquet(path).count()))
+        return written
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        written = list(pool.map(write, jobs))
-    counts = [
-        spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(
-            F.lit(choice).alias("category_choice"), F.lit(view).alias("view"), F.lit(report).alias("report"), "row_count"
-        )
-        for choice, view, report, path in written
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        written = [w for ws in pool.map(write_view, [(c, v) for c in choices for v in VIEWS]) for w in ws]
+    # One row of metadata per written table.
+    return spark.createDataFrame(written, "category_choice string, view string, report string, row_count long")
 
 
 def view_rows(spark: SparkSession, data_dir: str, view: str, category: str = "All") -> DataFrame:
