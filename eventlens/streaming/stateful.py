@@ -1,0 +1,200 @@
+"""Keyed-state streaming: each event's current row lives in Spark's state store.
+
+``listing_changes`` folds every micro-batch into per-event state with
+``applyInPandasWithState`` and emits, per event seen in the batch, its row
+before and after the batch.  A batch therefore costs what it touches: the
+state store (checkpointed, partitioned by event key) answers the lookups,
+and no table is re-read or rewritten.
+
+Sinks built on the changes:
+
+- the current listings as a change log: each batch appends the new rows of
+  its events; the table is, per event, the appended row with the most
+  snapshots (counts only grow), and ``compact_change_log`` folds the log;
+- running counters (per category, host or location): each batch adds the
+  new rows of changed events and subtracts their old rows.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from eventlens.operators.enrich import enrich_with_best
+from eventlens.functions.text import clean_location
+from eventlens.operators.geocoding import best_geocodes, needs_lookup
+from eventlens.operators.snapshots import CURRENT_COLUMNS
+from eventlens.schema import ENRICHED_COLUMNS, LISTING_COLUMNS, LISTINGS_SCHEMA
+from eventlens.streaming.versioned import VersionedTables
+
+STATE_SCHEMA = T.StructType(
+    [T.StructField(f.name, f.dataType, True) for f in LISTINGS_SCHEMA.fields]
+    + [T.StructField("snapshots", T.LongType(), True)]
+)
+_ROW_FIELDS = [f for f in STATE_SCHEMA.fields if f.name != "event_key"]
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField("event_key", T.StringType(), False), T.StructField("changed", T.BooleanType(), False)]
+    + [T.StructField(f"new_{f.name}", f.dataType, True) for f in _ROW_FIELDS]
+    + [T.StructField(f"old_{f.name}", f.dataType, True) for f in _ROW_FIELDS]
+)
+_LONGS = {f.name for f in STATE_SCHEMA.fields if isinstance(f.dataType, T.LongType)}
+
+
+def _clean(value, name):
+    if value is None or (not isinstance(value, str) and pd.isna(value)):
+        return None
+    if name in _LONGS:
+        return int(value)
+    if name == "scraped_at":
+        return pd.Timestamp(value).to_pydatetime()
+    return value
+
+
+def _fold_event(key, batches, state):
+    """Fold one event's new snapshots into its state; emit its row before and after."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    ordered = rows.assign(_ts=pd.to_datetime(rows["scraped_at"])).sort_values(["_ts", "row_id"])
+    top = ordered.iloc[-1]
+    old = dict(zip(STATE_SCHEMA.names, state.get)) if state.exists else None
+    snapshots = len(rows) + (old["snapshots"] if old else 0)
+    candidate = {c: _clean(top[c], c) for c in LISTING_COLUMNS}
+    if old is None or (pd.Timestamp(candidate["scraped_at"]), candidate["row_id"]) > (
+            pd.Timestamp(old["scraped_at"]), old["row_id"]):
+        new, changed = candidate, True
+    else:
+        new, changed = dict(old), False
+    new["snapshots"] = snapshots
+    state.update(tuple(new[c] for c in STATE_SCHEMA.names))
+    out = {"event_key": key[0], "changed": changed}
+    for f in _ROW_FIELDS:
+        out[f"new_{f.name}"] = new[f.name]
+        out[f"old_{f.name}"] = old[f.name] if old else None
+    yield pd.DataFrame([out], columns=CHANGE_SCHEMA.names)
+
+
+def listing_changes(stream: DataFrame) -> DataFrame:
+    """Per micro-batch, one row per event it touches: ``changed``, then new_* and old_* columns."""
+    return stream.select(*LISTING_COLUMNS).groupBy("event_key").applyInPandasWithState(
+        _fold_event, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _side(changes: DataFrame, side: str) -> DataFrame:
+    return changes.select("event_key", *[F.col(f"{side}_{f.name}").alias(f.name) for f in _ROW_FIELDS]).select(
+        *CURRENT_COLUMNS)
+
+
+def new_rows(changes: DataFrame) -> DataFrame:
+    """The events' rows after the batch (every touched event: its snapshot count moved)."""
+    return _side(changes, "new")
+
+
+def changed_pairs(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new rows, old rows) of the events whose current row changed; old rows of new events are absent."""
+    moved = changes.where("changed")
+    return _side(moved, "new"), _side(moved.where(F.col("old_row_id").isNotNull()), "old")
+
+
+def read_change_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The current listings from a change log: per event, the row with the most snapshots."""
+    log = spark.read.parquet(log_dir)
+    rest = [c for c in CURRENT_COLUMNS if c not in ("event_key", "snapshots")]
+    return log.groupBy("event_key").agg(
+        *[F.max_by(c, "snapshots").alias(c) for c in rest], F.max("snapshots").alias("snapshots")
+    ).select(*CURRENT_COLUMNS)
+
+
+def start_change_log(stream: DataFrame, log_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the current listings as a change log (exactly-once file sink)."""
+    writer = new_rows(listing_changes(stream)).writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.outputMode("append").start(log_dir)
+
+
+def start_enriched_log(stream: DataFrame, geocodes: DataFrame, table_root: str, checkpoint_dir: str,
+                       available_now: bool = False) -> StreamingQuery:
+    """Keep the enriched table as a log: each batch appends the re-enriched rows of changed events."""
+    spark = stream.sparkSession
+    tables = VersionedTables(spark, table_root, keep=None)
+    best = best_geocodes(geocodes)
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        new, _ = changed_pairs(changes)
+        fresh = enrich_with_best(new, best).select(*ENRICHED_COLUMNS, "snapshots")
+        tables.write("enriched_log", fresh, batch_id)
+        tables.commit(batch_id)
+
+    writer = listing_changes(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_enriched_log(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The enriched table from its log: per event, the entry written at its latest change."""
+    log = VersionedTables(spark, table_root, keep=None).read_all("enriched_log")
+    if log is None:
+        return None
+    rest = [c for c in ENRICHED_COLUMNS if c != "event_key"]
+    return log.groupBy("event_key").agg(*[F.max_by(c, "snapshots").alias(c) for c in rest]).select(*ENRICHED_COLUMNS)
+
+
+def start_counters(stream: DataFrame, table_root: str, checkpoint_dir: str, name: str, key_cols: dict, values: dict,
+                   keep_rows=None, available_now: bool = False) -> StreamingQuery:
+    """Running per-key sums over the current listings, updated from changed events only.
+
+    ``key_cols`` and ``values`` map output names to columns of a current-listing
+    row; the counter table is versioned per batch (it holds one row per key).
+    """
+    spark = stream.sparkSession
+    tables = VersionedTables(spark, table_root)
+    cols = [*[c.alias(n) for n, c in key_cols.items()], *[c.alias(n) for n, c in values.items()]]
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        new, old = changed_pairs(changes)
+        delta = new.select(*cols, F.lit(1).alias("_sign")).unionByName(old.select(*cols, F.lit(-1).alias("_sign")))
+        if keep_rows is not None:
+            delta = delta.where(keep_rows)
+        delta = delta.select(*key_cols, *[(F.col(v) * F.col("_sign")).alias(v) for v in values])
+        prev = tables.read(name, tables.latest(below=batch_id))
+        parts = delta if prev is None else prev.select(*key_cols, *values).unionByName(delta)
+        summed = parts.groupBy(*key_cols).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+        tables.write(name, summed.where(F.col(next(iter(values))) != 0), batch_id)
+        tables.commit(batch_id)
+
+    writer = listing_changes(stream).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def start_category_kpis(stream: DataFrame, table_root: str, checkpoint_dir: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Per-category event counts and attendee sums of the current listings."""
+    return start_counters(
+        stream, table_root, checkpoint_dir, "category_kpis",
+        {"category": F.col("category")},
+        {"event_count": F.lit(1), "attendees": F.coalesce(F.col("attendees"), F.lit(0))},
+        keep_rows=F.col("category").isNotNull(), available_now=available_now,
+    )
+
+
+def start_host_counts(stream: DataFrame, table_root: str, checkpoint_dir: str,
+                      available_now: bool = False) -> StreamingQuery:
+    """Current events per host; the leaderboard is its top n."""
+    return start_counters(
+        stream, table_root, checkpoint_dir, "host_counts", {"host": F.col("host")}, {"event_count": F.lit(1)},
+        keep_rows=F.col("host").isNotNull(), available_now=available_now,
+    )
+
+
+def start_location_counts(stream: DataFrame, table_root: str, checkpoint_dir: str,
+                          available_now: bool = False) -> StreamingQuery:
+    """Current events per in-person cleaned location; the backlog is those not geocoded."""
+    return start_counters(
+        stream, table_root, checkpoint_dir, "location_counts",
+        {"location": clean_location(F.col("location_raw"))}, {"event_count": F.lit(1)},
+        keep_rows=needs_lookup(F.col("location")), available_now=available_now,
+    )

@@ -19,9 +19,11 @@ KEEP_VERSIONS = 2
 
 
 class VersionedTables:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = KEEP_VERSIONS):
+        """``keep`` newest versions of each table stay; ``None`` keeps all (a log)."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
         self._written: dict[str, list[int]] = {}
 
     def committed(self) -> list[int]:
@@ -47,8 +49,10 @@ class VersionedTables:
 
     def commit(self, version: int) -> None:
         write_marker(self.spark, f"{self.root}/_committed/{version}", str(version))
+        if self.keep is None:
+            return
         for table, versions in self._written.items():
-            keep = sorted(set(versions))[-KEEP_VERSIONS:]
+            keep = sorted(set(versions))[-self.keep:]
             for v in sorted(set(versions)):
                 if v not in keep:
                     remove_own_path(self.spark, self.path(table, v))
@@ -56,3 +60,8 @@ class VersionedTables:
 
     def read_latest(self, table: str) -> DataFrame | None:
         return self.read(table, self.latest())
+
+    def read_all(self, table: str) -> DataFrame | None:
+        """Every committed version of a table together (for append-only logs)."""
+        paths = [self.path(table, v) for v in self.committed() if path_exists(self.spark, self.path(table, v))]
+        return self.spark.read.parquet(*paths) if paths else None

@@ -70,3 +70,35 @@ def test_quarantine_stream_appends_each_row_once(spark, sf0001):
     q = S.start_quarantine(S.read_listing_stream(spark, source, 1), f"{root}/out", f"{root}/ckpt", True)
     q.awaitTermination(600)
     assert rows(spark.read.parquet(f"{root}/out")) == rows(quarantine_listings(listings))
+
+
+def test_state_store_streams_survive_restart(spark, sf0001):
+    from eventlens.streaming import stateful as K
+
+    listings = read_listings(spark, sf0001)
+    geocodes = read_geocodes(spark, sf0001)
+    top = listings.agg(F.max("row_id")).first()[0] + 1
+    cut = [0, top // 3, 2 * top // 3, top]
+    root = tempfile.mkdtemp(prefix="stream-state-", dir="/tmp")
+    source = f"{root}/source"
+
+    def run_all():
+        for q in (
+            K.start_change_log(S.read_listing_stream(spark, source, 1), f"{root}/log", f"{root}/ck_log", True),
+            K.start_enriched_log(S.read_listing_stream(spark, source, 1), geocodes, f"{root}/enriched", f"{root}/ck_enr", True),
+            K.start_category_kpis(S.read_listing_stream(spark, source, 1), f"{root}/kpis", f"{root}/ck_kpi", True),
+        ):
+            q.awaitTermination(600)
+            assert q.exception() is None
+
+    append_ranges(listings, source, [(cut[0], cut[1])])
+    run_all()
+    append_ranges(listings, source, [(cut[1], cut[2]), (cut[2], cut[3])])
+    run_all()
+
+    current = merge_listing_snapshots(listings)
+    assert rows(K.read_change_log(spark, f"{root}/log")) == rows(current)
+    assert rows(K.read_enriched_log(spark, f"{root}/enriched")) == rows(enrich_listings(current, geocodes))
+    expected = current.where("category is not null").groupBy("category").agg(
+        F.count("*").alias("event_count"), F.coalesce(F.sum("attendees"), F.lit(0)).alias("attendees"))
+    assert rows(S.read_table(spark, f"{root}/kpis", "category_kpis")) == rows(expected)
