@@ -10,7 +10,8 @@ Sinks built on the changes:
 
 - the current listings as a change log: each batch appends the new rows of
   its events; the table is, per event, the appended row with the most
-  snapshots (counts only grow), and ``compact_change_log`` folds the log;
+  snapshots (counts only grow), so any set of log files that includes the
+  newest entries reads back the same table;
 - running counters (per category, host or location): each batch adds the
   new rows of changed events and subtracts their old rows.
 """
