@@ -95,6 +95,3 @@ def unresolved_locations(current: DataFrame, geocodes: DataFrame) -> DataFrame:
     )
     known = best_geocodes(geocodes).select(F.col("query").alias("location"))
     return counts.join(known, "location", "left_anti")
-
-
-
