@@ -39,8 +39,9 @@ def token_rows(df: DataFrame, stopwords: DataFrame, title_col: str = "event_name
         .select(*keys, *by, F.posexplode(F.arrays_zip(toks.alias("t"), nexts.alias("n"))).alias("pos", "z"))
         .select(*keys, *by, "pos", F.col("z.t").alias("token"), F.col("z.n").alias("next_token"))
     )
-    stop = F.broadcast(stopwords.select(F.col("word").alias("_sw")).distinct())
-    stop2 = F.broadcast(stopwords.select(F.col("word").alias("_sw2")).distinct())
+    # Stopwords are a small fixed list of distinct words.
+    stop = F.broadcast(stopwords.select(F.col("word").alias("_sw")))
+    stop2 = F.broadcast(stopwords.select(F.col("word").alias("_sw2")))
     return (
         exploded
         .join(stop, F.lower(F.col("token")) == F.col("_sw"), "left")
