@@ -125,15 +125,16 @@ def top_location_events(df: DataFrame, n: int = 10) -> DataFrame:
     return df.join(names, "location", "left_semi")
 
 
-def _stats_from_values(values: DataFrame) -> DataFrame:
-    """Location statistics from (location, attendees, _c) row counts, exact median included."""
+def _stats_from_values(values: DataFrame, keys=("location",)) -> DataFrame:
+    """Attendance statistics from (keys..., attendees, _c) row counts, exact median included."""
+    keys = list(keys)
     known = F.col("attendees").isNotNull()
-    by_loc = Window.partitionBy("location")
-    running = by_loc.orderBy(F.col("attendees").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    by_key = Window.partitionBy(*keys)
+    running = by_key.orderBy(F.col("attendees").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     scanned = values.select(
-        "location", "attendees", "_c",
+        *keys, "attendees", "_c",
         F.sum(F.when(known, F.col("_c"))).over(running).alias("_upto"),
-        F.sum(F.when(known, F.col("_c"))).over(by_loc).alias("_n"),
+        F.sum(F.when(known, F.col("_c"))).over(by_key).alias("_n"),
     )
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
@@ -142,7 +143,7 @@ def _stats_from_values(values: DataFrame) -> DataFrame:
     def value_at(pos):
         return F.max(F.when(known & (first <= pos) & (F.col("_upto") >= pos), F.col("attendees")))
 
-    stats = scanned.groupBy("location").agg(
+    stats = scanned.groupBy(*keys).agg(
         sum0(F.col("attendees") * F.col("_c")).cast("long").alias("attendees"),
         F.sum("_c").alias("event_count"),
         ((value_at(lo) + value_at(hi)) / 2).cast("double").alias("median_attendees"),
@@ -150,7 +151,7 @@ def _stats_from_values(values: DataFrame) -> DataFrame:
         F.min("attendees").alias("min_attendees"),
     )
     avg = F.rint(F.col("attendees") / F.col("event_count") * 100) / 100
-    return stats.select("location", "attendees", "event_count", avg.alias("avg_per_event"),
+    return stats.select(*keys, "attendees", "event_count", avg.alias("avg_per_event"),
                         "median_attendees", "max_attendees", "min_attendees")
 
 
@@ -183,3 +184,17 @@ def location_metrics_long(df: DataFrame, n: int = 10) -> DataFrame:
     """The top-location statistics as (location, metric, value), four metrics each."""
     report = top_locations_report(df, n).select("location", *[F.col(m).cast("double").alias(m) for m in LONG_METRICS])
     return report.unpivot("location", LONG_METRICS, "metric", "value")
+
+
+def venue_reports_by_coordinate(df: DataFrame) -> DataFrame:
+    """Attendance statistics per coordinate pair, with every name the venue is listed under.
+
+    A venue listed under a second name is reported once here, unlike the
+    name-based location statistics.  Same measures as ``location_stats``.
+    """
+    require_columns(df, ["location", "latitude", "longitude", "attendees"], "venue_reports_by_coordinate")
+    grid = geolocated(df).groupBy(*COORDS, "location", "attendees").agg(F.count("*").alias("_c"))
+    names = grid.groupBy(*COORDS).agg(F.array_sort(F.collect_set("location")).alias("names"))
+    values = grid.groupBy(*COORDS, "attendees").agg(F.sum("_c").alias("_c"))
+    stats = _stats_from_values(values, COORDS)
+    return names.join(stats, COORDS).select(*COORDS, "names", *[c for c in STAT_COLUMNS if c != "location"])

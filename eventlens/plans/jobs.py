@@ -236,6 +236,10 @@ def location_metrics_long(spark: SparkSession, data_dir: str, n: int = 10) -> Da
     return locations.location_metrics_long(enriched(spark, data_dir), n)
 
 
+def venue_reports_by_coordinate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations.venue_reports_by_coordinate(enriched(spark, data_dir))
+
+
 # Title terms -----------------------------------------------------------------
 
 def tokenize_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -312,6 +312,15 @@ SELECT location, metric, value FROM (
   SELECT location, 'max_attendees', CAST(max_attendees AS DOUBLE) FROM top_report UNION ALL
   SELECT location, 'min_attendees', CAST(min_attendees AS DOUBLE) FROM top_report)""", _GEO)
 
+VENUE_REPORTS_BY_COORDINATE_SQL = _with("""
+SELECT latitude, longitude,
+       coalesce(list_sort(list_distinct(list(location) FILTER (WHERE location IS NOT NULL))), []) AS names,
+       CAST(coalesce(sum(attendees), 0) AS BIGINT) AS attendees, count(*) AS event_count,
+       round_even(CAST(coalesce(sum(attendees), 0) AS DOUBLE) / count(*) * 100, 0) / 100 AS avg_per_event,
+       CAST(median(attendees) AS DOUBLE) AS median_attendees, max(attendees) AS max_attendees,
+       min(attendees) AS min_attendees
+FROM geo GROUP BY latitude, longitude""", _GEO)
+
 APPROX_DISTINCT_HOSTS_BY_CATEGORY_SQL = _with("""
 SELECT category, count(DISTINCT host) AS distinct_hosts FROM enriched WHERE category IS NOT NULL GROUP BY category""")
 
