@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from eventlens.operators.enrich import enrich_listings
@@ -72,11 +75,13 @@ def test_quarantine_stream_appends_each_row_once(spark, sf0001):
     assert rows(spark.read.parquet(f"{root}/out")) == rows(quarantine_listings(listings))
 
 
-def test_state_store_streams_survive_restart(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_state_store_streams_survive_restart(spark, folder):
     from eventlens.streaming import stateful as K
 
-    listings = read_listings(spark, sf0001)
-    geocodes = read_geocodes(spark, sf0001)
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    listings = read_listings(spark, data)
+    geocodes = read_geocodes(spark, data)
     top = listings.agg(F.max("row_id")).first()[0] + 1
     cut = [0, top // 3, 2 * top // 3, top]
     root = tempfile.mkdtemp(prefix="stream-state-", dir="/tmp")
