@@ -107,3 +107,29 @@ def test_state_store_streams_survive_restart(spark, folder):
     expected = current.where("category is not null").groupBy("category").agg(
         F.count("*").alias("event_count"), F.coalesce(F.sum("attendees"), F.lit(0)).alias("attendees"))
     assert rows(S.read_table(spark, f"{root}/kpis", "category_kpis")) == rows(expected)
+
+
+def test_versioned_counter_streams_match_batch_results(spark, sf0001):
+    from eventlens.operators.geocoding import unresolved_locations
+    from eventlens.operators.hosts import top_hosts_by_events
+
+    listings = read_listings(spark, sf0001)
+    geocodes = read_geocodes(spark, sf0001)
+    top = listings.agg(F.max("row_id")).first()[0] + 1
+    root = tempfile.mkdtemp(prefix="stream-counters-", dir="/tmp")
+    source = f"{root}/source"
+    starts = {"kpis": S.start_category_kpis, "hosts": S.start_host_counts, "locs": S.start_location_counts}
+    for lo, hi in ((0, top // 2), (top // 2, top)):
+        append_ranges(listings, source, [(lo, hi)])
+        for name, start in starts.items():
+            q = start(S.read_listing_stream(spark, source, 1), f"{root}/{name}", f"{root}/ck_{name}", True)
+            q.awaitTermination(600)
+            assert q.exception() is None
+    current = merge_listing_snapshots(listings)
+    kpis = current.where("category is not null").groupBy("category").agg(
+        F.count("*").alias("event_count"), F.coalesce(F.sum("attendees"), F.lit(0)).alias("attendees"))
+    assert rows(S.read_table(spark, f"{root}/kpis", "category_kpis")) == rows(kpis)
+    hosts = S.host_leaderboard(S.read_table(spark, f"{root}/hosts", "host_counts"))
+    assert [tuple(r) for r in hosts.collect()] == [tuple(r) for r in top_hosts_by_events(current).collect()]
+    backlog = S.geocoding_backlog(S.read_table(spark, f"{root}/locs", "location_counts"), geocodes)
+    assert rows(backlog) == rows(unresolved_locations(current, geocodes))
