@@ -134,13 +134,48 @@ def start_enriched_log(stream: DataFrame, geocodes: DataFrame, table_root: str,
     return writer.start()
 
 
-def read_enriched_log(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The enriched table from its log: per event, the entry written at its latest change."""
-    log = VersionedTables(spark, table_root, keep=None).read_all("enriched_log")
-    if log is None:
+def _folded_log(tables: VersionedTables) -> DataFrame | None:
+    """Per event, the latest log entry with its snapshot count: the newest base plus later batches."""
+    committed = tables.committed()
+    bases = [v for v in committed if tables.read("enriched_base", v) is not None]
+    start = bases[-1] if bases else None
+    parts = [tables.read("enriched_base", start)] if start is not None else []
+    parts += [df for df in (tables.read("enriched_log", v) for v in committed if start is None or v > start)
+              if df is not None]
+    if not parts:
         return None
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p)
     rest = [c for c in ENRICHED_COLUMNS if c != "event_key"]
-    return log.groupBy("event_key").agg(*[F.max_by(c, "snapshots").alias(c) for c in rest]).select(*ENRICHED_COLUMNS)
+    return log.groupBy("event_key").agg(
+        *[F.max_by(c, "snapshots").alias(c) for c in rest], F.max("snapshots").alias("snapshots")
+    )
+
+
+def read_enriched_log(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The enriched table from its log: per event, the entry written at its latest change.
+
+    Reads the newest compacted base, if any, and only the log batches after it.
+    """
+    folded = _folded_log(VersionedTables(spark, table_root, keep=None))
+    return None if folded is None else folded.select(*ENRICHED_COLUMNS)
+
+
+def compact_enriched_log(spark: SparkSession, table_root: str) -> int | None:
+    """Fold the enriched log up to its newest committed batch into a base version.
+
+    Later reads start from that base and skip the batches it covers; no log
+    file is removed.  Run it while the stream is stopped.  Returns the batch
+    the base covers, or None for an empty log.
+    """
+    tables = VersionedTables(spark, table_root, keep=None)
+    version = tables.latest()
+    folded = _folded_log(tables)
+    if version is None or folded is None:
+        return None
+    tables.write("enriched_base", folded.select(*ENRICHED_COLUMNS, "snapshots"), version)
+    return version
 
 
 def start_counters(stream: DataFrame, table_root: str, checkpoint_dir: str, name: str, key_cols: dict, values: dict,

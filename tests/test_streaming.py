@@ -133,3 +133,24 @@ def test_versioned_counter_streams_match_batch_results(spark, sf0001):
     assert [tuple(r) for r in hosts.collect()] == [tuple(r) for r in top_hosts_by_events(current).collect()]
     backlog = S.geocoding_backlog(S.read_table(spark, f"{root}/locs", "location_counts"), geocodes)
     assert rows(backlog) == rows(unresolved_locations(current, geocodes))
+
+
+def test_compacted_enriched_log_reads_the_same(spark, sf0001):
+    from eventlens.streaming import stateful as K
+
+    listings = read_listings(spark, sf0001)
+    geocodes = read_geocodes(spark, sf0001)
+    top = listings.agg(F.max("row_id")).first()[0] + 1
+    root = tempfile.mkdtemp(prefix="stream-compact-", dir="/tmp")
+    source = f"{root}/source"
+    for lo, hi in ((0, top // 2), (top // 2, top)):
+        append_ranges(listings, source, [(lo, hi)])
+        q = K.start_enriched_log(S.read_listing_stream(spark, source, 1), geocodes, f"{root}/t", f"{root}/ck", True)
+        q.awaitTermination(600)
+        assert q.exception() is None
+        if lo == 0:
+            assert K.compact_enriched_log(spark, f"{root}/t") is not None
+    expected = rows(enrich_listings(merge_listing_snapshots(listings), geocodes))
+    assert rows(K.read_enriched_log(spark, f"{root}/t")) == expected
+    K.compact_enriched_log(spark, f"{root}/t")
+    assert rows(K.read_enriched_log(spark, f"{root}/t")) == expected
