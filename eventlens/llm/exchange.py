@@ -23,9 +23,8 @@ from eventlens.session import materialize
 
 #: Keys that one range should hold, about.
 RANGE_KEYS = 1_500_000
-#: Rows of ids, and bytes of what goes with them, up to which a join side is broadcast.
-BROADCAST_ROWS = 2_000_000
-BROADCAST_BYTES = 64 << 20
+#: Document ids (8 bytes each) that a join may broadcast.
+BROADCAST_IDS = 2_000_000
 
 
 def text_size(documents: DataFrame, text: str) -> int:
@@ -79,7 +78,7 @@ def send(keys: np.ndarray, ranges: int, **columns: np.ndarray) -> Iterator[pa.Re
     order, twice = repeats(keys)
     first = np.ones(len(keys), bool)
     first[1:] = keys[order][1:] != keys[order][:-1]
-    columns = {"keys": keys[order], "twice": twice, **{k: v[order] for k, v in columns.items()}}
+    columns = {"keys": keys[order], "twice": twice} | {k: v[order] for k, v in columns.items()}
     where = range_of(columns["keys"], ranges)
     yield pack(np.where(first, where, -1 - where), "range", columns)
 
@@ -103,14 +102,15 @@ def sent_schema(*columns: str) -> str:
     return "range int, keys binary, twice binary" + "".join(f", {name} binary" for name in columns)
 
 
-def small_side(side: DataFrame, purpose: str, payload: str | None = None) -> DataFrame:
-    """Stage a join side, and mark it for broadcast only if its measured size allows.
+def id_list(ids: DataFrame) -> DataFrame:
+    """Distinct ids to join with, staged, and broadcast if their measured number is small.
 
-    ``payload`` names a column with the bytes that a row carries besides its id.
-
-    Beyond the bounds Spark joins by a shuffle, which gives the same rows.
+    Beyond ``BROADCAST_IDS`` Spark joins by a shuffle, which gives the same rows.
     """
-    side = materialize(side, purpose)
-    size = F.sum(payload) if payload else F.lit(0)
-    rows, total = side.agg(F.count("*"), size).first()
-    return F.broadcast(side) if rows <= BROADCAST_ROWS and (total or 0) <= BROADCAST_BYTES else side
+    ids = materialize(ids.distinct(), "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't listed; one without an id stays."""
+    return documents.join(id_list(ids.select("doc_id")), "doc_id", "left_anti").select(documents.columns)

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.exchange import meet, pack, ranges_for, send, sent_schema, small_side, text_size, unpack
-from eventlens.llm.words import SPACE, Words, span_hashes, split_words, text_bytes, text_slices, windows
+from eventlens.llm.exchange import meet, pack, range_of, ranges_for, send, sent_schema, text_size, unpack
+from eventlens.llm.words import SPACE, Words, mix, span_hashes, split_words, text_bytes, text_slices, windows
+from eventlens.session import materialize
 
 #: Residues modulo 21 whose differences give every residue.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
@@ -57,16 +58,15 @@ def _candidates(words: Words, anchors: np.ndarray, size: int) -> tuple[np.ndarra
 def _known(batch: pa.RecordBatch, words: Words) -> np.ndarray:
     """Word indexes named by the ``found`` column, which holds packed positions for each text."""
     found = batch.column("found").to_pylist()
-    parts = [np.frombuffer(b"".join(x), np.int32) + words.bounds[i] for i, x in enumerate(found) if x]
+    parts = [np.frombuffer(x, np.int32) + words.bounds[i] for i, x in enumerate(found) if x]
     return np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.int64)
 
 
-def _by_document(entries: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    yield pack(entries["documents"], "doc_id", {"positions": entries["positions"]})
-
-
 def _repeated(documents: DataFrame, find, ranges: int, purpose: str) -> DataFrame:
-    """Per document, the positions of those runs that ``find`` names and that occur twice."""
+    """Per document, the positions of those runs that ``find`` names and that occur twice.
+
+    Positions return through blocks of documents, as packed as they came.
+    """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -78,9 +78,16 @@ def _repeated(documents: DataFrame, find, ranges: int, purpose: str) -> DataFram
 
     rows = documents.mapInArrow(sent, sent_schema("documents", "positions"))
     types = {"keys": np.uint64, "documents": np.int64, "positions": np.int32}
-    found = meet(rows, types, _by_document, "doc_id long, positions binary")
-    found = found.groupBy("doc_id").agg(F.collect_list("positions").alias("found"))
-    return small_side(found.withColumn("bytes", F.aggregate("found", F.lit(0), lambda n, x: n + F.length(x))), purpose, "bytes")
+
+    def by_block(entries: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pack(range_of(mix(entries["documents"].astype(np.uint64)), ranges), "block", {k: entries[k] for k in ("documents", "positions")})
+
+    def by_document(block: pa.Table) -> pa.Table:
+        found = pack(unpack(block.column("documents"), np.int64), "doc_id", {"found": unpack(block.column("positions"), np.int32)})
+        return pa.Table.from_batches([found])
+
+    found = meet(rows, types, by_block, "block int, documents binary, positions binary")
+    return materialize(found.groupBy("block").applyInArrow(by_document, "doc_id long, found binary"), purpose)
 
 
 def _strip(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
@@ -115,19 +122,19 @@ def remove_repeated_passages(documents: DataFrame, size: int = 35, doc_id: str =
     or the same one; all its occurrences go. Windows are judged on the texts as
     given. Returns ``doc_id, n_words, n_removed, kept_text``, one row per input row;
     kept words are joined by one space. A null text counts as empty, and a text of
-    fewer than ``size`` words keeps them all. ``doc_id`` must be unique and not null;
-    other columns are ignored.
+    fewer than ``size`` words keeps them all. ``doc_id`` must be unique;
+    rows without one are left out. Other columns are ignored.
     """
-    documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     period, cover = cover_for(size)
     words = text_size(documents, "text") / BYTES_PER_WORD
     anchors = _repeated(documents, lambda batch, words: _anchors(words, size), ranges_for(words * len(cover) / period), "anchors")
-    near = documents.join(anchors.select("doc_id", "found"), "doc_id")
+    near = documents.join(anchors, "doc_id")
     found = _repeated(near, lambda batch, words: _candidates(words, _known(batch, words), size), ranges_for(words / 4), "passages")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             yield _strip(batch, size)
 
-    marked = documents.join(found.select("doc_id", "found"), "doc_id", "left")
+    marked = documents.join(found, "doc_id", "left")
     return marked.mapInArrow(strip, "doc_id long, n_words long, n_removed long, kept_text string")
