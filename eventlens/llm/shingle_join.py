@@ -18,8 +18,8 @@ segment in common. How a document is indexed depends on the cost of its segments
 
 Documents under one key are compared with a common centre first. What that links
 needs no more comparing; only pairs still in different components are checked
-further: one by one under small keys, and as products of membership matrices, in
-blocks of bounded size, under large ones. So a large group of near copies costs about
+further: one by one around small centres, and as products of membership matrices, in
+blocks of bounded size, around large ones. So a large group of near copies costs about
 one comparison per copy, and no link between components is missed.
 """
 
@@ -39,8 +39,8 @@ from eventlens.session import materialize
 
 #: Ratio of the largest to the smallest size in a band.
 BAND_RATIO = 1.5
-#: Documents under a key up to which open pairs are listed; beyond, blocks are compared.
-SMALL_KEY = 12
+#: Documents around a centre up to which open pairs are listed; beyond, blocks are compared.
+SMALL_GROUP = 12
 BLOCK = 1000
 #: Documents under a key from which on it is costly.
 COMMON = 4
@@ -195,29 +195,32 @@ def _compare_block(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def _compare_large_keys(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links under keys of many documents: every two of their blocks meet in a group of their own."""
+def _compare_large_groups(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within groups of many documents: every two of their blocks meet in a task's group of their own."""
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
-    blocks = rows.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).select("key", "doc_id", F.explode(pairs).alias("pair"))
-    return blocks.join(sets, "doc_id").groupBy("key", "pair").applyInArrow(lambda block: _compare_block(block, percent), "a long, b long")
+    blocks = rows.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).select("centre", "doc_id", F.explode(pairs).alias("pair"))
+    return blocks.join(sets, "doc_id").groupBy("centre", "pair").applyInArrow(lambda block: _compare_block(block, percent), "a long, b long")
 
 
 def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of all documents that are similar to another one under a common key."""
     centres = members.groupBy("key").agg(F.min(F.struct("doc_id", "size")).alias("centre"))
-    pairs = members.join(centres, "key").where("doc_id <> centre.doc_id").where(_alike("size", "centre.size", percent))
-    links = materialize(_similar(pairs.select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct(), sets, percent), "similar")
+    grouped = members.join(centres, "key").where("doc_id <> centre.doc_id")
+    grouped = materialize(grouped.select(F.col("centre.doc_id").alias("centre"), F.col("centre.size").alias("centre_size"), "doc_id", "size").distinct(), "centres")
+    pairs = grouped.where(_alike("size", "centre_size", percent)).select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
+    links = materialize(_similar(pairs, sets, percent), "similar")
     names = connected_components(links)
 
-    named = members.join(names.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    keys = named.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("n > 2 and least <> most")
-    undecided = materialize(named.join(keys.select("key", "n"), "key"), "undecided")
-    small = undecided.where(F.col("n") <= SMALL_KEY)
-    other = small.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size"))
-    pairs = small.join(other, "key").where("component < other").where(_alike("size", "other_size", percent))
+    # A centre has met all of its group; what is left are pairs of other members.
+    named = grouped.join(names.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    groups = named.groupBy("centre").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    undecided = materialize(named.join(groups.select("centre", "n"), "centre"), "undecided")
+    small = undecided.where(F.col("n") <= SMALL_GROUP)
+    other = small.select("centre", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size"))
+    pairs = small.join(other, "centre").where("component < other").where(_alike("size", "other_size", percent))
     pairs = pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-    more = _similar(pairs, sets, percent).union(_compare_large_keys(undecided.where(F.col("n") > SMALL_KEY), sets, percent))
+    more = _similar(pairs, sets, percent).union(_compare_large_groups(undecided.where(F.col("n") > SMALL_GROUP), sets, percent))
     more = materialize(more, "similar")
     return names if more.isEmpty() else connected_components(links.union(more))
 
