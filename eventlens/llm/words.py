@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; bounds the working memory of a task.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 PIECE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
