@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eventlens.session import materialize
 
 #: Keys that one range should hold, about.
-RANGE_KEYS = 1_500_000
+RANGE_KEYS = 500_000
 #: Document ids (8 bytes each) that a join may broadcast.
 BROADCAST_IDS = 2_000_000
 

@@ -19,6 +19,8 @@ from eventlens.llm.words import Words, split_words, text_slices, windows
 from eventlens.session import materialize
 
 BUCKETS = 10_000
+#: Tokens' worth of raw text in the good model: where examples say little, the ratio stays near one.
+PRIOR = 100_000.0
 #: Good examples to learn from at most; their ids are broadcast.
 MOST_EXAMPLES = 100_000
 #: Ranges of the ranking counted at a time when the last place is sought.
@@ -49,8 +51,8 @@ def _ratios(documents: DataFrame, good: DataFrame) -> np.ndarray:
     counts = np.zeros((2, BUCKETS))
     for row in marked.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect():
         counts[:, row[0]] = row[1:]
-    smoothed = counts + 1
-    raw, target = smoothed / smoothed.sum(axis=1, keepdims=True)
+    raw = (counts[0] + 1) / (counts[0].sum() + BUCKETS)
+    target = (counts[1] + PRIOR * raw) / (counts[1].sum() + PRIOR)
     return np.log(target / raw)
 
 
