@@ -40,8 +40,8 @@ def token_rows(df: DataFrame, stopwords: DataFrame, title_col: str = "event_name
         .select(*keys, *by, "pos", F.col("z.t").alias("token"), F.col("z.n").alias("next_token"))
     )
     # Stopwords are a small fixed list of distinct words.
-    stop = F.broadcast(stopwords.select(F.col("word").alias("_sw")))
-    stop2 = F.broadcast(stopwords.select(F.col("word").alias("_sw2")))
+    stop = stopwords.select(F.col("word").alias("_sw"))
+    stop2 = stopwords.select(F.col("word").alias("_sw2"))
     return (
         exploded
         .join(stop, F.lower(F.col("token")) == F.col("_sw"), "left")
@@ -152,7 +152,7 @@ def _collocations(pieces: DataFrame, groups: DataFrame, threshold: float, by) ->
     )
     c1 = word_counts.select(*by, F.col("w").alias("w1"), F.col("c").alias("c1"))
     c2 = word_counts.select(*by, F.col("w").alias("w2"), F.col("c").alias("c2"))
-    joined = pairs.join(c1, [*by, "w1"]).join(c2, [*by, "w2"]).join(totals, by)
+    joined = pairs.join(c1, [*by, "w1"]).join(c2, [*by, "w2"]).join(F.broadcast(totals), by)  # one row a group
     k, a, b, n = (F.col(x).cast("double") for x in ("c12", "c1", "c2", "N"))
     raw = -2 * (_llr(k, a, b / n) + _llr(b - k, n - a, b / n) - _llr(k, a, k / a) - _llr(b - k, n - a, (b - k) / (n - a)))
     score = F.when((n <= a) | (n <= b), F.lit(0.0)).otherwise(raw)

@@ -52,6 +52,22 @@ def test_ingest_reads_text_rules_and_skips_written_drops(spark):
     assert raw.schema == read_listings(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).schema
 
 
+def test_drops_are_read_by_their_own_headers(spark):
+    """Made-up drops: another column order, a missing and an extra column, and content delivered again."""
+    root = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    drops, table, quarantine = (os.path.join(root, x) for x in ("drops", "table", "quarantine"))
+    os.makedirs(drops)
+    write_drop(drops, "a.csv", "Row ID,Event Key,Source File,Scraped At,Event Name,Category,Location,Hosted By,Attendees\n5,e1,f,2024-01-02T10:00:00Z,Go,Other,Hall,Ann,12.7\n")
+    write_drop(drops, "b.CSV", "Attendees,Hosted By,Note,Location,Category,Event Name,Scraped At,Source File,Event Key,Row ID\n9007199254740993,Ben,x,Room,Business,Run,2024-01-02T11:00:00Z,f,e2,6\n3,Ben,x,Room,Business,Run,soon,f,e3,7\n")
+    assert ingest_listings(spark, drops, table, quarantine) == ["a.csv", "b.CSV"]
+    rows = {r.row_id: (r.event_key, r.event_name, r.category, r.location_raw, r.host, r.attendees, r.starts_at_raw) for r in read_raw_listings(spark, table).collect()}
+    assert rows == {5: ("e1", "Go", "Other", "Hall", "Ann", None, None), 6: ("e2", "Run", "Business", "Room", "Ben", 9007199254740993, None)}
+    assert [r.reason for r in spark.read.parquet(f"{quarantine}/*").collect()] == ["unreadable_scraped_at"]
+    write_drop(drops, "c.csv", "Row ID,Event Key,Source File,Scraped At,Event Name,Category,Location,Hosted By,Attendees\n4,e1,f,2024-01-02T10:00:00Z,Go,Other,Hall,Ann,\n")
+    ingest_listings(spark, drops, table, quarantine)
+    assert sorted(r.row_id for r in read_raw_listings(spark, table).collect()) == [4, 6]
+
+
 def test_merging_drop_by_drop_equals_one_merge(spark, sf0001):
     listings = read_listings(spark, sf0001)
     whole = sorted(tuple(r) for r in merge_listing_snapshots(listings).collect())
