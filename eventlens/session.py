@@ -64,6 +64,19 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed; empty if there is none."""
+    fs, jpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(jpath)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(text).readLine() or ""
+    finally:
+        stream.close()
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never a caller's path)."""
     fs, jpath = _fs(spark, path)
