@@ -45,12 +45,14 @@ def events_by_weekday_category(df: DataFrame) -> DataFrame:
 def weekday_category_grid(df: DataFrame) -> DataFrame:
     """The seven weekdays for each non-null category present: (weekday, weekday_no, category)."""
     require_columns(df, ["category"], "weekday_category_grid")
-    days = F.array(*[F.lit(d) for d in WEEKDAYS])
-    return (
-        df.where(F.col("category").isNotNull()).select("category").distinct()
-        .select(F.explode(days).alias("weekday"), "category")
-        .select("weekday", weekday_no(F.col("weekday")).alias("weekday_no"), "category")
-    )
+    categories = df.where(F.col("category").isNotNull()).select("category").distinct()
+    return _on_each_weekday(categories).select("weekday", "weekday_no", "category")
+
+
+def _on_each_weekday(df: DataFrame) -> DataFrame:
+    """Each row seven times, once per ``weekday`` with its ``weekday_no``."""
+    days = F.explode(F.array(*[F.lit(d) for d in WEEKDAYS]))
+    return df.withColumn("weekday", days).withColumn("weekday_no", weekday_no(F.col("weekday")))
 
 
 def order_by_weekday(df: DataFrame, day_col: str = "weekday") -> DataFrame:
@@ -72,25 +74,21 @@ def group_extremes(df: DataFrame, value: str, group: str) -> DataFrame:
 def weekday_category_dense(df: DataFrame, category: str = ALL_CATEGORIES) -> DataFrame:
     """Seven rows per category, Monday to Sunday, with zeros for empty pairs.
 
-    Categories come from all rows, even those whose weekday is null.  The
-    grid is made by exploding the seven day names onto each category row.
+    Categories come from all rows, even those whose weekday is null.  A
+    category's totals, at most eight, are listed in one row, and each of the
+    seven days then picks its own from the list.
     """
     require_columns(df, ["weekday", "category", "attendees"], "weekday_category_dense")
     rows = filter_category(df, category).where(F.col("category").isNotNull())
     per_day = rows.groupBy("category", "weekday").agg(
         sum0("attendees").alias("attendees"), F.count("*").alias("event_count")
     )
-    days = F.array(*[F.lit(d) for d in WEEKDAYS])
-    grid = per_day.select("category").distinct().select("category", F.explode(days).alias("weekday"))
-    return (
-        grid.join(per_day.where(F.col("weekday").isNotNull()), ["category", "weekday"], "left")
-        .select(
-            "weekday",
-            weekday_no(F.col("weekday")).alias("weekday_no"),
-            "category",
-            F.coalesce("attendees", F.lit(0)).cast("long").alias("attendees"),
-            F.coalesce("event_count", F.lit(0)).cast("long").alias("event_count"),
-        )
+    totals = F.collect_list(F.struct(F.col("weekday").alias("day"), "attendees", "event_count"))
+    days = _on_each_weekday(per_day.groupBy("category").agg(totals.alias("_totals")))
+    own = F.get(F.filter("_totals", lambda total: total["day"] == F.col("weekday")), F.lit(0))
+    return days.select(
+        "weekday", "weekday_no", "category",
+        *[F.coalesce(own[c], F.lit(0)).cast("long").alias(c) for c in ("attendees", "event_count")],
     )
 
 
