@@ -30,6 +30,8 @@ FIT_TEXTS = 6000
 PASSES, CHECK_EVERY = 2, 5
 RATE, SMOOTH, L1, L2 = 0.3, 1.0, 0.02, 0.01
 UNKNOWN = "und"
+#: Bytes of text whose n-grams are in memory at a time.
+TEXT_BYTES = 1 << 19
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -79,7 +81,7 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, having = 0, np.zeros(BUCKETS, np.int64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=TEXT_BYTES):
             for start in range(0, batch.num_rows, 2000):
                 part = batch.column("text").slice(start, 2000).to_pylist()
                 holds = np.zeros((len(part), BUCKETS), bool)
@@ -171,7 +173,7 @@ def identify_languages(documents: DataFrame, model: Model | None, text: str = "t
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, TEXT_BYTES):
             missing = ~batch.column("has_letter_").to_numpy(zero_copy_only=False)
             chances = shared.value.probabilities(pc.fill_null(batch.column(text), "").to_pylist())
             best = np.where(missing, len(names) - 1, chances.argmax(axis=1))

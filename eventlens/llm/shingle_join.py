@@ -41,7 +41,9 @@ from eventlens.session import materialize
 BAND_RATIO = 1.5
 #: Documents around a centre up to which open pairs are listed; beyond, blocks are compared.
 SMALL_GROUP = 12
-BLOCK = 1000
+BLOCK = 500
+#: Distinct shingles whose membership matrix is multiplied at a time.
+COLUMNS = 2048
 #: Documents under a key from which on it is costly.
 COMMON = 4
 BYTES_PER_SHINGLE = 6
@@ -175,9 +177,9 @@ def _compare_block(rows: pa.Table, percent: int) -> pa.Table:
     owner, element = owner[count[element] > 1], element[count[element] > 1]
     column = np.unique(element, return_inverse=True)[1]
     shared = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(column.max(initial=-1)) + 1, 4096):
-        part = (column >= first) & (column < first + 4096)
-        holds = np.zeros((len(sets), 4096), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, COLUMNS):
+        part = (column >= first) & (column < first + COLUMNS)
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
         holds[owner[part], column[part] - first] = 1
         shared += holds @ holds.T
     sizes = np.diff(offsets)
