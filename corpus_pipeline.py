@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.byte_bpe import decode_tokens, encode_texts
+from eventlens.llm.byte_bpe import encode_texts
 from eventlens.llm.decontamination import find_benchmark_overlaps
 from eventlens.llm.exact_duplicates import find_exact_duplicates
 from eventlens.llm.exchange import without
@@ -49,9 +49,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each remaining document, and whether they decode to exactly its text."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     texts = docs.select(F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")).alias("about"), "text")
-    encoded = decode_tokens(encode_texts(texts, ranks, doc_id="about"), ranks)
+    encoded = encode_texts(texts, tokenizer_file("byte_bpe_50k.tiktoken"), doc_id="about", decoded=True)
     return encoded.select("doc_id.doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", (F.sha2("decoded", 256) == F.col("doc_id.digest")).alias("lossless"))
 
 

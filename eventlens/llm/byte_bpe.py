@@ -25,6 +25,8 @@ from eventlens.llm.words import mix, text_slices
 
 #: Widths of the matrices; a longer pre-token is merged alone with a heap.
 WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128)
+#: Bytes of text encoded at a time.
+TEXT_BYTES = 1 << 20
 NO_PAIR = np.int32(2**31 - 1)
 _TABLE_BITS = 21
 _EMPTY = np.uint64(2**64 - 1)
@@ -178,6 +180,11 @@ class Vocabulary:
         raw, ends = take_ragged(self.piece_bytes, self.piece_offsets, ids)
         return raw, ends[offsets]
 
+    def decode_to_arrow(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The same as one binary value for each token list."""
+        raw, ends = self.decode(ids, offsets)
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(raw)]).cast(pa.binary())
+
 
 @lru_cache(maxsize=2)
 def vocabulary(ranks_file: bytes) -> Vocabulary:
@@ -193,12 +200,13 @@ def read_file(spark: SparkSession, path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(documents: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(documents: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """``doc_id, tokens``: the token ids of every whole text, one row per input row.
 
     ``ranks_path`` names a rank file (base64 token and rank on each line). Special
     tokens are not recognised; a null text counts as empty and gives an empty list.
-    ``doc_id`` may be of any type, null or repeated.
+    ``doc_id`` may be of any type, null or repeated. With ``decoded``, the bytes that the
+    ids stand for follow in a column of that name, in the same pass over the texts.
     """
     spark = documents.sparkSession
     ranks = spark.sparkContext.broadcast(read_file(spark, ranks_path))
@@ -206,12 +214,16 @@ def encode_texts(documents: DataFrame, ranks_path: str, doc_id: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(ranks.value)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=TEXT_BYTES):
             ids, offsets = words.encode(pc.fill_null(batch.column("text"), "").to_pylist())
             tokens = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens], names=["doc_id", "tokens"])
+            columns = {"doc_id": batch.column("doc_id"), "tokens": tokens}
+            if decoded:
+                columns["decoded"] = words.decode_to_arrow(ids, offsets)
+            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
-    return documents.mapInArrow(encode, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, tokens array<int>"
+    return documents.mapInArrow(encode, schema + ", decoded binary" * decoded)
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str, tokens: str = "tokens") -> DataFrame:
@@ -227,8 +239,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, tokens: str = "tokens") -
                 part = batch.slice(start, 1000)
                 lists = pc.fill_null(part.column(tokens), [])
                 offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)])
-                raw, ends = words.decode(lists.flatten().to_numpy(zero_copy_only=False), offsets)
-                texts = pa.Array.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(raw)])
-                yield pa.RecordBatch.from_arrays([*part.columns, texts.cast(pa.binary())], names=[*part.schema.names, "decoded"])
+                texts = words.decode_to_arrow(lists.flatten().to_numpy(zero_copy_only=False), offsets)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "decoded"])
 
     return encoded.drop("decoded").mapInArrow(decode, schema)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.words import release_memory
 from eventlens.session import materialize
 
 #: Keys that one range should hold, about.
@@ -87,6 +88,7 @@ def meet(sent: DataFrame, types: dict[str, type], answer: Callable[[dict[str, np
     """``answer`` gets, for each range, the entries whose key occurs twice or more in the corpus."""
 
     def settle(table: pa.Table) -> pa.Table:
+        release_memory()
         entries = {name: unpack(table.column(name), dtype) for name, dtype in types.items()}
         live = unpack(table.column("twice"), bool)
         if table.column("range")[0].as_py() >= 0:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.byte_bpe import decode_tokens, encode_texts
+from eventlens.llm.byte_bpe import encode_texts
 from eventlens.llm.decontamination import find_benchmark_overlaps
 from eventlens.llm.exact_duplicates import find_exact_duplicates
 from eventlens.llm.language_id import identify_languages, learn_languages
@@ -41,8 +41,7 @@ def tokenizer_file(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, with digests of its token ids and of the text they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    found = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    found = encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), decoded=True)
     return found.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),

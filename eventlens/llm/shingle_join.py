@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
 from eventlens.llm.exchange import id_list, meet, ranges_for, send, sent_schema, text_size, without
-from eventlens.llm.words import mix, span_hashes, split_words, text_slices
+from eventlens.llm.words import mix, release_memory, span_hashes, split_words, text_slices
 from eventlens.session import materialize
 
 #: Ratio of the largest to the smallest size in a band.
@@ -170,6 +170,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _compare_block(rows: pa.Table, percent: int) -> pa.Table:
     """Links that connect the similar documents of one block, as few as that needs."""
+    release_memory()
     sets = rows.column("shingles").combine_chunks()
     offsets = sets.offsets.to_numpy()
     owner = np.repeat(np.arange(len(sets)), np.diff(offsets))

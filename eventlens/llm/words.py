@@ -7,6 +7,7 @@ Arrow batch with a few array operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,16 @@ _FOLDED[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
+#: Part of the GNU C library; elsewhere freed memory is left to the allocator.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system; Python workers live on and serve later stages."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
 
 @dataclass
 class Words:
@@ -115,4 +126,4 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             stop = max(start + 1, int(np.searchsorted(sums, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
-        pa.default_memory_pool().release_unused()
+        release_memory()

@@ -76,7 +76,9 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(documents, texts):
     with open(path, "rb") as file:
         ranks = Vocabulary(file.read()).ranks
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    in_one_pass = {x.doc_id: (x.tokens, x.decoded) for x in encode_texts(documents, path, decoded=True).collect()}
     for row in decode_tokens(encode_texts(documents, path), path).collect():
+        assert in_one_pass[row.doc_id] == (row.tokens, row.decoded)
         text = texts[row.doc_id] or ""
         assert row.tokens == library.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
