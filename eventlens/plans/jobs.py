@@ -301,32 +301,32 @@ def approx_location_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Dashboard views ---------------------------------------------------------------
 
-def performance_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_rows(spark, data_dir, "performance_overview")
+def performance_overview(spark: SparkSession, data_dir: str, category: str = "All") -> DataFrame:
+    return views.view_rows(spark, data_dir, "performance_overview", category)
 
 
-def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_rows(spark, data_dir, "category_analysis")
+def category_analysis(spark: SparkSession, data_dir: str, category: str = "All") -> DataFrame:
+    return views.view_rows(spark, data_dir, "category_analysis", category)
 
 
-def popularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_rows(spark, data_dir, "popularity_report")
+def popularity_report(spark: SparkSession, data_dir: str, category: str = "All") -> DataFrame:
+    return views.view_rows(spark, data_dir, "popularity_report", category)
 
 
-def trends_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_rows(spark, data_dir, "trends_report")
+def trends_report(spark: SparkSession, data_dir: str, category: str = "All") -> DataFrame:
+    return views.view_rows(spark, data_dir, "trends_report", category)
 
 
-def host_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_rows(spark, data_dir, "host_analysis")
+def host_analysis(spark: SparkSession, data_dir: str, category: str = "All") -> DataFrame:
+    return views.view_rows(spark, data_dir, "host_analysis", category)
 
 
-def location_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_rows(spark, data_dir, "location_insights")
+def location_insights(spark: SparkSession, data_dir: str, category: str = "All") -> DataFrame:
+    return views.view_rows(spark, data_dir, "location_insights", category)
 
 
-def title_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.view_rows(spark, data_dir, "title_distribution")
+def title_distribution(spark: SparkSession, data_dir: str, category: str = "All") -> DataFrame:
+    return views.view_rows(spark, data_dir, "title_distribution", category)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

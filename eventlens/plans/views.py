@@ -133,6 +133,6 @@ def refresh_dashboard(spark: SparkSession, enriched_rows: DataFrame, stopwords:
 
 
 def view_rows(spark: SparkSession, data_dir: str, view: str, category: str = "All") -> DataFrame:
-    """One view of a data folder as (report, row) JSON rows."""
-    df = filter_category(enriched(spark, data_dir), category)
+    """One view of a data folder as (report, row) JSON rows; its reports share one staged preparation."""
+    df = stage(spark, filter_category(enriched(spark, data_dir), category), view)
     return as_json_rows(VIEWS[view](df, read_stop(spark, data_dir)))

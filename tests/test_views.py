@@ -23,6 +23,13 @@ def test_view_rows_hold_each_report(spark, sf0001):
     assert len(by_report["mode_share"]) == jobs.mode_share(spark, sf0001).count()
 
 
+def test_a_view_of_one_category_reads_rows_prepared_once(spark, sf0001):
+    view = jobs.category_analysis(spark, sf0001, "Business")
+    assert not [x for x in view.inputFiles() if "listings.parquet" in x]
+    counts = [json.loads(r.row) for r in view.where("report = 'event_count_by_category'").collect()]
+    assert [x["category"] for x in counts] == ["Business"]
+
+
 def test_dashboard_refresh_writes_every_report_per_choice(spark, sf0001):
     out = tempfile.mkdtemp(prefix="dashboard-", dir="/tmp")
     summary = {(r.category_choice, r.view, r.report): r.row_count
