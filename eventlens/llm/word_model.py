@@ -1,12 +1,16 @@
-"""Word n-gram language model, as an automaton with weighted failure arcs.
+"""Word n-gram language model, as an automaton whose arcs and failures are spread over tasks.
 
 Every text is its words, folded to lower case (A-Z), and one end token. All words of the
-training texts are counted. Words and n-grams with a fixed share of all tokens or more
-are few, whatever the corpus, so they fit every task: they form the automaton. Its states
-are the histories that continue in a known way. A token either follows an arc with its
-discounted probability, or the state pays a backoff weight and hands over to its next
-shorter history, in the end to single words. Tokens of rarer words meet the counts of
-the whole vocabulary in an exchange of their own.
+training texts are counted, and so is every pair and triple of them that occurs
+``LEAST_COUNT`` times or more. A token follows the arc of its longest known history with
+that arc's discounted probability; each history that doesn't know the token pays a
+backoff weight and hands over to the next shorter one, in the end to single words.
+
+Each arc stores only what it changes against the way over the shorter history. The
+probability of a text is then the sum of one weight for each word, pair and triple in it,
+in any order, so nobody needs the whole automaton: n-grams with a fixed share of all tokens
+or more are few, whatever the corpus, and known to every task; all others meet their
+weights in an exchange by hash.
 """
 
 from __future__ import annotations
@@ -16,19 +20,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.exchange import pack, range_of, ranges_for, text_size, unpack
-from eventlens.llm.words import mix, split_words, text_slices
-from eventlens.session import materialize
+from eventlens.llm.words import mix, release_memory, split_words, text_slices
+from eventlens.session import remove_own_path, scratch_path
 
 END = np.uint64(0xE5D0E5D0E5D0E5D1)
-#: Least share of all training tokens for a word known to every task, and for an n-gram: at
-#: most 1,000,000 words and 50,000 n-grams of each length reach them.
-WORD_SHARE, NGRAM_SHARE = 1e-6, 2e-5
+LONGEST = 3
+#: Pairs and triples that occur less often are left to their shorter histories.
+LEAST_COUNT = 2
+#: Least share of all training tokens for an n-gram known to every task: at most 1,000,000
+#: of each length reach it.
+SHARE = 1e-6
 DISCOUNT = 0.75
-BYTES_PER_KEY = 40
+BYTES_PER_KEY = 20
+_TURN = 19
 
 
 def token_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,151 +45,172 @@ def token_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def _count(rows: DataFrame, keys_of, ranges: int) -> DataFrame:
-    """``range, keys, counts`` over all rows, with one packed row per range."""
+def _turned(keys: np.ndarray) -> np.ndarray:
+    return keys << np.uint64(_TURN) | keys >> np.uint64(64 - _TURN)
+
+
+def _turned_column(key: Column) -> Column:
+    return F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN))
+
+
+def grams(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the keys of all n-grams, those of their histories, and where they begin.
+
+    The key of an n-gram is its history's key, turned, combined with its last word by
+    exclusive or. Any one of the three follows from the other two.
+    """
+    starts, keys = np.arange(len(tokens)), tokens
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    yield keys, np.zeros(len(keys), np.uint64), starts
+    for n in range(2, LONGEST + 1):
+        inside = starts + n <= ends[starts]
+        starts, history = starts[inside], keys[inside]
+        keys = _turned(history) ^ tokens[starts + n - 1]
+        yield keys, history, starts
+
+
+def _count(rows: DataFrame, n: int, ranges: int) -> DataFrame:
+    """``range, key, history, count`` of the n-grams of one length."""
+    least = LEAST_COUNT if n > 1 else 1
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            keys, counts = np.unique(keys_of(*token_sequence(batch.column("text"))), return_counts=True)
-            yield pack(range_of(mix(keys), ranges), "range", {"keys": keys, "counts": counts})
+            keys, history, _ = list(grams(*token_sequence(batch.column("text"))))[n - 1]
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            yield pack(range_of(mix(keys), ranges), "range", {"keys": keys, "histories": history[first], "counts": counts.astype(np.int32)})
 
     def add(table: pa.Table) -> pa.Table:
-        keys, where = np.unique(unpack(table.column("keys"), np.uint64), return_inverse=True)
-        counts = np.bincount(where, unpack(table.column("counts"), np.int64)).astype(np.int64)
-        return pa.table({"range": table.column("range")[:1], "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary()), "distinct": pa.array([len(keys)]), "total": pa.array([counts.sum()])})
+        release_memory()
+        keys, first, where = np.unique(unpack(table.column("keys"), np.uint64), return_index=True, return_inverse=True)
+        counts = np.bincount(where, unpack(table.column("counts"), np.int32), len(keys)).astype(np.int64)
+        often = counts >= least
+        history = unpack(table.column("histories"), np.uint64)[first[often]]
+        ranges = np.full(len(history), table.column("range")[0].as_py(), np.int32)
+        return pa.table({"range": ranges, "key": keys[often].view(np.int64), "history": history.view(np.int64), "count": counts[often]})
 
-    return rows.mapInArrow(sent, "range int, keys binary, counts binary").groupBy("range").applyInArrow(add, "range int, keys binary, counts binary, distinct long, total long")
+    packed = rows.mapInArrow(sent, "range int, keys binary, histories binary, counts binary")
+    return packed.groupBy("range").applyInArrow(add, "range int, key long, history long, count long")
 
 
-def _frequent(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that occur so often, sorted, with their counts."""
+def _weighed(arcs: DataFrame) -> DataFrame:
+    """Add to ``chance``, and ``shorter`` without the last history word, the history's ``backoff`` and the arc's ``step``.
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = unpack(batch.column("counts"), np.int64)
-            often = counts >= least
-            yield pa.RecordBatch.from_arrays([pa.array([x[often].tobytes()], pa.binary()) for x in (unpack(batch.column("keys"), np.uint64), counts)], names=["keys", "counts"])
+    What the known continuations of a history leave over goes to all other words.
+    """
+    own = Window.partitionBy("history")
+    left, rest = (F.greatest(1 - F.sum(x).over(own), F.lit(1e-9)) for x in ("chance", "shorter"))
+    return arcs.withColumn("backoff", F.log10(left / rest)).withColumn("step", F.log10(F.col("chance") / F.col("shorter")) - F.col("backoff"))
 
-    rows = counted.select("keys", "counts").mapInArrow(choose, "keys binary, counts binary").collect()
-    keys, counts = np.frombuffer(b"".join(x["keys"] for x in rows), np.uint64), np.frombuffer(b"".join(x["counts"] for x in rows), np.int64)
-    order = np.argsort(keys)
-    return keys[order], counts[order]
 
+def _with_backoff(grams: DataFrame, longer: DataFrame) -> DataFrame:
+    """Add the ``onward`` weight that each n-gram has as a history; 0 if nothing known follows it."""
+    onward = longer.groupBy(F.col("history").alias("key")).agg(F.first("backoff").alias("onward"))
+    return grams.join(onward, "key", "left").fillna(0.0, ["onward"])
 
-def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Place of each key in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
 
+class _Steps:
+    """Tables between the steps of one run, which removes them once they are used."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.paths = spark, {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        self.paths[name] = scratch_path(self.spark, name)
+        rows.write.mode("error").parquet(self.paths[name])
+        self.spark.sparkContext._jvm.System.gc()  # Spark deletes a shuffle's files when nothing refers to it
+        return self.spark.read.parquet(self.paths[name])
 
-class Automaton:
-    """States 1..n for frequent words in order, then for word pairs that continue; 0 is the empty history."""
-
-    def __init__(self, words: np.ndarray, word_counts: np.ndarray, chances: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
-        self.words = words
-        first, middle, last = (grams >> np.uint64(32)).astype(np.int64), (grams >> np.uint64(16) & np.uint64(0xFFFF)).astype(np.int64), (grams & np.uint64(0xFFFF)).astype(np.int64)
-        pair, triple = first == 0, first > 0
-        pairs, pair_counts = grams[pair], counts[pair]
-        states = 1 + len(words) + np.arange(len(pairs))
-        continued = np.isin(pairs, np.unique(grams[triple] >> np.uint64(16)))
-        one = np.concatenate([[0.0], chances])
-        size = 1 + len(words) + len(pairs)
-        self.failure, self.backoff = np.zeros(size, np.int64), np.zeros(size)
-        self.failure[states] = last[pair]
-
-        # Pairs: what the known continuations of a word leave over goes to single words.
-        p2 = (pair_counts - DISCOUNT) / word_counts[middle[pair] - 1]
-        self._weigh(middle[pair], p2, one[last[pair]])
-        p3_base = p2[find(pairs, grams[triple] & np.uint64(0xFFFFFFFF))]
-        context = find(pairs, grams[triple] >> np.uint64(16))
-        p3 = (counts[triple] - DISCOUNT) / pair_counts[context]
-        self._weigh(states[context], p3, p3_base)
-
-        after_pair = np.where(continued, states, last[pair])
-        after_triple = after_pair[find(pairs, grams[triple] & np.uint64(0xFFFFFFFF))]
-        arcs = np.concatenate([middle[pair] << 16 | last[pair], states[context] << 16 | last[triple]])
-        order = np.argsort(arcs)
-        self.arcs, self.costs = arcs[order], np.log10(np.concatenate([p2, p3]))[order]
-        self.targets = np.concatenate([after_pair, after_triple])[order]
-
-    def _weigh(self, state: np.ndarray, known: np.ndarray, shorter: np.ndarray) -> None:
-        size = len(self.backoff)
-        left = 1 - np.bincount(state, known, minlength=size)
-        rest = 1 - np.bincount(state, shorter, minlength=size)
-        some = np.unique(state)
-        self.backoff[some] = np.log10(np.maximum(left[some], 1e-9) / np.maximum(rest[some], 1e-9))
-
-    def run(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 weight of each token's arcs, and whether it ended at single words.
-
-        All stretches that begin with an empty history advance together, one token a
-        step, each with its own state.
-        """
-        word = find(self.words, tokens) + 1
-        fresh = np.ones(len(tokens), bool)
-        fresh[1:] = word[:-1] == 0
-        fresh[bounds[:-1]] = True
-        ends = np.append(fresh[1:], True)
-        weight, single = np.zeros(len(tokens)), np.zeros(len(tokens), bool)
-        at = np.flatnonzero(fresh)
-        state = np.zeros(len(at), np.int64)
-        while len(at):
-            pending, now, reached = np.arange(len(at)), state, word[at].copy()
-            while len(pending):
-                arc = find(self.arcs, now << 16 | word[at[pending]])
-                arc[now == 0] = -1
-                hit = arc >= 0
-                weight[at[pending[hit]]] += self.costs[arc[hit]]
-                reached[pending[hit]] = self.targets[arc[hit]]
-                single[at[pending[now == 0]]] = True
-                go_on = ~hit & (now > 0)
-                weight[at[pending[go_on]]] += self.backoff[now[go_on]]
-                pending, now = pending[go_on], self.failure[now[go_on]]
-            more = ~ends[at]
-            at, state = at[more] + 1, reached[more]
-        return weight, single
+    def remove(self, *names: str) -> None:
+        for name in names:
+            remove_own_path(self.spark, self.paths.pop(name))
 
 
 @dataclass
 class WordModel:
-    vocabulary: DataFrame
+    """``weights`` has ``range, key, count, known, base, step`` of every known n-gram."""
+
+    weights: DataFrame
     ranges: int
     total: int
     distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    automaton: Automaton
+    share: float
+
+    @property
+    def unseen(self) -> float:
+        """Log10 probability of a word that the training texts don't have."""
+        return float(np.log10(0.5 / (self.total + 0.5 * (self.distinct + 1))))
 
-    def chance(self, counts: np.ndarray) -> np.ndarray:
-        """Smoothed log10 probability of single tokens with these counts."""
-        return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
+def learn_word_model(documents: DataFrame, text: str = "text", ranges: int | None = None, share: float = SHARE) -> WordModel:
+    """Count the n-grams of all texts and weigh them.
 
-def learn_word_model(documents: DataFrame, text: str = "text", ranges: int | None = None) -> WordModel:
-    """Count the tokens of all texts and build the automaton from the frequent ones."""
+    N-grams with at least ``share`` of all tokens are sent to every task that scores; it
+    has no effect on the scores.
+    """
     documents = documents.select(F.col(text).alias("text"))
-    ranges = ranges or ranges_for(text_size(documents, "text") / BYTES_PER_KEY)
-    vocabulary = materialize(_count(documents, lambda tokens, _: tokens, ranges), "vocabulary")
-    total, distinct = (x or 0 for x in vocabulary.agg(F.sum("total"), F.sum("distinct")).first())
-    words, counts = _frequent(vocabulary, max(1, total * WORD_SHARE))
-    often = counts >= max(2, total * NGRAM_SHARE)
-    common, common_counts = words[often], counts[often]
-
-    def grams(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        number = (find(common, tokens) + 1).astype(np.uint64)
-        ends = np.repeat(bounds[1:], np.diff(bounds))
-        at = np.arange(len(tokens))
-        two = at[:-1][(at[:-1] + 2 <= ends[:-1]) & (number[:-1] > 0) & (number[1:] > 0)]
-        three = two[(two + 3 <= ends[two])]
-        three = three[number[three + 2] > 0]
-        pairs = number[two] << np.uint64(16) | number[two + 1]
-        return np.concatenate([pairs, number[three] << np.uint64(32) | number[three + 1] << np.uint64(16) | number[three + 2]])
-
-    found, found_counts = _frequent(_count(documents, grams, ranges), max(2, total * NGRAM_SHARE))
-    chances = (common_counts + 0.5) / (total + 0.5 * (distinct + 1))
-    return WordModel(vocabulary, ranges, total, distinct, words, counts, Automaton(common, common_counts, chances, found, found_counts))
+    ranges = ranges or ranges_for(text_size(documents, "text") / BYTES_PER_KEY * LONGEST)
+    steps = _Steps(documents.sparkSession)
+    words, pairs, triples = (steps.write(f"grams_{n}", _count(documents, n, ranges)) for n in range(1, LONGEST + 1))
+    total, distinct = (x or 0 for x in words.agg(F.sum("count"), F.count("*")).first())
+    size = total + 0.5 * (distinct + 1)
+
+    last = words.select(F.col("key").alias("last"), ((F.col("count") + 0.5) / size).alias("shorter"))
+    before = words.select(F.col("key").alias("history"), F.col("count").alias("times"))
+    chance = ((F.col("count") - DISCOUNT) / F.col("times")).alias("chance")
+    arcs = pairs.withColumn("last", F.col("key").bitwiseXOR(_turned_column(F.col("history")))).join(last, "last").join(before, "history")
+    pairs = steps.write("pairs", _weighed(arcs.select("range", "key", "history", "count", "shorter", chance)))
+    steps.remove("grams_2")
+
+    before = pairs.select(F.col("key").alias("history"), F.col("count").alias("times"), F.col("history").alias("first"))
+    last = pairs.select(F.col("key").alias("last"), F.col("chance").alias("shorter"))
+    arcs = triples.join(before, "history").withColumn("last", F.col("key").bitwiseXOR(_turned_column(_turned_column(F.col("first"))))).join(last, "last")
+    triples = steps.write("triples", _weighed(arcs.select("range", "key", "history", "count", "shorter", chance)).drop("shorter", "chance"))
+    steps.remove("grams_3")
+
+    base = F.log10((F.col("count") + 0.5) / 0.5)
+    columns = ["range", "key", "count"]
+    weights = (
+        _with_backoff(words, pairs).select(*columns, F.lit(1).alias("known"), base.alias("base"), (base + F.col("onward")).alias("step"))
+        .union(_with_backoff(pairs, triples).select(*columns, F.lit(0), F.lit(0.0), F.col("step") + F.col("onward")))
+        .union(triples.select(*columns, F.lit(0), F.lit(0.0), "step"))
+    )
+    weights = steps.write("weights", weights.withColumn("step", F.col("step").cast("float")).sortWithinPartitions("range"))
+    steps.remove("grams_1", "pairs", "triples")
+    return WordModel(weights, ranges, total, distinct, share)
+
+
+def short_keys(keys: np.ndarray) -> dict[str, np.ndarray]:
+    """48 bits of each key, enough to tell apart the keys of one range, in two columns."""
+    mixed = mix(keys)
+    return {"keys": mixed.astype(np.uint32), "more": (mixed >> np.uint64(32)).astype(np.uint16)}
+
+
+def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key in a sorted table, or -1."""
+    if not len(table):
+        return np.full(len(keys), -1)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, -1)
+
+
+def joined(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return more.astype(np.uint64) << np.uint64(32) | keys
+
+
+class Weights:
+    """Known n-grams, sorted by key, and what each adds to a text."""
+
+    def __init__(self, table: pa.Table, short: bool = False) -> None:
+        keys = table.column("key").to_numpy().view(np.uint64)
+        if short:
+            keys = joined(*short_keys(keys).values())
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.values = [table.column(x).to_numpy()[order] for x in ("known", "base", "step")]
+
+    def sums(self, at: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
+        """Known words, base and score of each text from the n-grams found in it."""
+        return [np.bincount(text, x[at], texts) for x in self.values]
 
 
 SUMS = {"documents": np.int64, "tokens": np.int64, "known": np.int64, "base": np.float64, "score": np.float64}
@@ -195,43 +224,47 @@ def score_texts(documents: DataFrame, model: WordModel, doc_id: str = "doc_id",
     ``doc_id`` are added up, and rows without one left out.
     """
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    own = documents.sparkSession.sparkContext.broadcast((model.words, model.chance(model.counts), model.automaton))
-    ranges, chance = model.ranges, WordModel.chance
-    size = WordModel(None, ranges, model.total, model.distinct, None, None, None)
+    frequent = model.weights.where(F.col("count") >= model.total * model.share).select("key", "known", "base", "step")
+    own = documents.sparkSession.sparkContext.broadcast(Weights(frequent.toArrow()))
+    ranges, unseen = model.ranges, model.unseen
 
     def blocks(values: dict[str, np.ndarray]) -> pa.RecordBatch:
         return pack(range_of(mix(values["documents"].astype(np.uint64)), ranges), "block", values)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, chances, automaton = own.value
+        names = ["range", "keys", "more", "texts", *SUMS]
         for batch in text_slices(batches):
             tokens, bounds = token_sequence(batch.column("text"))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            weight, single = automaton.run(tokens, bounds)
-            at = find(words, tokens)
-            known = at >= 0
-            base = np.where(known, chances[at] if len(chances) else 0.0, 0.0)
-            starts = bounds[:-1]
-            values = {"documents": ids, "tokens": np.diff(bounds), "known": np.add.reduceat(known.astype(np.int64), starts), "base": np.add.reduceat(base, starts), "score": np.add.reduceat(weight + np.where(single, base, 0.0), starts)}
+            owner = np.repeat(np.arange(len(ids)), np.diff(bounds))
+            sums, rare = [np.zeros(len(ids)) for _ in range(3)], []
+            for keys, _, starts in grams(tokens, bounds):
+                at, text = find(own.value.keys, keys), owner[starts]
+                sums = [x + y for x, y in zip(sums, own.value.sums(at[at >= 0], text[at >= 0], len(ids)), strict=True)]
+                rare.append((keys[at < 0], text[at < 0]))
+            lengths = np.diff(bounds)
+            known, base, score = sums
+            values = {"documents": ids, "tokens": lengths, "known": known.astype(np.int64), "base": base + lengths * unseen, "score": score + lengths * unseen}
             done = pack(-1 - range_of(mix(ids.astype(np.uint64)), ranges), "range", values)
-            rare = np.flatnonzero(~known)
-            text = np.searchsorted(bounds, rare, "right") - 1
-            sent = pack(range_of(mix(tokens[rare]), ranges), "range", {"keys": tokens[rare], "documents": ids[text]})
+            keys, text = map(np.concatenate, zip(*rare, strict=True))
+            # The low bits of the ids apart from the high ones, which hardly vary and compress well.
+            bits = ids[text].view(np.uint64)
+            sent = pack(range_of(mix(keys), ranges), "range", short_keys(keys) | {"texts": bits.astype(np.uint16), "documents": bits >> np.uint64(16)})
             for part in (done, sent):
-                yield pa.RecordBatch.from_arrays([part.column(x) if x in part.schema.names else pa.nulls(part.num_rows, pa.binary()) for x in ("range", "keys", *SUMS)], names=["range", "keys", *SUMS])
+                yield pa.RecordBatch.from_arrays([part.column(x) if x in part.schema.names else pa.nulls(part.num_rows, pa.binary()) for x in names], names=names)
 
-    def meet_vocabulary(sent: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    def meet_weights(sent: pa.Table, weights: pa.Table) -> pa.Table:
+        release_memory()
         if not sent.num_rows:
             return pa.Table.from_batches([blocks({k: np.zeros(0, t) for k, t in SUMS.items()})])
         if sent.column("range")[0].as_py() < 0:
             return pa.Table.from_batches([blocks({k: unpack(sent.column(k), t) for k, t in SUMS.items()})])
-        keys, counts = unpack(vocabulary.column("keys"), np.uint64), unpack(vocabulary.column("counts"), np.int64)
-        at = find(keys, unpack(sent.column("keys"), np.uint64))
-        count = np.where(at >= 0, counts[at] if len(counts) else 0, 0)
-        ids, where = np.unique(unpack(sent.column("documents"), np.int64), return_inverse=True)
-        base = np.bincount(where, chance(size, count), minlength=len(ids))
-        known = np.bincount(where, count > 0, minlength=len(ids)).astype(np.int64)
-        return pa.Table.from_batches([blocks({"documents": ids, "tokens": np.zeros(len(ids), np.int64), "known": known, "base": base, "score": base})])
+        table = Weights(weights, short=True)
+        at = find(table.keys, joined(unpack(sent.column("keys"), np.uint32), unpack(sent.column("more"), np.uint16)))
+        ids = unpack(sent.column("documents"), np.uint64) << np.uint64(16) | unpack(sent.column("texts"), np.uint16)
+        ids, text = np.unique(ids[at >= 0].view(np.int64), return_inverse=True)
+        known, base, score = table.sums(at[at >= 0], text, len(ids))
+        return pa.Table.from_batches([blocks({"documents": ids, "tokens": np.zeros(len(ids), np.int64), "known": known.astype(np.int64), "base": base, "score": score})])
 
     def add(block: pa.Table) -> pa.Table:
         ids, where = np.unique(unpack(block.column("documents"), np.int64), return_inverse=True)
@@ -239,6 +272,7 @@ def score_texts(documents: DataFrame, model: WordModel, doc_id: str = "doc_id",
         return pa.table([pa.array(ids), *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     packed = "".join(f", {name} binary" for name in SUMS)
-    sent = documents.mapInArrow(read, f"range int, keys binary{packed}")
-    met = sent.groupBy("range").cogroup(model.vocabulary.select("range", "keys", "counts").groupBy("range")).applyInArrow(meet_vocabulary, f"block int{packed}")
+    sent = documents.mapInArrow(read, f"range int, keys binary, more binary, texts binary{packed}")
+    rare = model.weights.where(F.col("count") < model.total * model.share).select("range", "key", "known", "base", "step")
+    met = sent.groupBy("range").cogroup(rare.groupBy("range")).applyInArrow(meet_weights, f"block int{packed}")
     return met.groupBy("block").applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")

@@ -5,10 +5,12 @@ All texts are made up for the tests; card, account and phone numbers are invente
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import pytest
@@ -167,6 +169,45 @@ def test_word_model_beats_single_words_on_held_out_texts(spark, sf001):
     assert (model.total, model.distinct) == (sum(counts.values()), len(counts))
 
 
+@pytest.mark.parametrize("share", [1e-6, 1e-3, 2.0])  # of all tokens, for n-grams that every task knows
+def test_word_model_uses_every_pair_and_triple_that_repeats(spark, documents, texts, share):
+    filler = "x " * 300_000  # two occurrences are a tiny part of all tokens
+    training = documents.select("text").union(spark.createDataFrame([(filler,)], "text string"))
+    counts, total = Counter(), 0
+    for text in [*texts, filler]:
+        tokens = (*words_of(text, fold=True), None)
+        total += len(tokens)
+        for n in (1, 2, 3):
+            counts.update(tokens[i : i + n] for i in range(len(tokens) - n + 1))
+    distinct = sum(len(x) == 1 for x in counts)
+    followers = {}
+    for gram, count in counts.items():
+        if len(gram) > 1 and count > 1:
+            followers.setdefault(gram[:-1], []).append(gram)
+
+    @cache
+    def backoff(history):
+        known = followers[history]
+        return max(1e-9, 1 - sum(map(chance, known))) / max(1e-9, 1 - sum(chance(x[1:]) for x in known))
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.5) / (total + 0.5 * (distinct + 1))
+        if counts[gram] > 1:
+            return (counts[gram] - 0.75) / counts[gram[:-1]]
+        return chance(gram[1:]) * (backoff(gram[:-1]) if gram[:-1] in followers else 1)
+
+    own = [*texts[20:40], *sentences(9, 5, 60), "x x new", None]
+    rows = spark.createDataFrame(list(enumerate(own)), "doc_id long, text string")
+    found = {x.doc_id: x for x in score_texts(rows, learn_word_model(training, ranges=3, share=share)).collect()}
+    assert len(found) == len(own)
+    for i, text in enumerate(own):
+        tokens = (*words_of(text, fold=True), None)
+        assert (found[i].n_tokens, found[i].n_known) == (len(tokens), sum((x,) in counts for x in tokens))
+        assert found[i].base_score == pytest.approx(sum(math.log10(chance((x,))) for x in tokens))
+        assert found[i].score == pytest.approx(sum(math.log10(chance(tokens[max(0, j - 2) : j + 1])) for j in range(len(tokens))))
+
+
 def test_quality_sample_prefers_texts_like_the_examples(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")  # has enough labels to learn from a half
     documents, labels = (spark.read.parquet(f"{folder}/{x}.parquet") for x in ("documents", "labels"))
