@@ -25,8 +25,8 @@ BITS, LONGEST = 14, 3
 BUCKETS = 1 << BITS
 #: Term frequencies count per SCALE characters.
 SCALE = 50.0
-#: Labelled texts that the regression is fitted on, about; frequencies come from all.
-FIT_TEXTS = 6000
+#: Labelled texts of each language that the regression is fitted on, about; frequencies come from all.
+FIT_TEXTS = 1500
 PASSES, CHECK_EVERY = 2, 5
 RATE, SMOOTH, L1, L2 = 0.3, 1.0, 0.02, 0.01
 UNKNOWN = "und"
@@ -130,15 +130,28 @@ def fit(texts: list[str], labels: list[str], idf: np.ndarray) -> Model:
     return Model(languages, (final * idf[:, None]).astype(np.float32), min(np.geomspace(0.1, 10, 41), key=loss))
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Model | None:
-    """Learn from the rows that have both a text and a language; None if there are none."""
+def fitting_sample(labelled: DataFrame, texts: int) -> DataFrame:
+    """About so many distinct texts of each language, and all of a language that has no more.
+
+    The choice follows a hash of the text, so it is the same in every run.
+    """
+    distinct = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
+    share = F.lit(float(texts)) / F.col("n")
+    chosen = labelled.join(F.broadcast(distinct), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
+    return chosen.select("text", "lang")
+
+
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", fit_texts: int = FIT_TEXTS) -> Model | None:
+    """Learn from the rows that have both a text and a language; None if there are none.
+
+    The regression is fitted on about ``fit_texts`` texts of each language, or all it has, so a rare
+    language is learned however large the table is.
+    """
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    total = labelled.count()
-    if not total:
+    if labelled.isEmpty():
         return None
     idf = _document_frequencies(labelled)
-    share = min(1.0, FIT_TEXTS / total)
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = fitting_sample(labelled, fit_texts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted({(x["text"], x["lang"]) for batch in batches for x in batch.to_pylist()}, key=lambda x: hash_key(*x))

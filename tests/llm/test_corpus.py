@@ -169,6 +169,17 @@ def test_word_model_beats_single_words_on_held_out_texts(spark, sf001):
     assert (model.total, model.distinct) == (sum(counts.values()), len(counts))
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    # Two invented languages with an alphabet each.
+    chance = random.Random(11)
+    common, rare = ([" ".join("".join(chance.choices(letters, k=5)) for _ in range(12)) for _ in range(n)] for letters, n in (("abcdefgh", 30_000), ("stuvwxyz", 12)))
+    rows = [(x, "common") for x in common] + [(x, "rare") for x in rare[:6]]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string").repartition(4))
+    assert model.languages == ["common", "rare"]
+    held = spark.createDataFrame([(x,) for x in rare[6:]], "text string")
+    assert {x.lang_pred for x in identify_languages(held, model).collect()} == {"rare"}
+
+
 @pytest.mark.parametrize("share", [1e-6, 1e-3, 2.0])  # of all tokens, for n-grams that every task knows
 def test_word_model_uses_every_pair_and_triple_that_repeats(spark, documents, texts, share):
     filler = "x " * 300_000  # two occurrences are a tiny part of all tokens
