@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,12 @@ from eventlens.llm.words import Words, mix, split_words, text_slices
 #: 1 marks a position that counts. A replaced word, and most pairs of them, leave some mask whole.
 MASKS = ("1111100000", "0000011111", "1100110010", "0011001101", "1010101011")
 SPAN = len(MASKS[0])
+#: From this many words on, the masks find a passage with a fifth of its words replaced.
+#: Shorter ones get a mask for each set of words that may differ.
+SHORT = 12
 #: Benchmark text handled in one pass over the documents; a larger benchmark takes more passes.
 BLOCK_BYTES = 8 << 20
-_FACTORS = np.random.default_rng(8).integers(1, 2**62, SPAN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(8).integers(1, 2**62, SHORT, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -40,14 +44,16 @@ def seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
 class Benchmark:
     """A block of benchmark passages with the sorted hashes of its seeds."""
 
-    def __init__(self, ids: list[int], texts: list[str | None]) -> None:
+    def __init__(self, ids: list[int], texts: list[str | None], percent: int) -> None:
         self.ids = np.array(ids, np.int64)
         self.words = split_words(pa.array(texts, pa.string()), fold_case=True)
-        shorter = sorted({int(n) for n in self.words.counts if 0 < n < SPAN})
+        shorter = sorted({int(n) for n in self.words.counts if 0 < n < SHORT})
+        replaced = [(n, gone) for n in shorter for gone in combinations(range(n), n * (100 - percent) // 100)]
+        whole_masks = ["".join("01"[i not in gone] for i in range(n)) for n, gone in replaced]
         self.tables = []
-        for mask in (*MASKS, *("1" * n for n in shorter)):  # a passage of few words must agree in all
+        for k, mask in enumerate((*MASKS, *whole_masks)):
             starts, hashes = seeds(self.words, mask)
-            if len(mask) < SPAN:
+            if k >= len(MASKS):
                 whole = self.words.counts[np.searchsorted(self.words.bounds, starts, "right") - 1] == len(mask)
                 starts, hashes = starts[whole], hashes[whole]
             order = np.argsort(hashes, kind="stable")
@@ -96,7 +102,7 @@ def find_benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, window:
 
     def matches(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        own = documents.sparkSession.sparkContext.broadcast(Benchmark([x.item_id for x in rows], [x.text for x in rows]))
+        own = documents.sparkSession.sparkContext.broadcast(Benchmark([x.item_id for x in rows], [x.text for x in rows], percent))
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):

@@ -139,6 +139,16 @@ def test_benchmark_overlaps_survive_replaced_words(spark, documents):
     assert found == {(1, 10, 2, 30), (2, 10, 1, 27), (5, 13, 0, 3)}
 
 
+def test_short_benchmark_passages_survive_replaced_words(spark):
+    items, rows = [sentences(20 + n, 1, n)[0].split() for n in range(3, 13)], []
+    for words in items:
+        for gone in combinations(range(len(words)), len(words) // 5):
+            rows.append((len(rows), len(words), " ".join("else" if i in gone else x for i, x in enumerate(words))))
+    benchmark = spark.createDataFrame([(len(x), " ".join(x)) for x in items], "item_id long, text string")
+    found = find_benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, n long, text string"), benchmark)
+    assert {(x.doc_id, x.item_id) for x in found.collect()} >= {(i, n) for i, n, _ in rows}
+
+
 def test_personal_data(spark):
     text = "é write ann.b+c@mail.example.org or 10.0.0.255, not 10.0.0.256; card 4111 1111 1111 1111 not 4111 1111 1111 1112, +1 (200) 555-0100. IBAN GB82 WEST 1234 5698 7654 32"
     many = "x@y.zz " * 500
