@@ -138,7 +138,7 @@ def fitting_sample(labelled: DataFrame, texts: int) -> DataFrame:
     distinct = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
     share = F.lit(float(texts)) / F.col("n")
     chosen = labelled.join(F.broadcast(distinct), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
-    return chosen.select("text", "lang")
+    return chosen.select("text", "lang").distinct()
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", fit_texts: int = FIT_TEXTS) -> Model | None:

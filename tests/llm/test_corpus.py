@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from eventlens.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
 from eventlens.llm.decontamination import find_benchmark_overlaps
 from eventlens.llm.exact_duplicates import find_exact_duplicates
-from eventlens.llm.language_id import identify_languages, learn_languages
+from eventlens.llm.language_id import fitting_sample, identify_languages, learn_languages
 from eventlens.llm.personal_data import find_personal_data
 from eventlens.llm.pretokens import PATTERN
 from eventlens.llm.quality_sampling import sample_by_quality
@@ -190,6 +190,12 @@ def test_a_rare_language_is_learned_from_a_large_table(spark):
     assert {x.lang_pred for x in identify_languages(held, model).collect()} == {"rare"}
 
 
+def test_copies_of_a_text_count_once_in_the_fitting_sample(spark):
+    rows = [("the same text", "en")] * 500 + [("un autre", "fr"), ("un autre", "fr")]
+    found = fitting_sample(spark.createDataFrame(rows, "text string, lang string"), 100).collect()
+    assert sorted(map(tuple, found)) == [("the same text", "en"), ("un autre", "fr")]
+
+
 @pytest.mark.parametrize("share", [1e-6, 1e-3, 2.0])  # of all tokens, for n-grams that every task knows
 def test_word_model_uses_every_pair_and_triple_that_repeats(spark, documents, texts, share):
     filler = "x " * 300_000  # two occurrences are a tiny part of all tokens
