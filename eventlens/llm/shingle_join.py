@@ -71,8 +71,9 @@ def size_bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
     while top < size:
         band, top = band + 1, max(top + 1, int(top * BAND_RATIO))
     yield band, top
-    if size * 100 // percent > top:
-        yield band + 1, max(top + 1, int(top * BAND_RATIO))
+    while size * 100 // percent > top:
+        band, top = band + 1, max(top + 1, int(top * BAND_RATIO))
+        yield band, top
 
 
 def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from eventlens.llm.personal_data import find_personal_data
 from eventlens.llm.pretokens import PATTERN
 from eventlens.llm.quality_sampling import sample_by_quality
 from eventlens.llm.repeated_passages import remove_repeated_passages
-from eventlens.llm.shingle_join import link_similar_documents
+from eventlens.llm.shingle_join import link_similar_documents, size_bands
 from eventlens.llm.token_counts import count_tokens
 from eventlens.llm.word_model import learn_word_model, score_texts
 
@@ -117,6 +117,12 @@ def test_similar_documents_equal_all_pairs(documents, texts, size, percent):
     assert found == {i: (len(sets[i]), component[i]) for i in range(len(sets))}
 
 
+@pytest.mark.parametrize("percent", [30, 50, 60, 67, 80, 90])
+def test_sets_that_can_be_similar_share_a_size_band(percent):
+    bands = {n: {band for band, _ in size_bands(n, percent)} for n in range(1, 400)}
+    assert all(bands[a] & bands[b] for a in bands for b in range(a, min(399, a * 100 // percent) + 1))
+
+
 @pytest.mark.parametrize("size", [35, 6])
 def test_repeated_passages_equal_all_windows(documents, texts, size):
     words = [words_of(x) for x in texts]
