@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.byte_bpe import encode_texts
 from eventlens.llm.decontamination import find_benchmark_overlaps
+from eventlens.llm.embedding_whitening import whiten_embeddings
 from eventlens.llm.exact_duplicates import find_exact_duplicates
 from eventlens.llm.language_id import identify_languages, learn_languages
 from eventlens.llm.personal_data import find_personal_data
 from eventlens.llm.quality_sampling import sample_by_quality
 from eventlens.llm.repeated_passages import remove_repeated_passages
 from eventlens.llm.shingle_join import link_similar_documents
+from eventlens.llm.target_resampling import resample_towards
 from eventlens.llm.token_counts import count_tokens
+from eventlens.llm.token_files import read_token_files, write_token_files
 from eventlens.llm.word_model import learn_word_model, score_texts
+from eventlens.session import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -109,3 +113,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     model = learn_languages(documents.where(~_is_held_out(3)))
     return identify_languages(documents.select("doc_id", "text"), model).select("doc_id", _is_held_out(3).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    return resample_towards(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest principal components of every embedding, scaled to equal variance."""
+    found = whiten_embeddings(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files in ``folder``, and read back where each document's ids stand and their checksum."""
+    folder = folder or scratch_path(spark, "token_files")
+    write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder, end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -28,6 +28,8 @@ _FOLDED = _BYTES.copy()
 _FOLDED[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+#: A factor for each place in a word; grows with the longest word met.
+_places = np.ones(0, np.uint64)
 
 #: Part of the GNU C library; elsewhere freed memory is left to the allocator.
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
@@ -66,6 +68,8 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
     A polynomial in an odd base, so one running sum serves every span: the
     difference of two sums is divided by the power at which the span begins.
+    Meant for runs of a few hundred word hashes at most: longer sequences of only two
+    values can be arranged so that different ones agree.
     """
     n = len(values)
     if len(_powers["up"]) <= n:
@@ -78,6 +82,31 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * _powers["down"][starts])
 
 
+def _word_hashes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash of each word, given the values of all words' bytes in a row.
+
+    Each place in a word has an unrelated factor of its own, so no arrangement of the
+    bytes makes different words agree.
+    """
+    global _places
+    if len(_places) < lengths.max():
+        _places = mix(np.arange(1, 2 * int(lengths.max()) + 1, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
+    begins = np.cumsum(lengths) - lengths
+    place = np.arange(len(letters)) - np.repeat(begins, lengths)
+    return mix(np.add.reduceat(letters * _places[place], begins))
+
+
+def runs(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every unbroken run of marked bytes that lies within one text."""
+    first, last = solid.copy(), solid.copy()
+    first[1:] &= ~solid[:-1]
+    last[:-1] &= ~solid[1:]
+    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+    tails = offsets[1:][offsets[:-1] < offsets[1:]] - 1
+    first[heads], last[tails] = solid[heads], solid[tails]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the offsets between them; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -91,19 +120,13 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     """Words of every text; ``fold_case`` hashes A-Z as a-z."""
     data, offsets = text_bytes(texts)
     solid = ~SPACE[data]
-    first, last = solid.copy(), solid.copy()
-    first[1:] &= ~solid[:-1]
-    last[:-1] &= ~solid[1:]
-    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
-    tails = offsets[1:][offsets[:-1] < offsets[1:]] - 1
-    first[heads], last[tails] = solid[heads], solid[tails]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    starts, ends = runs(solid, offsets)
 
     table, hashes, done = _FOLDED if fold_case else _BYTES, [], 0
     while done < len(starts):  # pieces of about PIECE_BYTES, cut between words
         stop = max(done + 1, int(np.searchsorted(ends, starts[done] + PIECE_BYTES, "right")))
-        at = starts[done]
-        hashes.append(span_hashes(table[data[at : ends[stop - 1]]], starts[done:stop] - at, ends[done:stop] - at))
+        piece = slice(starts[done], ends[stop - 1])
+        hashes.append(_word_hashes(table[data[piece][solid[piece]]], ends[done:stop] - starts[done:stop]))
         done = stop
     joined = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
     return Words(joined, starts, ends, np.searchsorted(starts, offsets))
