@@ -42,7 +42,7 @@ from eventlens.session import materialize
 MAGIC = b"TOKENIDS"
 #: Magic, bytes in each stored id, number of documents, place of the index, hash of the dictionary.
 FOOTER = "<8sIQQ32s"
-#: The dictionary learns from at most so many documents of at most so many bytes each.
+#: The dictionary learns from about so many documents, chosen by a hash, of at most so many bytes each.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 4000, 8000
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
@@ -214,7 +214,9 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
         return encode
 
     schema = "doc_id long, n_tokens long, content binary"
-    short = documents.where(F.octet_length("text") <= SAMPLE_BYTES).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40))
+    short = documents.where(chosen & (F.octet_length("text") <= SAMPLE_BYTES))
     dictionary = train_dictionary([bytes(x.content) for x in short.mapInArrow(encoded(None), schema).select("content").collect()])
     digest = hashlib.sha256(dictionary).digest()
     _write(folder, f"dictionary-{digest.hex()}", dictionary)
