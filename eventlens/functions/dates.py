@@ -20,6 +20,11 @@ ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
+def utc_date(instant: Column) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))
+
+
 def time_text(raw: Column) -> Column:
     """Text after the first ``T`` up to any second ``T``; null without a ``T``."""
     return F.when(raw.contains("T"), F.get(F.split(raw, "T"), 1))
@@ -59,13 +64,17 @@ def starts_at(raw: Column) -> Column:
 
 
 def local_time(local: Column) -> Column:
-    """``HH:MM:SS`` of a wall-clock timestamp."""
-    return F.date_format(local, "HH:mm:ss")
+    """``HH:MM:SS`` of a wall-clock timestamp.
+
+    Read off its text: formatting would go through the session time zone, where the
+    time may not exist.
+    """
+    return F.substring(local.cast("string"), 12, 8)
 
 
 def weekday(local: Column) -> Column:
     """Full English day name of a wall-clock timestamp."""
-    return F.date_format(local, "EEEE")
+    return F.when(local.isNotNull(), F.get(F.array(*[F.lit(d) for d in WEEKDAYS]), F.weekday(local.cast("date"))))
 
 
 def weekday_no(day: Column) -> Column:

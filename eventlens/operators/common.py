@@ -59,3 +59,31 @@ def ordered_list(df: DataFrame, group_cols, order_col: str, value_col: str, out:
         .agg(F.array_sort(F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_items").alias("items")))).alias("_chunks"))
         .select(*group_cols, F.transform(F.flatten(F.transform("_chunks", lambda p: p["items"])), lambda x: x["v"]).alias(out))
     )
+
+
+def with_neighbours(df: DataFrame, key: str, order: str, value: Column, span_us: int = 3_600_000_000) -> DataFrame:
+    """Add each row's place within its key, and ``value`` of the rows before and after it.
+
+    Rows are ordered by the timestamp ``order``, distinct within a key. The windows cover
+    one key and time span of ``span_us`` microseconds each; a small table with a row per
+    span then carries places and values over the borders, so that a key with very many
+    rows is spread over many tasks. Adds ``place``, ``before`` and ``after``.
+    """
+    rows = df.select("*", F.floor(F.unix_micros(order) / F.lit(span_us)).alias("_span"), F.struct(value.alias("v")).alias("_own"))
+    within = Window.partitionBy(key, "_span").orderBy(order)
+    spans = rows.groupBy(key, "_span").agg(
+        F.count("*").alias("_rows"), F.min_by("_own", order).alias("_first"), F.max_by("_own", order).alias("_last"),
+    )
+    by_key = Window.partitionBy(key).orderBy("_span")
+    borders = spans.select(
+        key, "_span",
+        F.coalesce(F.sum("_rows").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_ahead"),
+        F.lag("_last").over(by_key).alias("_left"), F.lead("_first").over(by_key).alias("_right"),
+    )
+    local = rows.select(
+        "*", F.row_number().over(within).alias("_no"), F.lag("_own").over(within).alias("_prev"), F.lead("_own").over(within).alias("_next"),
+    )
+    return local.join(borders, [key, "_span"]).select(
+        *df.columns, (F.col("_ahead") + F.col("_no")).cast("int").alias("place"),
+        F.coalesce("_prev", "_left")["v"].alias("before"), F.coalesce("_next", "_right")["v"].alias("after"),
+    )

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import (
-    approx, categories, enrich, filters, geocoding, hosts, locations, popularity, quality, snapshots, terms,
-    trends, variants, wordclouds,
+    address_matching, approx, categories, enrich, filters, geocoding, growth, hosts, locations, popularity, quality, snapshots, terms,
+    tiles, trends, variants, versions, wordclouds,
 )
 from eventlens.plans import views
 from eventlens.plans.prepare import current_listings, enriched, enriched_with_raw, stopwords
@@ -48,6 +48,14 @@ def listing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.listing_quality_report(enriched_with_raw(spark, data_dir))
 
 
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.versions_of(versions.listing_moments(read_listings(spark, data_dir)))
+
+
+def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.kpi_history(read_listings(spark, data_dir))
+
+
 # Geocoding and enrichment -----------------------------------------------------
 
 def best_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +70,13 @@ def unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.unresolved_locations(current_listings(spark, data_dir), read_geocodes(spark, data_dir))
 
 
+def match_unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses the cache misses, each with the longest cached query that its words contain."""
+    geocodes = read_geocodes(spark, data_dir)
+    unresolved = geocoding.unresolved_locations(current_listings(spark, data_dir), geocodes)
+    return address_matching.match_locations(unresolved, geocoding.best_geocodes(geocodes))
+
+
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched(spark, data_dir)
 
@@ -190,12 +205,20 @@ def host_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return hosts.host_activity(enriched(spark, data_dir))
 
 
+def host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.host_retention(enriched(spark, data_dir))
+
+
 # Location view ---------------------------------------------------------------
 
 def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.map_markers(enriched(spark, data_dir))
 
 
+def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiles.map_tiles(enriched(spark, data_dir))
+
+
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.map_center(enriched(spark, data_dir))
 

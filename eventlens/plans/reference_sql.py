@@ -489,3 +489,62 @@ SELECT mode AS grp, event_key, event_name AS title FROM (
 APPROX_TOP_TERMS_SQL = _with("""
 SELECT lower(token) AS word, count(*) AS frequency FROM toks WHERE NOT is_stop
 GROUP BY 1 ORDER BY frequency DESC, word LIMIT 200""", ENRICHED + "," + _tokens(_ALL_TITLES, False))
+
+# Every cached query against every open address, by padded word sequences.
+_WORDS = "' ' || array_to_string(regexp_extract_all({x}, '[\\p{{L}}\\p{{N}}]+').list_transform(lambda w: lower(w)), ' ') || ' '"
+
+MATCH_UNRESOLVED_LOCATIONS_SQL = _with(f"""
+SELECT location, event_count, query, latitude, longitude FROM (
+  SELECT u.location, u.event_count, q.query, q.latitude, q.longitude,
+         row_number() OVER (PARTITION BY u.location ORDER BY length(q.words) - length(replace(q.words, ' ', '')) DESC NULLS LAST, q.query) AS place
+  FROM (SELECT *, {_WORDS.format(x='location')} AS words FROM ({UNRESOLVED_LOCATIONS_SQL.partition('SELECT location, count(*)')[1]}{UNRESOLVED_LOCATIONS_SQL.partition('SELECT location, count(*)')[2]})) u
+  LEFT JOIN (SELECT *, {_WORDS.format(x='query')} AS words FROM best_geo) q ON q.words <> '  ' AND contains(u.words, q.words))
+WHERE place = 1""")
+
+LISTING_VERSIONS_SQL = """
+WITH moments AS (
+  SELECT *, struct_pack(event_name, category, starts_at_raw, location_raw, host, attendees) AS own FROM listings
+  QUALIFY row_number() OVER (PARTITION BY event_key, scraped_at ORDER BY row_id DESC) = 1),
+begins AS (
+  SELECT * FROM moments
+  QUALIFY lag(own) OVER (PARTITION BY event_key ORDER BY scraped_at) IS DISTINCT FROM own)
+SELECT event_key, CAST(row_number() OVER w AS INTEGER) AS version_no, scraped_at AS valid_from, lead(scraped_at) OVER w AS valid_to,
+       event_name, category, starts_at_raw, location_raw, host, attendees
+FROM begins WINDOW w AS (PARTITION BY event_key ORDER BY scraped_at)"""
+
+MAP_TILES_SQL = _with("""
+, placed AS (
+  SELECT z AS zoom, CAST(floor((longitude + 180) / 360 * pow(2, z)) AS INTEGER) AS x,
+         CAST(floor((1 - asinh(tan(radians(latitude))) / pi()) / 2 * pow(2, z)) AS INTEGER) AS y, attendees, latitude, longitude,
+         CASE category WHEN 'Business' THEN 'blue' WHEN 'Entertainment' THEN 'red' WHEN 'Other' THEN 'orange' ELSE 'gray' END AS color
+  FROM enriched, (SELECT unnest(range(19))::INTEGER AS z)
+  WHERE latitude BETWEEN -85.05 AND 85.05 AND longitude >= -180 AND longitude < 180),
+colors AS (
+  SELECT zoom, x, y, color FROM placed GROUP BY zoom, x, y, color
+  QUALIFY row_number() OVER (PARTITION BY zoom, x, y ORDER BY count(*) DESC, color) = 1)
+SELECT zoom, x, y, count(*) AS event_count, CAST(coalesce(sum(attendees), 0) AS BIGINT) AS attendees,
+       avg(latitude) AS latitude, avg(longitude) AS longitude, any_value(colors.color) AS color
+FROM placed JOIN colors USING (zoom, x, y) GROUP BY zoom, x, y""")
+
+KPI_HISTORY_SQL = """
+WITH days AS (
+  SELECT CAST(unnest(generate_series(min(scraped_at AT TIME ZONE 'UTC')::DATE, max(scraped_at AT TIME ZONE 'UTC')::DATE, INTERVAL 1 DAY)) AS DATE) AS as_of_date
+  FROM listings),
+daily AS (
+  SELECT event_key, (scraped_at AT TIME ZONE 'UTC')::DATE AS day, coalesce(arg_max(coalesce(attendees, 0), (scraped_at, row_id)), 0) AS attendees
+  FROM listings GROUP BY ALL),
+held AS (SELECT *, lead(day) OVER (PARTITION BY event_key ORDER BY day) AS until FROM daily)
+SELECT as_of_date, count(*) AS total_events, CAST(sum(attendees) AS BIGINT) AS total_attendees
+FROM days JOIN held ON day <= as_of_date AND (until IS NULL OR until > as_of_date) GROUP BY as_of_date"""
+
+HOST_RETENTION_SQL = _with("""
+, active AS (SELECT DISTINCT host, event_month FROM enriched WHERE host IS NOT NULL AND event_month IS NOT NULL),
+cohorts AS (SELECT host, min(event_month) AS cohort_month FROM active GROUP BY host),
+grid AS (
+  SELECT cohort_month, count(*) AS cohort_hosts, unnest(range(date_diff('month', cohort_month, (SELECT max(event_month) FROM active)) + 1)) AS months_since
+  FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(months_since AS INTEGER) AS months_since, any_value(cohort_hosts) AS cohort_hosts, count(a.host) AS active_hosts,
+       count(a.host) / any_value(cohort_hosts) AS retention
+FROM grid JOIN cohorts c USING (cohort_month)
+LEFT JOIN active a ON a.host = c.host AND date_diff('month', cohort_month, a.event_month) = months_since
+GROUP BY cohort_month, months_since""")

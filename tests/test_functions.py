@@ -49,6 +49,8 @@ STARTS = [
     ("2025-03-01T23:30:00-05:00", dt.date(2025, 3, 1), "23:30:00", "Saturday"),
     ("2025-03-01T23:30:00-0500", dt.date(2025, 3, 1), "23:30:00", "Saturday"),
     ("2025-03-03T00:15:00Z", dt.date(2025, 3, 3), "00:15:00", "Monday"),
+    ("2025-03-09T02:30:00-05:00", dt.date(2025, 3, 9), "02:30:00", "Sunday"),  # New York's clocks skip this hour
+    ("2025-11-02T01:30:00-04:00", dt.date(2025, 11, 2), "01:30:00", "Sunday"),  # and this one they repeat
     ("2025-03-01T23:30:00", dt.date(2025, 3, 1), None, None),
     ("2025-03-01T23:30:00.123-05:00", dt.date(2025, 3, 1), None, None),
     ("2025-02-30T10:00:00-05:00", None, None, None),
@@ -58,11 +60,15 @@ STARTS = [
 ]
 
 
-@pytest.mark.parametrize("raw,date,local,day", STARTS)
-def test_start_time_parts(spark, raw, date, local, day):
-    parts = dates.start_time_columns(F.col("x"))
-    row = one_col(spark, [raw]).select(parts["event_date"], parts["local_time"], parts["weekday"]).first()
-    assert tuple(row) == (date, local, day)
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_start_time_parts(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        parts = dates.start_time_columns(F.col("x"))
+        rows = one_col(spark, [x[0] for x in STARTS]).select("x", parts["event_date"], parts["local_time"], parts["weekday"]).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(tuple, rows)) == sorted(STARTS)
 
 
 def test_weekday_follows_written_clock_not_session_zone(spark):
