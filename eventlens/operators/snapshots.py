@@ -139,11 +139,15 @@ def late_listings(listings: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
 def drop_volume(listings: DataFrame) -> DataFrame:
     """Rows, events, re-delivered rows and scrape time range of each CSV drop."""
     require_columns(listings, LISTING_COLUMNS, "drop_volume")
-    contents = listings.groupBy(*CONTENT_COLUMNS).agg(F.count("*").alias("_copies"))
+    return drop_volume_of_contents(listings.groupBy(*CONTENT_COLUMNS).agg(F.count("*").alias("copies")))
+
+
+def drop_volume_of_contents(contents: DataFrame) -> DataFrame:
+    """The same from each distinct content and its number of ``copies``."""
     return contents.groupBy("source_file").agg(
-        F.sum("_copies").alias("row_count"),
+        F.sum("copies").cast("long").alias("row_count"),
         F.count_distinct("event_key").alias("event_count"),
-        (F.sum("_copies") - F.count("*")).alias("duplicate_rows"),
+        (F.sum("copies") - F.count("*")).cast("long").alias("duplicate_rows"),
         F.min("scraped_at").alias("first_scraped_at"),
         F.max("scraped_at").alias("last_scraped_at"),
     )

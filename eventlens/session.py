@@ -64,6 +64,28 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def publish_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small text file appear complete, in one step; False if one of that name is there already."""
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    write_marker(spark, hidden, text)
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath) and fs.rename(_fs(spark, hidden)[1], jpath):
+        return True
+    remove_own_path(spark, hidden)
+    return False
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A whole small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file, which may be compressed; empty if there is none."""
     fs, jpath = _fs(spark, path)

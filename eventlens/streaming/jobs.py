@@ -1,20 +1,20 @@
 """Streaming jobs over listing drops.
 
-Listings are read as a file stream; every job survives restarts through its
-checkpoint folder.  The upserting jobs share one step per micro-batch:
-
-1. fold the batch into the current listings (each event's greatest snapshot
-   by ``(scraped_at, row_id)``, with all snapshots counted), so a late, older
-   snapshot is counted but never overwrites a newer one;
-2. find the events whose current row changed in this batch, with their old
-   and new rows;
-3. update the job's own tables from those changes only: re-enrich changed
-   events, or add the new rows and subtract the old ones from running counts.
+Listings are read as a file stream. Each micro-batch appends what it brings to a log and
+to the job's own tables, and a marker then commits all of them together. After a stop,
+Spark hands the last batch again: if its marker is there, nothing is done, else its files
+are written anew. So every row counts exactly once.
+
+No job keeps state in memory. Those that follow changes look up the batch's own events in
+the log, which ``compact_listing_log`` keeps short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,13 +22,11 @@ from eventlens.functions.text import clean_location
 from eventlens.operators.enrich import enrich_with_best
 from eventlens.operators.geocoding import best_geocodes, needs_lookup
 from eventlens.operators.quality import quarantine_listings
-from eventlens.operators.snapshots import CURRENT_COLUMNS, merge_listing_snapshots
-from eventlens.schema import CONTENT_COLUMNS, ENRICHED_COLUMNS, LISTING_COLUMNS, LISTINGS_SCHEMA
-from eventlens.streaming.versioned import VersionedTables
+from eventlens.operators.snapshots import drop_volume_of_contents
+from eventlens.schema import CONTENT_COLUMNS, ENRICHED_COLUMNS, LISTINGS_SCHEMA
+from eventlens.streaming.listing_log import ListingLog
 
-CURRENT = "current_listings"
-# Largest number of distinct event keys of one micro-batch that is broadcast.
-BROADCAST_KEYS = 2_000_000
+ENRICHED, LATENCY, COUNTS, CONTENTS = "enriched", "latency", "counts", "drop_contents"
 
 
 def read_listing_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,167 +37,79 @@ def read_listing_stream(spark: SparkSession, source_dir: str, files_per_batch: i
     return reader.parquet(source_dir)
 
 
-def _keys(batch: DataFrame) -> DataFrame:
-    """Distinct event keys of a micro-batch, broadcast when their count allows it.
+def _start(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool, handle: Callable[[ListingLog, DataFrame, int], None]) -> StreamingQuery:
+    log = ListingLog(stream.sparkSession, root)
 
-    The count is checked first; above ``BROADCAST_KEYS`` the keys are joined
-    by shuffle instead.
-    """
-    keys = batch.select("event_key").distinct()
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in log.tables.committed():
+            handle(log, batch, batch_id)
+            log.tables.commit(batch_id)
 
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-def _fold(tables: VersionedTables, batch: DataFrame, batch_id: int):
-    """Steps 1 and 2: the new current listings and the changed events' old and new rows.
 
-    Only events present in the batch are merged; the rest of the held table
-    passes through an anti-join with the batch's keys, without a shuffle.
-    """
-    before = tables.latest(below=batch_id)
-    prev = tables.read(CURRENT, before)
-    incoming = batch.select(*LISTING_COLUMNS, F.lit(1).cast("long").alias("snapshots"))
-    touched = _keys(batch)
-    if prev is None:
-        current = tables.write(CURRENT, merge_listing_snapshots(incoming), batch_id)
-        return before, current, current, None
-    old_rows = prev.join(touched, "event_key", "left_semi")
-    new_rows = merge_listing_snapshots(old_rows.unionByName(incoming))
-    untouched = prev.join(touched, "event_key", "left_anti")
-    current = tables.write(CURRENT, untouched.unionByName(new_rows).select(*CURRENT_COLUMNS), batch_id)
-    new_rows = current.join(touched, "event_key", "left_semi")
-    changed = (
-        new_rows.join(old_rows.select("event_key", F.col("row_id").alias("_old_id")), "event_key", "left")
-        .where(F.col("_old_id").isNull() | (F.col("_old_id") != F.col("row_id")))
-        .select(*CURRENT_COLUMNS)
-    )
-    old_changed = old_rows.join(changed.select("event_key"), "event_key", "left_semi")
-    return before, current, changed, old_changed
-
-
-def _signed(new_rows: DataFrame, old_rows: DataFrame | None, cols) -> DataFrame:
-    plus = new_rows.select(*cols, F.lit(1).alias("_sign"))
-    if old_rows is None:
-        return plus
-    return plus.unionByName(old_rows.select(*cols, F.lit(-1).alias("_sign")))
-
-
-def _start(batch_stream: DataFrame, handler, checkpoint_dir: str, trigger_once: bool) -> StreamingQuery:
-    def run(batch: DataFrame, batch_id: int) -> None:
-        # Each handler reads the micro-batch several times.
-        batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
+def start_current_listings(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the current listings as a log; ``read_current_listings`` reads them."""
+    return _start(stream, root, checkpoint_dir, available_now, lambda log, batch, batch_id: log.append(batch, batch_id))
 
-    writer = batch_stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
 
+def start_enriched_listings(stream: DataFrame, geocodes: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the enriched table current, enriching only events whose current snapshot changed.
 
-def start_current_listings(stream: DataFrame, table_root: str, checkpoint_dir: str,
-                           available_now: bool = False) -> StreamingQuery:
-    """Upsert each micro-batch into the current listings table (one row per event)."""
-    spark = stream.sparkSession
-    tables = VersionedTables(spark, table_root)
+    Also records when each micro-batch became visible, and how long its snapshots took.
+    """
+    best = best_geocodes(geocodes)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _fold(tables, batch, batch_id)
-        tables.commit(batch_id)
+    def handle(log: ListingLog, batch: DataFrame, batch_id: int) -> None:
+        changed = log.changes(log.append(batch, batch_id)).select("new.*")
+        fresh = enrich_with_best(changed, best).select(*ENRICHED_COLUMNS, "scraped_at", F.lit(batch_id).cast("long").alias("batch_id"))
+        fresh = log.tables.write(ENRICHED, fresh, batch_id)
+        earlier = log.tables.read_all(LATENCY)
+        last = earlier and earlier.agg(F.max(F.unix_micros("appeared_at"))).first()[0]
+        now = max(int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000), last or 0)  # clocks may be set back
+        latency = F.lit(now) - F.unix_micros("scraped_at")
+        log.tables.write(LATENCY, fresh.agg(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.timestamp_micros(F.lit(now)).alias("appeared_at"),
+            F.count("*").alias("snapshots"), F.avg(latency).alias("mean_latency_us"), F.max(latency).alias("max_latency_us")), batch_id)
 
-    return _start(stream, handle, checkpoint_dir, available_now)
+    return _start(stream, root, checkpoint_dir, available_now, handle)
 
 
-def start_enriched_listings(stream: DataFrame, geocodes: DataFrame, table_root: str, checkpoint_dir: str,
-                            available_now: bool = False) -> StreamingQuery:
-    """Keep the enriched table current, re-enriching only events whose snapshot changed."""
-    spark = stream.sparkSession
-    tables = VersionedTables(spark, table_root)
-    best = best_geocodes(geocodes)
+def _start_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool, key: Column, counted: Callable[[Column], Column]) -> StreamingQuery:
+    """Keep events and attendees per key: each batch appends what its changed events add and take away."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        before, _, changed, _ = _fold(tables, batch, batch_id)
-        fresh = enrich_with_best(changed, best).select(*ENRICHED_COLUMNS)
-        prev = tables.read("enriched", before)
-        kept = fresh if prev is None else prev.join(_keys(changed), "event_key", "left_anti").unionByName(fresh)
-        kept = kept.select(*ENRICHED_COLUMNS)
-        tables.write("enriched", kept, batch_id)
-        tables.commit(batch_id)
+    def handle(log: ListingLog, batch: DataFrame, batch_id: int) -> None:
+        sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
+        rows = log.changes(log.append(batch, batch_id)).select(F.inline(sides)).where("row is not null").select("sign", "row.*")
+        steps = rows.select(key.alias("key"), "sign", (F.col("sign") * F.coalesce("attendees", F.lit(0))).alias("attendees")).where(counted(F.col("key")))
+        log.tables.write(COUNTS, steps.groupBy("key").agg(F.sum("sign").alias("event_count"), F.sum("attendees").alias("attendees")), batch_id)
 
-    return _start(stream, handle, checkpoint_dir, available_now)
+    return _start(stream, root, checkpoint_dir, available_now, handle)
 
 
-def _counter_job(stream: DataFrame, table_root: str, checkpoint_dir: str, available_now: bool,
-                 name: str, key_cols, values, keep_rows=None) -> StreamingQuery:
-    """A job keeping running per-key sums over the current listings.
+def start_category_kpis(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Events and attendees of the current listings per category."""
+    return _start_counts(stream, root, checkpoint_dir, available_now, F.col("category"), Column.isNotNull)
 
-    ``values`` maps output name to a column of a current-listing row; each
-    batch adds the new rows of changed events and subtracts their old rows.
-    """
-    spark = stream.sparkSession
-    tables = VersionedTables(spark, table_root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        before, _, changed, old_changed = _fold(tables, batch, batch_id)
-        cols = [*[c.alias(n) for n, c in key_cols.items()], *[c.alias(n) for n, c in values.items()]]
-        delta = _signed(changed.select(*cols), None if old_changed is None else old_changed.select(*cols),
-                        [*key_cols, *values])
-        if keep_rows is not None:
-            delta = delta.where(keep_rows)
-        delta = delta.select(*key_cols, *[(F.col(v) * F.col("_sign")).alias(v) for v in values], "_sign")
-        prev = tables.read(name, before)
-        parts = delta if prev is None else prev.select(*key_cols, *values, F.lit(0).alias("_sign")).unionByName(delta)
-        summed = parts.groupBy(*key_cols).agg(*[F.sum(v).cast("long").alias(v) for v in values])
-        tables.write(name, summed.where(F.col(next(iter(values))) != 0), batch_id)
-        tables.commit(batch_id)
-
-    return _start(stream, handle, checkpoint_dir, available_now)
-
-
-def start_category_kpis(stream: DataFrame, table_root: str, checkpoint_dir: str,
-                        available_now: bool = False) -> StreamingQuery:
-    """Per-category event counts and attendee sums of the current listings."""
-    return _counter_job(
-        stream, table_root, checkpoint_dir, available_now, "category_kpis",
-        {"category": F.col("category")},
-        {"event_count": F.lit(1), "attendees": F.coalesce(F.col("attendees"), F.lit(0))},
-        keep_rows=F.col("category").isNotNull(),
-    )
-
-
-def start_host_counts(stream: DataFrame, table_root: str, checkpoint_dir: str,
-                      available_now: bool = False) -> StreamingQuery:
+
+def start_host_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Current events per host; the leaderboard is its top n (``host_leaderboard``)."""
-    return _counter_job(
-        stream, table_root, checkpoint_dir, available_now, "host_counts",
-        {"host": F.col("host")}, {"event_count": F.lit(1)}, keep_rows=F.col("host").isNotNull(),
-    )
+    return _start_counts(stream, root, checkpoint_dir, available_now, F.col("host"), Column.isNotNull)
 
 
-def start_location_counts(stream: DataFrame, table_root: str, checkpoint_dir: str,
-                          available_now: bool = False) -> StreamingQuery:
+def start_location_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Current events per in-person cleaned location; the backlog is those not geocoded."""
-    return _counter_job(
-        stream, table_root, checkpoint_dir, available_now, "location_counts",
-        {"location": clean_location(F.col("location_raw"))}, {"event_count": F.lit(1)},
-        keep_rows=needs_lookup(F.col("location")),
-    )
+    return _start_counts(stream, root, checkpoint_dir, available_now, clean_location(F.col("location_raw")), needs_lookup)
 
 
-def start_drop_contents(stream: DataFrame, table_root: str, checkpoint_dir: str,
-                        available_now: bool = False) -> StreamingQuery:
+def start_drop_contents(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Distinct contents of every drop with their copy counts, for drop volume."""
-    spark = stream.sparkSession
-    tables = VersionedTables(spark, table_root)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = tables.read("drop_contents", tables.latest(below=batch_id))
-        incoming = batch.groupBy(*CONTENT_COLUMNS).agg(F.count("*").alias("copies"))
-        both = incoming if prev is None else prev.unionByName(incoming)
-        tables.write("drop_contents", both.groupBy(*CONTENT_COLUMNS).agg(F.sum("copies").alias("copies")), batch_id)
-        tables.commit(batch_id)
+    def handle(log: ListingLog, batch: DataFrame, batch_id: int) -> None:
+        log.tables.write(CONTENTS, batch.groupBy(*CONTENT_COLUMNS).agg(F.count("*").alias("copies")), batch_id)
 
-    return _start(stream, handle, checkpoint_dir, available_now)
+    return _start(stream, root, checkpoint_dir, available_now, handle)
 
 
 def start_quarantine(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
@@ -209,26 +119,65 @@ def start_quarantine(stream: DataFrame, out_dir: str, checkpoint_dir: str, avail
     return writer.outputMode("append").start(out_dir)
 
 
-# Readers of the maintained tables ----------------------------------------------
+# Readers of the maintained tables; each is None before the first batch -----------------
+
+def read_current_listings(spark: SparkSession, root: str) -> DataFrame | None:
+    return ListingLog(spark, root).current_listings()
+
+
+def compact_listing_log(spark: SparkSession, root: str) -> bool:
+    """Fold the log files written so far into one table; the stream may run meanwhile."""
+    return ListingLog(spark, root).compact()
+
+
+def _latest_enriched(spark: SparkSession, root: str) -> DataFrame | None:
+    rows = ListingLog(spark, root).tables.read_all(ENRICHED)
+    if rows is None:
+        return None
+    order = F.struct("scraped_at", "row_id")
+    return rows.groupBy("event_key").agg(*[F.max_by(c, order).alias(c) for c in rows.columns if c != "event_key"])
+
+
+def read_enriched_listings(spark: SparkSession, root: str) -> DataFrame | None:
+    rows = _latest_enriched(spark, root)
+    return None if rows is None else rows.select(*ENRICHED_COLUMNS)
+
+
+def read_batch_latency(spark: SparkSession, root: str) -> DataFrame | None:
+    """Per micro-batch: when it appeared, how many snapshots it brought, and their mean and largest latency."""
+    return ListingLog(spark, root).tables.read_all(LATENCY)
+
+
+def read_enrich_latency(spark: SparkSession, root: str) -> DataFrame | None:
+    """For the snapshot that each event has now, when it appeared in the enriched table and how long after its scrape."""
+    rows, batches = _latest_enriched(spark, root), read_batch_latency(spark, root)
+    if rows is None or batches is None:
+        return None
+    latency = F.unix_micros("appeared_at") - F.unix_micros("scraped_at")
+    return rows.join(batches.select("batch_id", "appeared_at"), "batch_id").select(
+        "event_key", "row_id", "scraped_at", "batch_id", "appeared_at", latency.alias("latency_us"))
+
 
-def read_table(spark: SparkSession, table_root: str, table: str) -> DataFrame | None:
-    return VersionedTables(spark, table_root).read_latest(table)
+def read_counts(spark: SparkSession, root: str, key: str) -> DataFrame | None:
+    """Events and attendees per key, from the sums of all batches."""
+    steps = ListingLog(spark, root).tables.read_all(COUNTS)
+    if steps is None:
+        return None
+    sums = [F.sum(c).cast("long").alias(c) for c in ("event_count", "attendees")]
+    return steps.groupBy(F.col("key").alias(key)).agg(*sums).where("event_count > 0")
 
 
 def host_leaderboard(host_counts: DataFrame, n: int = 10) -> DataFrame:
-    return host_counts.orderBy(F.desc("event_count"), "host").limit(n)
+    return host_counts.select("host", "event_count").orderBy(F.desc("event_count"), "host").limit(n)
 
 
 def geocoding_backlog(location_counts: DataFrame, geocodes: DataFrame) -> DataFrame:
     known = best_geocodes(geocodes).select(F.col("query").alias("location"))
-    return location_counts.join(known, "location", "left_anti")
+    return location_counts.select("location", "event_count").join(known, "location", "left_anti")
 
 
-def drop_volume_from_contents(contents: DataFrame) -> DataFrame:
-    return contents.groupBy("source_file").agg(
-        F.sum("copies").cast("long").alias("row_count"),
-        F.count_distinct("event_key").alias("event_count"),
-        (F.sum("copies") - F.count("*")).cast("long").alias("duplicate_rows"),
-        F.min("scraped_at").alias("first_scraped_at"),
-        F.max("scraped_at").alias("last_scraped_at"),
-    )
+def read_drop_volume(spark: SparkSession, root: str) -> DataFrame | None:
+    contents = ListingLog(spark, root).tables.read_all(CONTENTS)
+    if contents is None:
+        return None
+    return drop_volume_of_contents(contents.groupBy(*CONTENT_COLUMNS).agg(F.sum("copies").alias("copies")))

@@ -1,19 +1,23 @@
-"""Streaming upserts: the final tables equal the batch results, across a restart."""
+"""Streams end in the batch results, across restarts, repeated batches and session time zones."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from eventlens.operators.enrich import enrich_listings
+from eventlens.operators.geocoding import unresolved_locations
+from eventlens.operators.hosts import top_hosts_by_events
 from eventlens.operators.quality import quarantine_listings
-from eventlens.operators.snapshots import merge_listing_snapshots
+from eventlens.operators.snapshots import drop_volume, merge_listing_snapshots
+from eventlens.schema import LISTINGS_SCHEMA
 from eventlens.sources.tables import read_geocodes, read_listings
 from eventlens.streaming import jobs as S
+from eventlens.streaming.listing_log import LOG, ListingLog
 
 
 def append_ranges(listings, folder, bounds):
@@ -22,135 +26,105 @@ def append_ranges(listings, folder, bounds):
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_current_and_enriched_streams_survive_restart(spark, sf0001):
-    listings = read_listings(spark, sf0001)
-    geocodes = read_geocodes(spark, sf0001)
-    top = listings.agg(F.max("row_id")).first()[0] + 1
-    cut = [0, top // 4, top // 2, 3 * top // 4, top]
-    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    source, tables, ckpt = f"{root}/source", f"{root}/tables", f"{root}/checkpoint"
-    append_ranges(listings, source, zip(cut[:2], cut[1:3]))
-    q = S.start_enriched_listings(S.read_listing_stream(spark, source, 1), geocodes, tables, ckpt, True)
-    q.awaitTermination(600)
-    first_versions = S.VersionedTables(spark, tables).committed()
-    assert len(first_versions) == 2
-
-    append_ranges(listings, source, zip(cut[2:4], cut[3:]))
-    q = S.start_enriched_listings(S.read_listing_stream(spark, source, 1), geocodes, tables, ckpt, True)
-    q.awaitTermination(600)
-    assert len(S.VersionedTables(spark, tables).committed()) == 4
-
-    current = merge_listing_snapshots(listings)
-    assert rows(S.read_table(spark, tables, S.CURRENT)) == rows(current)
-    assert rows(S.read_table(spark, tables, "enriched")) == rows(enrich_listings(current, geocodes))
-
-
-def test_rerun_of_a_batch_rebuilds_the_same_version(spark, sf0001):
-    listings = read_listings(spark, sf0001)
-    root = tempfile.mkdtemp(prefix="stream-rerun-", dir="/tmp")
-    tables = S.VersionedTables(spark, f"{root}/tables")
-    first, second = listings.where("row_id % 2 = 0"), listings.where("row_id % 2 = 1")
-    S._fold(tables, first, 0)
-    tables.commit(0)
-    S._fold(tables, second, 1)
-    # A failure before the commit marker: Spark hands the same batch again.
-    S._fold(tables, second, 1)
-    tables.commit(1)
-    assert rows(tables.read_latest(S.CURRENT)) == rows(merge_listing_snapshots(listings))
-
-
-def test_quarantine_stream_appends_each_row_once(spark, sf0001):
-    listings = read_listings(spark, sf0001)
-    root = tempfile.mkdtemp(prefix="stream-q-", dir="/tmp")
-    source = f"{root}/source"
-    append_ranges(listings, source, [(0, 800)])
-    q = S.start_quarantine(S.read_listing_stream(spark, source, 1), f"{root}/out", f"{root}/ckpt", True)
-    q.awaitTermination(600)
-    append_ranges(listings, source, [(800, 10**12)])
-    q = S.start_quarantine(S.read_listing_stream(spark, source, 1), f"{root}/out", f"{root}/ckpt", True)
-    q.awaitTermination(600)
-    assert rows(spark.read.parquet(f"{root}/out")) == rows(quarantine_listings(listings))
+@pytest.fixture(params=["UTC", "America/New_York"])
+def zone(spark, request):
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_state_store_streams_survive_restart(spark, folder):
-    from eventlens.streaming import stateful as K
-
+def test_streams_equal_batch_results_across_a_restart(spark, folder):
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    listings = read_listings(spark, data)
-    geocodes = read_geocodes(spark, data)
+    listings, geocodes = read_listings(spark, data), read_geocodes(spark, data)
     top = listings.agg(F.max("row_id")).first()[0] + 1
-    cut = [0, top // 3, 2 * top // 3, top]
-    root = tempfile.mkdtemp(prefix="stream-state-", dir="/tmp")
-    source = f"{root}/source"
-
-    def run_all():
-        for q in (
-            K.start_change_log(S.read_listing_stream(spark, source, 1), f"{root}/log", f"{root}/ck_log", True),
-            K.start_enriched_log(S.read_listing_stream(spark, source, 1), geocodes, f"{root}/enriched", f"{root}/ck_enr", True),
-            K.start_category_kpis(S.read_listing_stream(spark, source, 1), f"{root}/kpis", f"{root}/ck_kpi", True),
-        ):
-            q.awaitTermination(600)
-            assert q.exception() is None
-
-    append_ranges(listings, source, [(cut[0], cut[1])])
-    run_all()
-    append_ranges(listings, source, [(cut[1], cut[2]), (cut[2], cut[3])])
-    run_all()
-
-    current = merge_listing_snapshots(listings)
-    assert rows(K.read_change_log(spark, f"{root}/log")) == rows(current)
-    assert rows(K.read_enriched_log(spark, f"{root}/enriched")) == rows(enrich_listings(current, geocodes))
-    expected = current.where("category is not null").groupBy("category").agg(
-        F.count("*").alias("event_count"), F.coalesce(F.sum("attendees"), F.lit(0)).alias("attendees"))
-    assert rows(S.read_table(spark, f"{root}/kpis", "category_kpis")) == rows(expected)
-
-
-def test_versioned_counter_streams_match_batch_results(spark, sf0001):
-    from eventlens.operators.geocoding import unresolved_locations
-    from eventlens.operators.hosts import top_hosts_by_events
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    starts = {"log": S.start_current_listings, "kpis": S.start_category_kpis, "hosts": S.start_host_counts, "places": S.start_location_counts,
+              "drops": S.start_drop_contents, "quarantine": S.start_quarantine,
+              "enriched": lambda stream, *where: S.start_enriched_listings(stream, geocodes, *where)}
+    for bounds in ([(0, top // 3)], [(top // 3, top // 2), (top // 2, top)]):
+        append_ranges(listings, f"{root}/source", bounds)
+        queries = [start(S.read_listing_stream(spark, f"{root}/source", 1), f"{root}/{name}", f"{root}/checkpoint_{name}", True) for name, start in starts.items()]
+        for query in queries:
+            query.awaitTermination()
 
-    listings = read_listings(spark, sf0001)
-    geocodes = read_geocodes(spark, sf0001)
-    top = listings.agg(F.max("row_id")).first()[0] + 1
-    root = tempfile.mkdtemp(prefix="stream-counters-", dir="/tmp")
-    source = f"{root}/source"
-    starts = {"kpis": S.start_category_kpis, "hosts": S.start_host_counts, "locs": S.start_location_counts}
-    for lo, hi in ((0, top // 2), (top // 2, top)):
-        append_ranges(listings, source, [(lo, hi)])
-        for name, start in starts.items():
-            q = start(S.read_listing_stream(spark, source, 1), f"{root}/{name}", f"{root}/ck_{name}", True)
-            q.awaitTermination(600)
-            assert q.exception() is None
     current = merge_listing_snapshots(listings)
-    kpis = current.where("category is not null").groupBy("category").agg(
-        F.count("*").alias("event_count"), F.coalesce(F.sum("attendees"), F.lit(0)).alias("attendees"))
-    assert rows(S.read_table(spark, f"{root}/kpis", "category_kpis")) == rows(kpis)
-    hosts = S.host_leaderboard(S.read_table(spark, f"{root}/hosts", "host_counts"))
-    assert [tuple(r) for r in hosts.collect()] == [tuple(r) for r in top_hosts_by_events(current).collect()]
-    backlog = S.geocoding_backlog(S.read_table(spark, f"{root}/locs", "location_counts"), geocodes)
-    assert rows(backlog) == rows(unresolved_locations(current, geocodes))
-
-
-def test_compacted_enriched_log_reads_the_same(spark, sf0001):
-    from eventlens.streaming import stateful as K
-
-    listings = read_listings(spark, sf0001)
-    geocodes = read_geocodes(spark, sf0001)
-    top = listings.agg(F.max("row_id")).first()[0] + 1
-    root = tempfile.mkdtemp(prefix="stream-compact-", dir="/tmp")
-    source = f"{root}/source"
-    for lo, hi in ((0, top // 2), (top // 2, top)):
-        append_ranges(listings, source, [(lo, hi)])
-        q = K.start_enriched_log(S.read_listing_stream(spark, source, 1), geocodes, f"{root}/t", f"{root}/ck", True)
-        q.awaitTermination(600)
-        assert q.exception() is None
-        if lo == 0:
-            assert K.compact_enriched_log(spark, f"{root}/t") is not None
-    expected = rows(enrich_listings(merge_listing_snapshots(listings), geocodes))
-    assert rows(K.read_enriched_log(spark, f"{root}/t")) == expected
-    K.compact_enriched_log(spark, f"{root}/t")
-    assert rows(K.read_enriched_log(spark, f"{root}/t")) == expected
+    assert rows(S.read_current_listings(spark, f"{root}/log")) == rows(current)
+    assert rows(S.read_enriched_listings(spark, f"{root}/enriched")) == rows(enrich_listings(current, geocodes))
+    kpis = current.where("category is not null").groupBy("category").agg(F.count("*"), F.coalesce(F.sum("attendees"), F.lit(0)))
+    assert rows(S.read_counts(spark, f"{root}/kpis", "category")) == rows(kpis)
+    assert rows(S.host_leaderboard(S.read_counts(spark, f"{root}/hosts", "host"))) == rows(top_hosts_by_events(current))
+    assert rows(S.geocoding_backlog(S.read_counts(spark, f"{root}/places", "location"), geocodes)) == rows(unresolved_locations(current, geocodes))
+    assert rows(S.read_drop_volume(spark, f"{root}/drops")) == rows(drop_volume(listings))
+    assert rows(spark.read.parquet(f"{root}/quarantine")) == rows(quarantine_listings(listings))
+
+
+def snapshots(spark, entries):
+    """Made-up snapshots of (row_id, event, scraped_at, attendees)."""
+    return spark.createDataFrame([(i, e, "drop", t, "Talk", "Other", None, None, "host", n) for i, e, t, n in entries], LISTINGS_SCHEMA)
+
+
+def test_snapshots_in_the_repeated_autumn_hour_keep_their_order(spark, zone):
+    first, second = (dt.datetime(2025, 11, 2, h, 30, tzinfo=dt.timezone.utc) for h in (5, 6))  # both 1:30 in New York
+    log = ListingLog(spark, tempfile.mkdtemp(prefix="log-", dir="/tmp"))
+    for batch, entry in enumerate([(1, "a", second, 20), (2, "a", first, 10)]):
+        changed = log.changes(log.append(snapshots(spark, [entry]), batch)).count()
+        assert changed == (batch == 0)
+        log.tables.commit(batch)
+    found = log.current_listings().select("row_id", F.unix_seconds("scraped_at"), "attendees", "snapshots").collect()
+    assert [tuple(r) for r in found] == [(1, int(second.timestamp()), 20, 2)]
+
+
+def test_compaction_beside_a_running_stream(spark):
+    day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+    log = ListingLog(spark, tempfile.mkdtemp(prefix="log-", dir="/tmp"))
+    assert log.current_listings() is None and not log.compact()
+    batches = [[(1, "a", day(1), 1), (2, "b", day(1), 1)], [(3, "a", day(3), 3)], [(4, "a", day(2), 2), (5, "c", day(1), 5)]]
+    taken = []
+
+    def check():
+        assert rows(log.current_listings()) == rows(merge_listing_snapshots(snapshots(spark, taken)))
+
+    for number, batch in enumerate(batches):
+        log.append(snapshots(spark, batch), number)  # written, but not committed yet
+        if taken:
+            log.compact()
+            check()
+        log.tables.commit(number)
+        taken += batch
+        check()
+    # A compaction that stopped before its record was published leaves a table that nobody reads.
+    merge_listing_snapshots(spark.read.parquet(log.tables.path(LOG, 2))).write.parquet(f"{log.root}/compacted/stopped")
+    check()
+    assert log.compact() and not log.compact()
+    assert log.latest_compaction()["batches"] == [0, 1, 2] and log.entries().count() == 3
+    check()
+
+
+def test_a_repeated_batch_changes_nothing(spark):
+    source, root = (tempfile.mkdtemp(prefix="stream-", dir="/tmp") for _ in range(2))
+    when = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    snapshots(spark, [(1, "a", when, 5)]).coalesce(1).write.mode("append").parquet(source)
+    # A new checkpoint starts over at batch 0, as after a stop between the two commits.
+    for attempt in range(2):
+        S.start_category_kpis(S.read_listing_stream(spark, source), f"{root}/t", f"{root}/checkpoint{attempt}", True).awaitTermination()
+    assert [tuple(r) for r in S.read_counts(spark, f"{root}/t", "category").collect()] == [("Other", 1, 5)]
+
+
+def test_latency_of_enriched_snapshots(spark, sf0001, zone):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+    begun, recorded = dt.datetime.now(), None
+    for part in ([(1, "a", day(1), 1), (2, "b", day(2), 1)], [(3, "a", day(3), 3), (4, "b", day(1), 9)]):
+        snapshots(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        S.start_enriched_listings(S.read_listing_stream(spark, f"{root}/source", 1), read_geocodes(spark, sf0001), f"{root}/t", f"{root}/checkpoint", True).awaitTermination()
+        times = {r.batch_id: r for r in S.read_batch_latency(spark, f"{root}/t").collect()}
+        assert recorded is None or times[0] == recorded
+        recorded = times[0]
+    found = {r.event_key: r for r in S.read_enrich_latency(spark, f"{root}/t").collect()}
+    assert {k: (r.row_id, r.batch_id) for k, r in found.items()} == {"a": (3, 1), "b": (2, 0)}
+    assert [times[b].snapshots for b in (0, 1)] == [2, 1] and begun <= times[0].appeared_at <= times[1].appeared_at <= dt.datetime.now()
+    assert times[1].max_latency_us == found["a"].latency_us
