@@ -1,6 +1,7 @@
 """Command line: run one job, refresh the dashboard, or ingest CSV drops.
 
     python -m eventlens job best_days DATA_DIR OUT_DIR
+    python -m eventlens page host_analysis DATA_DIR OUT_DIR --category Business --hosts-by-events 20
     python -m eventlens refresh DATA_DIR OUT_DIR
     python -m eventlens ingest DROP_DIR TABLE_DIR QUARANTINE_DIR
     python -m eventlens list
@@ -31,6 +32,13 @@ def main(argv=None) -> int:
     job.add_argument("name")
     job.add_argument("data_dir")
     job.add_argument("out_dir")
+    page = sub.add_parser("page", help="write one dashboard view for a category and host list sizes")
+    page.add_argument("view")
+    page.add_argument("data_dir")
+    page.add_argument("out_dir")
+    page.add_argument("--category", default="All")
+    page.add_argument("--hosts-by-events", type=int, default=10, metavar="N", help="5 to 20")
+    page.add_argument("--hosts-by-attendance", type=int, default=10, metavar="N", help="5 to 20")
     refresh = sub.add_parser("refresh", help="write every report of every view for each category choice")
     refresh.add_argument("data_dir")
     refresh.add_argument("out_dir")
@@ -50,6 +58,13 @@ def main(argv=None) -> int:
         if found is None or args.name == "dashboard_refresh":
             parser.error(f"unknown job {args.name!r}; see 'list'")
         found(spark, args.data_dir).write.mode("overwrite").parquet(args.out_dir)
+    elif args.command == "page":
+        from eventlens.plans import views
+        try:
+            rows = views.page(spark, args.data_dir, args.view, args.category, args.hosts_by_events, args.hosts_by_attendance)
+        except ValueError as wrong:
+            parser.error(str(wrong))
+        rows.write.mode("overwrite").parquet(args.out_dir)
     elif args.command == "refresh":
         from eventlens.plans import jobs
         jobs.dashboard_refresh(spark, args.data_dir, args.out_dir).show(200, truncate=False)

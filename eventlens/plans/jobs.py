@@ -3,25 +3,42 @@
 Each job takes a session and the folder and returns its result DataFrame,
 built lazily from the folder's tables.  Parameters keep the dashboard's
 defaults (top 10, All categories, 200 words, collocation threshold 30).
+
+Jobs with an ``out`` parameter write their table there and return it read back; without
+it, the table goes to a fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import (
     address_matching, approx, categories, enrich, filters, geocoding, growth, hosts, locations, popularity, quality, snapshots, terms,
-    tiles, trends, variants, versions, wordclouds,
+    tiles, trends, variants, wordclouds,
 )
-from eventlens.plans import views
+from eventlens.plans import tables, views
 from eventlens.plans.prepare import current_listings, enriched, enriched_with_raw, stopwords
+from eventlens.session import scratch_path
+from eventlens.sources import dashboard_csv
 from eventlens.sources.tables import read_geocodes, read_listings
 
 
 # Snapshots and feed monitoring ------------------------------------------------
 
-def merge_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_listings(spark, data_dir)
+def merge_listing_snapshots(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The current listings table, after merging the drops it doesn't have yet."""
+    return tables.merge_drops(spark, read_listings(spark, data_dir), out or scratch_path(spark, "current"))
+
+
+def withdraw_drops(spark: SparkSession, data_dir: str, source_files: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """The current listings table without some drops; by default, the one with the most rows."""
+    listings, out = read_listings(spark, data_dir), out or scratch_path(spark, "current")
+    tables.merge_drops(spark, listings, out)
+    if source_files is None:
+        largest = listings.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").limit(1)
+        source_files = [r.source_file for r in largest.collect()]
+    return tables.withdraw_drops(spark, listings, out, source_files)
 
 
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +57,18 @@ def drop_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.drop_volume(read_listings(spark, data_dir))
 
 
-def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_listings(read_listings(spark, data_dir))
+def quarantine_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    rows = quality.quarantine_listings(read_listings(spark, data_dir))
+    return tables.write_table(spark, out or scratch_path(spark, "quarantine"), "quarantine", rows)
 
 
 def listing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.listing_quality_report(enriched_with_raw(spark, data_dir))
 
 
-def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return versions.versions_of(versions.listing_moments(read_listings(spark, data_dir)))
+def listing_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The written history of every listing, after merging the folder's snapshots into it."""
+    return tables.merge_into_history(spark, read_listings(spark, data_dir), out or scratch_path(spark, "history"))
 
 
 def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +96,15 @@ def match_unresolved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_matching.match_locations(unresolved, geocoding.best_geocodes(geocodes))
 
 
-def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched(spark, data_dir)
+def enrich_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return tables.write_table(spark, out or scratch_path(spark, "enriched"), "enriched", enriched(spark, data_dir))
+
+
+def export_dashboard_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the prepared listings to the one CSV file ``out``; returns its records, with their ``row_id``."""
+    rows = dashboard_csv.dashboard_rows(enriched_with_raw(spark, data_dir))
+    dashboard_csv.write_dashboard_csv(spark, rows, out or scratch_path(spark, "dashboard_csv") + "/listings.csv")
+    return rows
 
 
 def parse_start_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +241,8 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.map_markers(enriched(spark, data_dir))
 
 
-def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiles.map_tiles(enriched(spark, data_dir))
+def map_tiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return tables.write_table(spark, out or scratch_path(spark, "tiles"), "map_tiles", tiles.map_tiles(enriched(spark, data_dir)))
 
 
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,7 +384,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     Without ``out_dir`` the tables go to a fresh folder under the session's
     checkpoint folder.
     """
-    from eventlens.session import scratch_path
-
     target = out_dir or scratch_path(spark, "dashboard")
     return views.refresh_dashboard(spark, enriched(spark, data_dir), stopwords(spark, data_dir), target)
+
+
+def dashboard_page(spark: SparkSession, data_dir: str, view: str = "host_analysis", category: str = "All",
+                   hosts_by_events: int = 10, hosts_by_attendance: int = 10) -> DataFrame:
+    """One view for a chosen category, as (report, row) JSON rows; the two host lists hold 5 to 20 hosts."""
+    return views.page(spark, data_dir, view, category, hosts_by_events, hosts_by_attendance)

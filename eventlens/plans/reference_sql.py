@@ -501,6 +501,13 @@ SELECT location, event_count, query, latitude, longitude FROM (
   LEFT JOIN (SELECT *, {_WORDS.format(x='query')} AS words FROM best_geo) q ON q.words <> '  ' AND contains(u.words, q.words))
 WHERE place = 1""")
 
+WITHDRAW_DROPS_SQL = _with("SELECT * FROM current_listings", CURRENT.replace(
+    "FROM listings", "FROM listings WHERE source_file <> (SELECT source_file FROM listings GROUP BY ALL ORDER BY count(*) DESC, source_file LIMIT 1)"))
+
+EXPORT_DASHBOARD_CSV_SQL = _with("""
+SELECT row_id, event_name, category, starts_at_raw, coalesce(location, 'Unknown Location') AS location, attendees, host, latitude, longitude
+FROM enriched_raw""")
+
 LISTING_VERSIONS_SQL = """
 WITH moments AS (
   SELECT *, struct_pack(event_name, category, starts_at_raw, location_raw, host, attendees) AS own FROM listings

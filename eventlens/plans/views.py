@@ -17,6 +17,7 @@ from eventlens.operators.filters import filter_category
 from eventlens.plans.prepare import enriched, stage, stopwords as read_stop
 
 CATEGORY_CHOICES = ["All", "Business", "Entertainment", "Other"]
+HOST_LIST_SIZES = range(5, 21)
 
 
 def performance_overview(df: DataFrame, stopwords: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -115,7 +116,7 @@ def refresh_dashboard(spark: SparkSession, enriched_rows: DataFrame, stopwords:
     table with its row count.
     """
     rows = stage(spark, enriched_rows, "dashboard_enriched")
-    words = F.broadcast(stopwords.select("word"))
+    words = stopwords.select("word")
 
     def write_view(job):
         choice, view = job
@@ -136,3 +137,18 @@ def view_rows(spark: SparkSession, data_dir: str, view: str, category: str = "Al
     """One view of a data folder as (report, row) JSON rows; its reports share one staged preparation."""
     df = stage(spark, filter_category(enriched(spark, data_dir), category), view)
     return as_json_rows(VIEWS[view](df, read_stop(spark, data_dir)))
+
+
+def page(spark: SparkSession, data_dir: str, view: str, category: str = "All", hosts_by_events: int = 10, hosts_by_attendance: int = 10) -> DataFrame:
+    """The page that a visitor asks for: a view, a category and, for the host view, the sizes of its two lists."""
+    if view not in VIEWS:
+        raise ValueError(f"unknown view {view!r}; expected one of {', '.join(VIEWS)}")
+    if category not in CATEGORY_CHOICES:
+        raise ValueError(f"unknown category {category!r}; expected one of {', '.join(CATEGORY_CHOICES)}")
+    for size in (hosts_by_events, hosts_by_attendance):
+        if size not in HOST_LIST_SIZES:
+            raise ValueError(f"a host list holds {HOST_LIST_SIZES[0]} to {HOST_LIST_SIZES[-1]} hosts, not {size}")
+    if view != "host_analysis":
+        return view_rows(spark, data_dir, view, category)
+    df = stage(spark, filter_category(enriched(spark, data_dir), category), view)
+    return as_json_rows(host_analysis(df, None, hosts_by_events, hosts_by_attendance))

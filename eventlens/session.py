@@ -76,6 +76,31 @@ def publish_file(spark: SparkSession, path: str, text: str) -> bool:
     return False
 
 
+def join_files(spark: SparkSession, folder: str, path: str, header: str) -> None:
+    """Join a header and the part files of a folder, in order of their names, into one new file.
+
+    Bytes are copied through a small buffer. The file gets its name when it is complete.
+    """
+    jvm = spark.sparkContext._jvm
+    hidden = f"{path}.{uuid.uuid4().hex}.tmp"
+    fs, target = _fs(spark, hidden)
+    out = fs.create(target, False)
+    try:
+        out.write(bytearray(header.encode("utf-8")))
+        for name in sorted(n for n in list_dir(spark, folder) if n.startswith("part-")):
+            parts, part = _fs(spark, f"{folder}/{name}")
+            stream = parts.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
+            finally:
+                stream.close()
+    finally:
+        out.close()
+    if not fs.rename(target, _fs(spark, path)[1]):
+        remove_own_path(spark, hidden)
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A whole small text file."""
     fs, jpath = _fs(spark, path)

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from eventlens.operators.snapshots import merge_listing_snapshots
 from eventlens.plans import jobs
+from eventlens.sources.tables import read_listings
 
 # Jobs that stage an intermediate table run a Spark job while being built;
 # their plans are checked the same way.
@@ -43,5 +45,5 @@ def test_rankings_limit_before_the_shuffle(spark, sf0001):
 
 
 def test_snapshot_merge_combines_map_side(spark, sf0001):
-    text = plan_text(jobs.merge_listing_snapshots(spark, sf0001))
+    text = plan_text(merge_listing_snapshots(read_listings(spark, sf0001)))
     assert "partial_max_by" in text
