@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import (
     address_matching, approx, categories, enrich, filters, geocoding, growth, hosts, locations, popularity, quality, snapshots, terms,
-    tiles, trends, variants, wordclouds,
+    themes, tiles, trends, variants, wordclouds,
 )
 from eventlens.plans import tables, views
-from eventlens.plans.prepare import current_listings, enriched, enriched_with_raw, stopwords
+from eventlens.plans.prepare import current_listings, enriched, enriched_with_raw, stage, stopwords
 from eventlens.session import scratch_path
 from eventlens.sources import dashboard_csv
 from eventlens.sources.tables import read_geocodes, read_listings
@@ -326,6 +326,18 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.approx_top_terms(tokens)
 
 
+def title_themes(spark: SparkSession, data_dir: str, k: int = themes.THEMES, seed: int = 1, out: str | None = None) -> DataFrame:
+    """A theme for each event that no topic keyword fits; writes the model and each theme's strongest words."""
+    titles = stage(spark, enriched(spark, data_dir).where("topic = 'Other' and event_name is not null").select("event_key", "event_name"), "other_titles")
+    model = themes.learn_themes(titles, stopwords(spark, data_dir), k, seed)
+    if model is None:
+        return titles.select("event_key", F.lit(None).cast("int").alias("theme"))
+    out = out or scratch_path(spark, "title_themes")
+    model.save(spark, f"{out}/model")
+    themes.strongest_words(titles, model).write.parquet(f"{out}/words")
+    return model.assign(titles)
+
+
 def host_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.host_name_variants(enriched(spark, data_dir))
 
