@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import materialize
+from eventlens.llm.exchange import Steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,15 +16,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     written after each pass, which ends its lineage. Neither step gathers the links
     of a node in one place.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
-    names = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), "components")
+    steps, passes = Steps(links.sparkSession), 0
+    both = steps.write("links", links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
+    names = steps.write("components_0", both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
         heard = both.join(names.select(F.col("node").alias("b"), "component"), "b").select(F.col("a").alias("node"), "component")
         nearer = names.union(heard).groupBy("node").agg(F.min("component").alias("component"))
         onward = names.select(F.col("node").alias("component"), F.col("component").alias("next"))
         step = nearer.join(onward, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
-        step = materialize(step, "components")
-        changed = step.join(names.withColumnRenamed("component", "before"), "node").where("component <> before")
-        if changed.isEmpty():
+        step = steps.write(f"components_{passes + 1}", step)
+        done = step.join(names.withColumnRenamed("component", "before"), "node").where("component <> before").isEmpty()
+        steps.remove(f"components_{passes}")
+        if done:
+            steps.remove("links")
             return step
-        names = step
+        names, passes = step, passes + 1

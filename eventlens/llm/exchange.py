@@ -16,11 +16,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.words import release_memory
-from eventlens.session import materialize
+from eventlens.session import materialize, remove_own_path, scratch_path
 
 #: Keys that one range should hold, about.
 RANGE_KEYS = 500_000
@@ -28,6 +28,23 @@ RANGE_KEYS = 500_000
 BROADCAST_IDS = 2_000_000
 
 
+class Steps:
+    """Tables between the steps of one run, which removes them once they are used."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.paths = spark, {}
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        self.paths[name] = scratch_path(self.spark, name)
+        rows.write.mode("error").parquet(self.paths[name])
+        self.spark.sparkContext._jvm.System.gc()  # Spark deletes a shuffle's files when nothing refers to it
+        return self.spark.read.parquet(self.paths[name])
+
+    def remove(self, *names: str) -> None:
+        for name in names:
+            remove_own_path(self.spark, self.paths.pop(name))
+
+
 def text_size(documents: DataFrame, text: str) -> int:
     """Bytes of text in the whole table."""
     return documents.agg(F.sum(F.octet_length(text))).first()[0] or 0

@@ -181,13 +181,13 @@ def identify_languages(documents: DataFrame, model: Model | None, text: str = "t
     documents = documents.drop("lang_pred", "score")
     if model is None:
         return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    lettered = documents.withColumn("has_letter_", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    lettered = documents.withColumn("lang_pred", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     shared, columns = documents.sparkSession.sparkContext.broadcast(model), [*documents.columns, "lang_pred", "score"]
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNKNOWN], object)
         for batch in text_slices(batches, text, TEXT_BYTES):
-            missing = ~batch.column("has_letter_").to_numpy(zero_copy_only=False)
+            missing = ~batch.column("lang_pred").to_numpy(zero_copy_only=False)
             chances = shared.value.probabilities(pc.fill_null(batch.column(text), "").to_pylist())
             best = np.where(missing, len(names) - 1, chances.argmax(axis=1))
             found = [pa.array(names[best], pa.string()), pa.array(np.where(missing, 0.0, chances.max(axis=1)))]

@@ -2,7 +2,7 @@
 
 Regular expressions propose spans. Checksums confirm card and account numbers, and
 words near a span raise its score; kinds without a checksum of their own, such as
-national id numbers, need that to count.
+national id numbers and credentials, need that to count.
 """
 
 from __future__ import annotations
@@ -19,6 +19,15 @@ NEAR = 40
 CONTEXT_SCORE, LEAST_SCORE = 0.3, 0.6
 BLOCK = 128
 
+#: Length of an international bank account number in each country.
+ACCOUNT_LENGTHS = """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18
+FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21
+LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SD18 SE24 SI19 SK24
+SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+""".split()
+_ACCOUNTS = "|".join(rf"{x[:2]}[0-9]{{2}}(?:\x20?[A-Z0-9]){{{int(x[2:]) - 4}}}" for x in ACCOUNT_LENGTHS)
+
 _IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -90,8 +99,9 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda x: x.rlike(rf"^{_IP_PART}(?:\.{_IP_PART}){{3}}$"), 0.6, "ip|address|host|server|login"),
     Kind("card", r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])", passes_luhn, 0.8, "card|visa|credit|debit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _digits_between(9, 15), 0.7, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", passes_mod_97, 0.8, "iban|account|bank|konto|compte|cuenta", False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNTS})(?![A-Za-z0-9])", passes_mod_97, 0.8, "iban|account|bank|konto|compte|cuenta", False),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda x: ~x.rlike("^(000|666|9)|-00-|-0000$"), 0.4, "ssn|social security|national id|tax id", False),
+    Kind("credential", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,128}+(?![A-Za-z0-9])", lambda x: F.lit(True), 0.4, "token|secret|password|passwd|credential|api.?key|access.?key", False),
 )
 
 
@@ -124,7 +134,8 @@ def find_personal_data(documents: DataFrame, text: str = "text", output: str = "
     other columns stay; one named like the output is replaced.
     """
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value:string,score:double>>")
-    columns = [f"_{kind.name}" for kind in KINDS]
+    apart = "_" * (1 + max((len(c) for c in documents.columns), default=0))  # longer than any name in use
+    columns = [f"{apart}{kind.name}" for kind in KINDS]
     value = F.coalesce(F.col(text), F.lit(""))
     found = documents.withColumns({name: _found(value, kind, i) for i, (name, kind) in enumerate(zip(columns, KINDS, strict=True))})
     joined = F.array_sort(F.concat(*(F.coalesce(F.col(name), none) for name in columns)))

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
-from eventlens.llm.exchange import id_list, meet, ranges_for, send, sent_schema, text_size, without
+from eventlens.llm.exchange import Steps, id_list, meet, ranges_for, send, sent_schema, text_size, without
 from eventlens.llm.words import mix, release_memory, span_hashes, split_words, text_slices
 from eventlens.session import materialize
 
@@ -104,7 +104,7 @@ def segment_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.nda
                 full = lengths > 0
         found.append((mix(content[full] + labels[full]), band, slack - empty))
     counts = [len(keys) for keys, _, _ in found]
-    return np.concatenate([x[0] for x in found]), np.repeat([x[1] for x in found], counts).astype(np.int16), np.repeat([x[2] for x in found], counts).astype(np.int32)
+    return np.concatenate([x[0] for x in found]), np.repeat([x[1] for x in found], counts).astype(np.int8), np.clip(np.repeat([x[2] for x in found], counts), -1, 2**15 - 1).astype(np.int16)
 
 
 def _fingerprints(documents: DataFrame, words: int) -> DataFrame:
@@ -119,7 +119,7 @@ def _fingerprints(documents: DataFrame, words: int) -> DataFrame:
 
 def _members(documents: DataFrame, words: int, percent: int, ranges: int) -> DataFrame:
     """``key, doc_id, size, band, spare`` of every key that two or more documents share."""
-    types = {"keys": np.uint64, "documents": np.int64, "sizes": np.int32, "bands": np.int16, "spares": np.int32}
+    types = {"keys": np.uint64, "documents": np.int64, "sizes": np.int32, "bands": np.int8, "spares": np.int16}
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -137,13 +137,14 @@ def _members(documents: DataFrame, words: int, percent: int, ranges: int) -> Dat
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in entries.values()], names=["key", "doc_id", "size", "band", "spare"])
 
     sent_rows = documents.mapInArrow(sent, sent_schema(*list(types)[1:]))
-    return meet(sent_rows, types, rows, "key long, doc_id long, size int, band short, spare int")
+    return meet(sent_rows, types, rows, "key long, doc_id long, size int, band byte, spare short")
 
 
 def _without_spared(members: DataFrame) -> DataFrame:
-    """Leave out the common keys of documents that can do without all of theirs in a band."""
-    counts = members.groupBy("key").agg((F.count("*") >= COMMON).alias("common"))
-    members = materialize(members.join(counts, "key"), "counted_keys")
+    """Leave out the common keys of documents that can do without all of theirs in a band.
+
+    ``members`` says of each key whether it is common.
+    """
     spared = members.groupBy("doc_id", "band").agg((F.sum(F.col("common").cast("int")) <= F.min("spare")).alias("spared"))
     return members.join(spared, ["doc_id", "band"]).where("not (common and spared)").select("key", "doc_id", "size")
 
@@ -207,11 +208,12 @@ def _compare_large_groups(rows: DataFrame, sets: DataFrame, percent: int) -> Dat
     return blocks.join(sets, "doc_id").groupBy("centre", "pair").applyInArrow(lambda block: _compare_block(block, percent), "a long, b long")
 
 
-def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _link(steps: Steps, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of all documents that are similar to another one under a common key."""
     centres = members.groupBy("key").agg(F.min(F.struct("doc_id", "size")).alias("centre"))
     grouped = members.join(centres, "key").where("doc_id <> centre.doc_id")
-    grouped = materialize(grouped.select(F.col("centre.doc_id").alias("centre"), F.col("centre.size").alias("centre_size"), "doc_id", "size").distinct(), "centres")
+    grouped = steps.write("centres", grouped.select(F.col("centre.doc_id").alias("centre"), F.col("centre.size").alias("centre_size"), "doc_id", "size").distinct())
+    steps.remove("members")
     pairs = grouped.where(_alike("size", "centre_size", percent)).select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
     links = materialize(_similar(pairs, sets, percent), "similar")
     names = connected_components(links)
@@ -219,7 +221,8 @@ def _link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     # A centre has met all of its group; what is left are pairs of other members.
     named = grouped.join(names.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     groups = named.groupBy("centre").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    undecided = materialize(named.join(groups.select("centre", "n"), "centre"), "undecided")
+    undecided = steps.write("undecided", named.join(groups.select("centre", "n"), "centre"))
+    steps.remove("centres")
     small = undecided.where(F.col("n") <= SMALL_GROUP)
     other = small.select("centre", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size"))
     pairs = small.join(other, "centre").where("component < other").where(_alike("size", "other_size", percent))
@@ -249,8 +252,15 @@ def link_similar_documents(documents: DataFrame, words: int = 5, percent: int =
     copies = prints.join(classes, ["n_shingles", "print"]).where("doc_id <> first_id")
     firsts = without(documents, copies)
     ranges = ranges_for(text_size(documents, "text") / BYTES_PER_SHINGLE * (100 - percent) / 40)
-    members = materialize(_without_spared(materialize(_members(firsts, words, percent, ranges), "members")), "members")
-    sets = materialize(_sets(documents.join(id_list(members.select("doc_id")), "doc_id", "left_semi"), words), "shingles")
-    names = _link(members, sets, percent).withColumnRenamed("node", "first_id")
+    steps = Steps(documents.sparkSession)
+    shared = steps.write("shared_keys", _members(firsts, words, percent, ranges))
+    common = shared.groupBy("key").agg((F.count("*") >= COMMON).alias("common"))
+    counted = steps.write("counted_keys", shared.join(common, "key"))
+    steps.remove("shared_keys")
+    members = steps.write("members", _without_spared(counted))
+    steps.remove("counted_keys")
+    sets = steps.write("shingles", _sets(documents.join(id_list(members.select("doc_id")), "doc_id", "left_semi"), words))
+    names = _link(steps, members, sets, percent).withColumnRenamed("node", "first_id")
+    steps.remove("shingles", "undecided")
     placed = prints.join(classes, ["n_shingles", "print"], "left").join(names, "first_id", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))

@@ -20,12 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.exchange import pack, range_of, ranges_for, text_size, unpack
+from eventlens.llm.exchange import Steps, pack, range_of, ranges_for, text_size, unpack
 from eventlens.llm.words import mix, release_memory, split_words, text_slices
-from eventlens.session import remove_own_path, scratch_path
 
 END = np.uint64(0xE5D0E5D0E5D0E5D1)
 LONGEST = 3
@@ -108,23 +107,6 @@ def _with_backoff(grams: DataFrame, longer: DataFrame) -> DataFrame:
     return grams.join(onward, "key", "left").fillna(0.0, ["onward"])
 
 
-class _Steps:
-    """Tables between the steps of one run, which removes them once they are used."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark, self.paths = spark, {}
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        self.paths[name] = scratch_path(self.spark, name)
-        rows.write.mode("error").parquet(self.paths[name])
-        self.spark.sparkContext._jvm.System.gc()  # Spark deletes a shuffle's files when nothing refers to it
-        return self.spark.read.parquet(self.paths[name])
-
-    def remove(self, *names: str) -> None:
-        for name in names:
-            remove_own_path(self.spark, self.paths.pop(name))
-
-
 @dataclass
 class WordModel:
     """``weights`` has ``range, key, count, known, base, step`` of every known n-gram."""
@@ -149,7 +131,7 @@ def learn_word_model(documents: DataFrame, text: str = "text", ranges: int | Non
     """
     documents = documents.select(F.col(text).alias("text"))
     ranges = ranges or ranges_for(text_size(documents, "text") / BYTES_PER_KEY * LONGEST)
-    steps = _Steps(documents.sparkSession)
+    steps = Steps(documents.sparkSession)
     words, pairs, triples = (steps.write(f"grams_{n}", _count(documents, n, ranges)) for n in range(1, LONGEST + 1))
     total, distinct = (x or 0 for x in words.agg(F.sum("count"), F.count("*")).first())
     size = total + 0.5 * (distinct + 1)

@@ -167,12 +167,41 @@ def test_personal_data(spark):
     assert [x.start for x in found[3]] == list(range(0, 3500, 7))
 
 
+def test_account_numbers_and_credentials(spark):
+    """Published example numbers, and an invented token that only counts beside a word for it."""
+    accounts = {"BE68 5390 0754 7034 BIC GEBABEBB": "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201 2024": "AT61 1904 3002 3457 3201",
+                "(GB82WEST12345698765432)": "GB82WEST12345698765432", "BE68 5390 0754 7035": None, "BE68539007547034X": None, "XX68 5390 0754 7034": None}
+    token = "0123456789abcdef" * 2
+    texts = [*accounts, f'api_key = "{token}"', f"commit {token}", f"token {token}g"]
+    rows = spark.createDataFrame([(i, x, "kept", "kept") for i, x in enumerate(texts)], "doc_id long, text string, _email string, _iban string")
+    found = {x.text: [y.value for y in x.found] for x in find_personal_data(rows).where("_email = 'kept' and _iban = 'kept'").collect()}
+    assert found == {x: [y] if y else [] for x, y in accounts.items()} | dict(zip(texts[-3:], [[token], [], []], strict=True))
+
+
+BASE_KINDS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) <= 255 for p in x.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 12 <= len(d := re.sub("[^0-9]", "", x)) <= 19 and sum(sum(divmod(int(c) * (i % 2 + 1), 10)) for i, c in enumerate(d[::-1])) % 10 == 0),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(re.sub("[^0-9]", "", x)) <= 15),
+}
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    chance = random.Random(5)
+    parts = ["a.b@c.de", "@x.y", "10.0.0.1", "1.2.3.4.5.6.7.8", "300.1.1.1", "4111 1111-1111 1111", "4111111111111111", "79927398713", "+1 (200) 555-0100", "+49", " ", "-", ".", "é😀", "7", "x", "\n", "  "]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(1, 25))) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    for row in find_personal_data(rows).collect():
+        expected = sorted((m.start(), i, m.end(), kind) for i, (kind, (pattern, valid)) in enumerate(BASE_KINDS.items()) for m in re.finditer(pattern, row.text) if valid(m[0]))
+        assert [(x.start, x.order, x.end, x.kind) for x in row.found if x.kind in BASE_KINDS] == expected, row.text
+
+
 def test_languages_on_held_out_texts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     model = learn_languages(documents.where("doc_id % 3 <> 0"))
     held = identify_languages(documents.where("doc_id % 3 = 0"), model).collect()
     assert sum(x.lang == x.lang_pred for x in held) >= 0.97 * len(held)
-    odd = spark.createDataFrame([(1, None), (2, "12 + 34"), (3, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None, 1), (2, "12 + 34", 1), (3, "", 1)], "doc_id long, text string, has_letter_ int")
     assert {(x.lang_pred, x.score) for x in identify_languages(odd, model).collect()} == {("und", 0.0)}
 
 
