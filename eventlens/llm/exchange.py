@@ -36,7 +36,7 @@ class Steps:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         self.paths[name] = scratch_path(self.spark, name)
-        rows.write.mode("error").parquet(self.paths[name])
+        rows.write.mode("error").option("compression", "zstd").parquet(self.paths[name])
         self.spark.sparkContext._jvm.System.gc()  # Spark deletes a shuffle's files when nothing refers to it
         return self.spark.read.parquet(self.paths[name])
 
