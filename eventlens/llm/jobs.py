@@ -24,7 +24,7 @@ from eventlens.llm.shingle_join import link_similar_documents
 from eventlens.llm.target_resampling import resample_towards
 from eventlens.llm.token_counts import count_tokens
 from eventlens.llm.token_files import read_token_files, write_token_files
-from eventlens.llm.word_model import learn_word_model, score_texts
+from eventlens.llm.word_model import score_texts
 from eventlens.session import scratch_path
 
 
@@ -103,9 +103,8 @@ def _is_held_out(folds: int) -> Column:
 
 def word_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of each document under a word model of four fifths of the corpus."""
-    documents = read_table(spark, data_dir, "documents")
-    model = learn_word_model(documents.where(~_is_held_out(5)))
-    return score_texts(documents, model).select("doc_id", _is_held_out(5).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    found = score_texts(read_table(spark, data_dir, "documents"), training=~_is_held_out(5))
+    return found.select("doc_id", _is_held_out(5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,40 @@
-"""Word n-gram language model, as an automaton whose arcs and failures are spread over tasks.
-
-Every text is its words, folded to lower case (A-Z), and one end token. All words of the
-training texts are counted, and so is every pair and triple of them that occurs
-``LEAST_COUNT`` times or more. A token follows the arc of its longest known history with
-that arc's discounted probability; each history that doesn't know the token pays a
-backoff weight and hands over to the next shorter one, in the end to single words.
-
-Each arc stores only what it changes against the way over the shorter history. The
-probability of a text is then the sum of one weight for each word, pair and triple in it,
-in any order, so nobody needs the whole automaton: n-grams with a fixed share of all tokens
-or more are few, whatever the corpus, and known to every task; all others meet their
-weights in an exchange by hash.
+"""Word n-gram language model, walked as a weighted automaton with failure arcs.
+
+Every text is its words, folded to lower case (A-Z), and one end token. All words, pairs
+and triples of the training texts are counted; none is left out. A state is a history of
+up to two words that the training texts have. It has an arc for each word that follows
+the history there, and a failure arc to the history without its first word, at the price
+of a backoff weight. With ``c`` occurrences of the history ``h``, a word has probability
+``(c(h word) + strength * p) / (c(h) + strength)``, where ``p`` is its probability after
+the shorter history, so the probabilities after any history add up to 1.
+
+The whole automaton fits no machine. Texts are spread over blocks; each block asks once for
+the counts of the n-grams in it, which meet in an exchange by hash, builds the part of the
+automaton that its texts can reach, and walks it from left to right.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.exchange import Steps, pack, range_of, ranges_for, text_size, unpack
-from eventlens.llm.words import mix, release_memory, split_words, text_slices
+from eventlens.llm.words import mix, release_memory, split_words
 
 END = np.uint64(0xE5D0E5D0E5D0E5D1)
 LONGEST = 3
-#: Pairs and triples that occur less often are left to their shorter histories.
-LEAST_COUNT = 2
-#: Least share of all training tokens for an n-gram known to every task: at most 1,000,000
-#: of each length reach it.
-SHARE = 1e-6
-DISCOUNT = 0.75
-BYTES_PER_KEY = 20
+#: Weight of the shorter history, in occurrences of the longer one.
+STRENGTH = 20.0
+#: Text that one block holds, about.
+BLOCK_BYTES = 4 << 20
+BYTES_PER_WORD = 6
+#: Tokens that the walk takes one after another; stretches of this length go side by side.
+STRETCH = 256
 _TURN = 19
 
 
@@ -44,217 +44,152 @@ def token_sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def _turned(keys: np.ndarray) -> np.ndarray:
-    return keys << np.uint64(_TURN) | keys >> np.uint64(64 - _TURN)
-
-
-def _turned_column(key: Column) -> Column:
-    return F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN))
-
-
-def grams(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length, the keys of all n-grams, those of their histories, and where they begin.
-
-    The key of an n-gram is its history's key, turned, combined with its last word by
-    exclusive or. Any one of the three follows from the other two.
-    """
+def grams(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the keys of all n-grams within one text, and where they begin."""
     starts, keys = np.arange(len(tokens)), tokens
     ends = np.repeat(bounds[1:], np.diff(bounds))
-    yield keys, np.zeros(len(keys), np.uint64), starts
+    yield keys, starts
     for n in range(2, LONGEST + 1):
         inside = starts + n <= ends[starts]
         starts, history = starts[inside], keys[inside]
-        keys = _turned(history) ^ tokens[starts + n - 1]
-        yield keys, history, starts
-
+        keys = mix((history << np.uint64(_TURN) | history >> np.uint64(64 - _TURN)) ^ tokens[starts + n - 1])
+        yield keys, starts
 
-def _count(rows: DataFrame, n: int, ranges: int) -> DataFrame:
-    """``range, key, history, count`` of the n-grams of one length."""
-    least = LEAST_COUNT if n > 1 else 1
-
-    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            keys, history, _ = list(grams(*token_sequence(batch.column("text"))))[n - 1]
-            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            yield pack(range_of(mix(keys), ranges), "range", {"keys": keys, "histories": history[first], "counts": counts.astype(np.int32)})
-
-    def add(table: pa.Table) -> pa.Table:
-        release_memory()
-        keys, first, where = np.unique(unpack(table.column("keys"), np.uint64), return_index=True, return_inverse=True)
-        counts = np.bincount(where, unpack(table.column("counts"), np.int32), len(keys)).astype(np.int64)
-        often = counts >= least
-        history = unpack(table.column("histories"), np.uint64)[first[often]]
-        ranges = np.full(len(history), table.column("range")[0].as_py(), np.int32)
-        return pa.table({"range": ranges, "key": keys[often].view(np.int64), "history": history.view(np.int64), "count": counts[often]})
 
-    packed = rows.mapInArrow(sent, "range int, keys binary, histories binary, counts binary")
-    return packed.groupBy("range").applyInArrow(add, "range int, key long, history long, count long")
+def _upper(n: int) -> type:
+    """Type of a key's upper half: words are told apart by 64 bits, longer n-grams by 48 and their range."""
+    return np.uint32 if n == 1 else np.uint16
 
 
-def _weighed(arcs: DataFrame) -> DataFrame:
-    """Add to ``chance``, and ``shorter`` without the last history word, the history's ``backoff`` and the arc's ``step``.
+class Automaton:
+    """States and arcs that the texts of one block can reach.
 
-    What the known continuations of a history leave over goes to all other words.
+    State 0 is the empty history and has an arc for every word of the block. Arcs are
+    sorted by state and word. A text's end leads back to state 0.
     """
-    own = Window.partitionBy("history")
-    left, rest = (F.greatest(1 - F.sum(x).over(own), F.lit(1e-9)) for x in ("chance", "shorter"))
-    return arcs.withColumn("backoff", F.log10(left / rest)).withColumn("step", F.log10(F.col("chance") / F.col("shorter")) - F.col("backoff"))
 
-
-def _with_backoff(grams: DataFrame, longer: DataFrame) -> DataFrame:
-    """Add the ``onward`` weight that each n-gram has as a history; 0 if nothing known follows it."""
-    onward = longer.groupBy(F.col("history").alias("key")).agg(F.first("backoff").alias("onward"))
-    return grams.join(onward, "key", "left").fillna(0.0, ["onward"])
-
-
-@dataclass
-class WordModel:
-    """``weights`` has ``range, key, count, known, base, step`` of every known n-gram."""
-
-    weights: DataFrame
-    ranges: int
-    total: int
-    distinct: int
-    share: float
-
-    @property
-    def unseen(self) -> float:
-        """Log10 probability of a word that the training texts don't have."""
-        return float(np.log10(0.5 / (self.total + 0.5 * (self.distinct + 1))))
-
-
-def learn_word_model(documents: DataFrame, text: str = "text", ranges: int | None = None, share: float = SHARE) -> WordModel:
-    """Count the n-grams of all texts and weigh them.
-
-    N-grams with at least ``share`` of all tokens are sent to every task that scores; it
-    has no effect on the scores.
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, counts: np.ndarray, size: float, strength: float) -> None:
+        self.shorter, self.backoff = [np.zeros(1, np.int64)], [np.zeros(1)]
+        arcs, steps, targets = [], [], []
+        at, chance, known, first_state = None, None, None, 0
+        for n, (keys, starts) in enumerate(grams(tokens, bounds), 1):
+            keys, first, where = np.unique(keys, return_index=True, return_inverse=True)
+            begin, (times, counts) = starts[first], np.split(counts, [len(keys)])
+            if n == 1:
+                self.words, self.counts, self.end = where, times, np.searchsorted(keys, END)
+                source = shorter = np.zeros(len(keys), np.int64)
+                probability = (times + 0.5) / size
+                kept = np.ones(len(keys), bool)
+            else:
+                before, after = at[begin], at[begin + 1]
+                source, shorter = first_state + before, first_state + after
+                probability = (times + strength * chance[after]) / (known[before] + strength)
+                kept = times > 0
+            last = self.words[begin + n - 1]
+            if n < LONGEST:
+                first_state = sum(map(len, self.shorter))
+                target = np.where(times > 0, first_state + np.arange(len(keys)), 0)
+                self.shorter.append(shorter)
+                self.backoff.append(np.log10(strength / (times + strength)))
+            else:
+                target = shorter
+            target = np.where(last == self.end, 0, target)
+            arcs.append((source * len(self.counts) + last)[kept])
+            steps.append(np.log10(probability[kept]))
+            targets.append(target[kept])
+            at, chance, known = np.full(len(tokens), -1), probability, times
+            at[starts] = where
+        arcs = np.concatenate(arcs)
+        order = np.argsort(arcs)
+        self.arcs, self.steps, self.targets = arcs[order], np.concatenate(steps)[order], np.concatenate(targets)[order]
+        self.shorter, self.backoff = np.concatenate(self.shorter), np.concatenate(self.backoff)
+
+    def walk(self) -> np.ndarray:
+        """Log10 probability of every token, from left to right.
+
+        The state depends on the last two words only, so each stretch of tokens starts two
+        words early and then goes on as if it had come all the way.
+        """
+        early, total = LONGEST - 1, len(self.words)
+        stretches = math.ceil(total / STRETCH)
+        words = np.full(early + stretches * STRETCH, self.end)
+        words[early : early + total] = self.words
+        begins, state = np.arange(stretches) * STRETCH, np.zeros(stretches, np.int64)
+        logs = np.zeros((early + STRETCH, stretches))
+        for step, log in enumerate(logs):
+            word, moving = words[begins + step], np.arange(stretches)
+            while len(moving):
+                wanted = state[moving] * len(self.counts) + word[moving]
+                arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+                found = self.arcs[arc] == wanted
+                log[moving[found]] += self.steps[arc[found]]
+                state[moving[found]] = self.targets[arc[found]]
+                moving = moving[~found]
+                log[moving] += self.backoff[state[moving]]
+                state[moving] = self.shorter[state[moving]]
+        return logs[early:].T.ravel()[:total]
+
+
+def score_texts(
+    documents: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", strength: float = STRENGTH, block_bytes: int = BLOCK_BYTES, ranges: int | None = None
+) -> DataFrame:
+    """Learn from the documents that meet ``training``, and score the whole text of every document.
+
+    Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``, one row for each
+    row of ``documents``, also for repeated or missing ids. ``n_known`` tokens occur in the
+    training texts, which have ``train_tokens`` in all. ``base_score`` takes each token by itself; ``score`` is the
+    automaton's log10 probability. A null text counts as empty: one end token. A null
+    ``training`` counts as false. ``block_bytes`` and ``ranges`` have no effect on the scores.
     """
-    documents = documents.select(F.col(text).alias("text"))
-    ranges = ranges or ranges_for(text_size(documents, "text") / BYTES_PER_KEY * LONGEST)
-    steps = Steps(documents.sparkSession)
-    words, pairs, triples = (steps.write(f"grams_{n}", _count(documents, n, ranges)) for n in range(1, LONGEST + 1))
-    total, distinct = (x or 0 for x in words.agg(F.sum("count"), F.count("*")).first())
-    size = total + 0.5 * (distinct + 1)
-
-    last = words.select(F.col("key").alias("last"), ((F.col("count") + 0.5) / size).alias("shorter"))
-    before = words.select(F.col("key").alias("history"), F.col("count").alias("times"))
-    chance = ((F.col("count") - DISCOUNT) / F.col("times")).alias("chance")
-    arcs = pairs.withColumn("last", F.col("key").bitwiseXOR(_turned_column(F.col("history")))).join(last, "last").join(before, "history")
-    pairs = steps.write("pairs", _weighed(arcs.select("range", "key", "history", "count", "shorter", chance)))
-    steps.remove("grams_2")
-
-    before = pairs.select(F.col("key").alias("history"), F.col("count").alias("times"), F.col("history").alias("first"))
-    last = pairs.select(F.col("key").alias("last"), F.col("chance").alias("shorter"))
-    arcs = triples.join(before, "history").withColumn("last", F.col("key").bitwiseXOR(_turned_column(_turned_column(F.col("first"))))).join(last, "last")
-    triples = steps.write("triples", _weighed(arcs.select("range", "key", "history", "count", "shorter", chance)).drop("shorter", "chance"))
-    steps.remove("grams_3")
-
-    base = F.log10((F.col("count") + 0.5) / 0.5)
-    columns = ["range", "key", "count"]
-    weights = (
-        _with_backoff(words, pairs).select(*columns, F.lit(1).alias("known"), base.alias("base"), (base + F.col("onward")).alias("step"))
-        .union(_with_backoff(pairs, triples).select(*columns, F.lit(0), F.lit(0.0), F.col("step") + F.col("onward")))
-        .union(triples.select(*columns, F.lit(0), F.lit(0.0), "step"))
-    )
-    weights = steps.write("weights", weights.withColumn("step", F.col("step").cast("float")).sortWithinPartitions("range"))
-    steps.remove("grams_1", "pairs", "triples")
-    return WordModel(weights, ranges, total, distinct, share)
+    size = text_size(documents, text)
+    ranges = ranges or ranges_for(size / BYTES_PER_WORD)
+    block = F.pmod(F.xxhash64(doc_id, text), F.lit(math.ceil(size / block_bytes) or 1))
+    rows = documents.select(block.alias("block"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
 
-
-def short_keys(keys: np.ndarray) -> dict[str, np.ndarray]:
-    """48 bits of each key, enough to tell apart the keys of one range, in two columns."""
-    mixed = mix(keys)
-    return {"keys": mixed.astype(np.uint32), "more": (mixed >> np.uint64(32)).astype(np.uint16)}
-
-
-def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Place of each key in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
-
-
-def joined(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
-    return more.astype(np.uint64) << np.uint64(32) | keys
-
-
-class Weights:
-    """Known n-grams, sorted by key, and what each adds to a text."""
-
-    def __init__(self, table: pa.Table, short: bool = False) -> None:
-        keys = table.column("key").to_numpy().view(np.uint64)
-        if short:
-            keys = joined(*short_keys(keys).values())
-        order = np.argsort(keys)
-        self.keys = keys[order]
-        self.values = [table.column(x).to_numpy()[order] for x in ("known", "base", "step")]
-
-    def sums(self, at: np.ndarray, text: np.ndarray, texts: int) -> list[np.ndarray]:
-        """Known words, base and score of each text from the n-grams found in it."""
-        return [np.bincount(text, x[at], texts) for x in self.values]
-
-
-SUMS = {"documents": np.int64, "tokens": np.int64, "known": np.int64, "base": np.float64, "score": np.float64}
-
-
-def score_texts(documents: DataFrame, model: WordModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, n_tokens, n_known, base_score, score`` of every whole text.
-
-    ``base_score`` takes each token by itself, ``score`` is the automaton's log10
-    probability. A null text counts as empty: one end token. Rows that share a
-    ``doc_id`` are added up, and rows without one left out.
-    """
-    documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    frequent = model.weights.where(F.col("count") >= model.total * model.share).select("key", "known", "base", "step")
-    own = documents.sparkSession.sparkContext.broadcast(Weights(frequent.toArrow()))
-    ranges, unseen = model.ranges, model.unseen
-
-    def blocks(values: dict[str, np.ndarray]) -> pa.RecordBatch:
-        return pack(range_of(mix(values["documents"].astype(np.uint64)), ranges), "block", values)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["range", "keys", "more", "texts", *SUMS]
-        for batch in text_slices(batches):
-            tokens, bounds = token_sequence(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            owner = np.repeat(np.arange(len(ids)), np.diff(bounds))
-            sums, rare = [np.zeros(len(ids)) for _ in range(3)], []
-            for keys, _, starts in grams(tokens, bounds):
-                at, text = find(own.value.keys, keys), owner[starts]
-                sums = [x + y for x, y in zip(sums, own.value.sums(at[at >= 0], text[at >= 0], len(ids)), strict=True)]
-                rare.append((keys[at < 0], text[at < 0]))
-            lengths = np.diff(bounds)
-            known, base, score = sums
-            values = {"documents": ids, "tokens": lengths, "known": known.astype(np.int64), "base": base + lengths * unseen, "score": score + lengths * unseen}
-            done = pack(-1 - range_of(mix(ids.astype(np.uint64)), ranges), "range", values)
-            keys, text = map(np.concatenate, zip(*rare, strict=True))
-            # The low bits of the ids apart from the high ones, which hardly vary and compress well.
-            bits = ids[text].view(np.uint64)
-            sent = pack(range_of(mix(keys), ranges), "range", short_keys(keys) | {"texts": bits.astype(np.uint16), "documents": bits >> np.uint64(16)})
-            for part in (done, sent):
-                yield pa.RecordBatch.from_arrays([part.column(x) if x in part.schema.names else pa.nulls(part.num_rows, pa.binary()) for x in names], names=names)
-
-    def meet_weights(sent: pa.Table, weights: pa.Table) -> pa.Table:
+    def ask(table: pa.Table) -> pa.Table:
+        """One row per range with the keys of the block's n-grams and their training occurrences."""
         release_memory()
-        if not sent.num_rows:
-            return pa.Table.from_batches([blocks({k: np.zeros(0, t) for k, t in SUMS.items()})])
-        if sent.column("range")[0].as_py() < 0:
-            return pa.Table.from_batches([blocks({k: unpack(sent.column(k), t) for k, t in SUMS.items()})])
-        table = Weights(weights, short=True)
-        at = find(table.keys, joined(unpack(sent.column("keys"), np.uint32), unpack(sent.column("more"), np.uint16)))
-        ids = unpack(sent.column("documents"), np.uint64) << np.uint64(16) | unpack(sent.column("texts"), np.uint16)
-        ids, text = np.unique(ids[at >= 0].view(np.int64), return_inverse=True)
-        known, base, score = table.sums(at[at >= 0], text, len(ids))
-        return pa.Table.from_batches([blocks({"documents": ids, "tokens": np.zeros(len(ids), np.int64), "known": known.astype(np.int64), "base": base, "score": score})])
-
-    def add(block: pa.Table) -> pa.Table:
-        ids, where = np.unique(unpack(block.column("documents"), np.int64), return_inverse=True)
-        sums = [np.bincount(where, unpack(block.column(k), t), minlength=len(ids)).astype(t) for k, t in list(SUMS.items())[1:]]
-        return pa.table([pa.array(ids), *map(pa.array, sums)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-    packed = "".join(f", {name} binary" for name in SUMS)
-    sent = documents.mapInArrow(read, f"range int, keys binary, more binary, texts binary{packed}")
-    rare = model.weights.where(F.col("count") < model.total * model.share).select("range", "key", "known", "base", "step")
-    met = sent.groupBy("range").cogroup(rare.groupBy("range")).applyInArrow(meet_weights, f"block int{packed}")
-    return met.groupBy("block").applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        tokens, bounds = token_sequence(table.column("text").combine_chunks())
+        learned = np.repeat(table.column("training").to_numpy(), np.diff(bounds))
+        parts = []
+        for n, (keys, starts) in enumerate(grams(tokens, bounds), 1):
+            keys, where = np.unique(keys, return_inverse=True)
+            counts = np.bincount(where, learned[starts], len(keys)).astype(np.int32)
+            halves = {"lower": keys.astype(np.uint32), "upper": (keys >> np.uint64(32)).astype(_upper(n))}
+            parts.append(pack((n - 1) * ranges + range_of(keys, ranges), "range", halves | {"counts": counts}))
+        asked = pa.Table.from_batches(parts)
+        return asked.add_column(0, "block", pa.array(np.full(asked.num_rows, table.column("block")[0].as_py())))
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """The total of every key asked for, in the order of the question."""
+        release_memory()
+        n = asked.column("range")[0].as_py() // ranges + 1
+        keys = unpack(asked.column("upper"), _upper(n)).astype(np.uint64) << np.uint64(32) | unpack(asked.column("lower"), np.uint32)
+        keys, where = np.unique(keys, return_inverse=True)
+        counts = np.bincount(where, unpack(asked.column("counts"), np.int32), len(keys)).astype(np.int64)
+        lengths = [len(x) // 4 for chunk in asked.column("counts").chunks for x in chunk.to_pylist()]
+        # The lowest byte apart from the others, which are nearly always 0 and compress well.
+        totals = pack(np.repeat(np.arange(len(lengths)), lengths), "row", {"few": counts[where].astype(np.uint8), "many": counts[where] >> 8})
+        tokens, words = np.zeros((2, len(lengths)), np.int64)
+        if n == 1:
+            tokens[0], words[0] = counts.sum(), np.count_nonzero(counts)
+        return pa.table({"block": asked.column("block"), "range": asked.column("range"), "few": totals.column("few"), "many": totals.column("many"), "tokens": tokens, "words": words})
+
+    questions = rows.groupBy("block").applyInArrow(ask, "block long, range int, lower binary, upper binary, counts binary")
+    answers = questions.groupBy("range").applyInArrow(answer, "block long, range int, few binary, many binary, tokens long, words long")
+    answers = Steps(documents.sparkSession).write("gram_counts", answers)
+    total, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
+        answers = answers.sort_by("range")
+        counts = unpack(answers.column("many"), np.int64) << 8 | unpack(answers.column("few"), np.uint8)
+        tokens, bounds = token_sequence(texts.column("text").combine_chunks())
+        automaton = Automaton(tokens, bounds, counts, total + 0.5 * (distinct + 1), strength)
+        seen = automaton.counts[automaton.words]
+        base = np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1)))
+        known, base, score = (np.add.reduceat(x, bounds[:-1]) for x in ((seen > 0).astype(np.int64), base, automaton.walk()))
+        return pa.table({"doc_id": texts.column("doc_id"), "n_tokens": np.diff(bounds), "n_known": known, "train_tokens": np.full(len(known), total), "base_score": base, "score": score})
+
+    found = rows.drop("training").groupBy("block").cogroup(answers.select("block", "range", "few", "many").groupBy("block"))
+    return found.applyInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

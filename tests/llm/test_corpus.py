@@ -15,6 +15,7 @@ from itertools import combinations
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventlens.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
@@ -27,7 +28,7 @@ from eventlens.llm.quality_sampling import sample_by_quality
 from eventlens.llm.repeated_passages import remove_repeated_passages
 from eventlens.llm.shingle_join import link_similar_documents, size_bands
 from eventlens.llm.token_counts import count_tokens
-from eventlens.llm.word_model import learn_word_model, score_texts
+from eventlens.llm.word_model import STRENGTH, score_texts
 
 ODD = [None, "", "  \t ", "one", "a  b\n\n c", " \x1c x \x1d", "don't WE'LL", "é ñ 漢字 😀", "<|endoftext|> x", "a" * 3000, "ab" * 200 + "c", "0123456789" * 30]
 
@@ -207,11 +208,10 @@ def test_languages_on_held_out_texts(spark, sf001):
 
 def test_word_model_beats_single_words_on_held_out_texts(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
-    model = learn_word_model(documents.where("doc_id % 5 <> 0"))
-    held = score_texts(documents.where("doc_id % 5 = 0"), model).collect()
+    held = score_texts(documents, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").collect()
     assert sum(x.score for x in held) > sum(x.base_score for x in held)
-    counts = Counter(w for x in documents.where("doc_id % 5 <> 0").collect() for w in [*words_of(x.text, fold=True), None])
-    assert (model.total, model.distinct) == (sum(counts.values()), len(counts))
+    words = sum(len(words_of(x.text, fold=True)) + 1 for x in documents.where("doc_id % 5 <> 0").collect())
+    assert {x.train_tokens for x in held} == {words}
 
 
 def test_a_rare_language_is_learned_from_a_large_table(spark):
@@ -231,43 +231,37 @@ def test_copies_of_a_text_count_once_in_the_fitting_sample(spark):
     assert sorted(map(tuple, found)) == [("the same text", "en"), ("un autre", "fr")]
 
 
-@pytest.mark.parametrize("share", [1e-6, 1e-3, 2.0])  # of all tokens, for n-grams that every task knows
-def test_word_model_uses_every_pair_and_triple_that_repeats(spark, documents, texts, share):
-    filler = "x " * 300_000  # two occurrences are a tiny part of all tokens
-    training = documents.select("text").union(spark.createDataFrame([(filler,)], "text string"))
+@pytest.mark.parametrize("block_bytes", [2_000, 1 << 22])
+def test_word_model_equals_counts_of_all_words_pairs_and_triples(spark, texts, block_bytes):
+    training = [*texts, "x " * 3_000, "x"]
+    own = [*texts[20:40], *sentences(9, 5, 60), "x x new", "x y " * 700, "", None]
     counts, total = Counter(), 0
-    for text in [*texts, filler]:
+    for text in training:
         tokens = (*words_of(text, fold=True), None)
         total += len(tokens)
         for n in (1, 2, 3):
             counts.update(tokens[i : i + n] for i in range(len(tokens) - n + 1))
     distinct = sum(len(x) == 1 for x in counts)
-    followers = {}
-    for gram, count in counts.items():
-        if len(gram) > 1 and count > 1:
-            followers.setdefault(gram[:-1], []).append(gram)
 
     @cache
-    def backoff(history):
-        known = followers[history]
-        return max(1e-9, 1 - sum(map(chance, known))) / max(1e-9, 1 - sum(chance(x[1:]) for x in known))
-
     def chance(gram):
         if len(gram) == 1:
             return (counts[gram] + 0.5) / (total + 0.5 * (distinct + 1))
-        if counts[gram] > 1:
-            return (counts[gram] - 0.75) / counts[gram[:-1]]
-        return chance(gram[1:]) * (backoff(gram[:-1]) if gram[:-1] in followers else 1)
-
-    own = [*texts[20:40], *sentences(9, 5, 60), "x x new", None]
-    rows = spark.createDataFrame(list(enumerate(own)), "doc_id long, text string")
-    found = {x.doc_id: x for x in score_texts(rows, learn_word_model(training, ranges=3, share=share)).collect()}
-    assert len(found) == len(own)
-    for i, text in enumerate(own):
+        return (counts[gram] + STRENGTH * chance(gram[1:])) / (counts[gram[:-1]] + STRENGTH)
+
+    # The ids repeat: the second half has those of the first, and one is missing.
+    rows = [(i, x, True) for i, x in enumerate(training)] + [(i or None, x, False if i % 2 else None) for i, x in enumerate(own)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(4)
+    found = score_texts(rows, F.col("learn"), block_bytes=block_bytes, ranges=3).collect()
+    expected = []
+    for i, text in [*enumerate(training), *((i or None, x) for i, x in enumerate(own))]:
         tokens = (*words_of(text, fold=True), None)
-        assert (found[i].n_tokens, found[i].n_known) == (len(tokens), sum((x,) in counts for x in tokens))
-        assert found[i].base_score == pytest.approx(sum(math.log10(chance((x,))) for x in tokens))
-        assert found[i].score == pytest.approx(sum(math.log10(chance(tokens[max(0, j - 2) : j + 1])) for j in range(len(tokens))))
+        base = sum(math.log10(chance((x,))) for x in tokens)
+        score = sum(math.log10(chance(tokens[max(0, j - 2) : j + 1])) for j in range(len(tokens)))
+        expected.append((-1 if i is None else i, len(tokens), sum((x,) in counts for x in tokens), total, base, score))
+    found = sorted((-1 if x.doc_id is None else x.doc_id, *x[1:]) for x in found)
+    for one, other in zip(found, sorted(expected), strict=True):
+        assert one == pytest.approx(other)
 
 
 def test_quality_sample_prefers_texts_like_the_examples(spark):
@@ -285,7 +279,7 @@ def test_empty_tables(spark, empty):
     assert learn_languages(empty) is None
     results = [
         decode_tokens(encode_texts(empty, ranks), ranks), count_tokens(empty, tokenizer_path("byte_bpe_50k.json")), find_exact_duplicates(empty), link_similar_documents(empty),
-        remove_repeated_passages(empty), find_personal_data(empty), identify_languages(empty, None), score_texts(empty, learn_word_model(empty)), sample_by_quality(empty, empty),
+        remove_repeated_passages(empty), find_personal_data(empty), identify_languages(empty, None), score_texts(empty, F.lit(True)), sample_by_quality(empty, empty),
         find_benchmark_overlaps(empty, spark.createDataFrame([], "item_id long, text string")),
     ]
     assert all(x.count() == 0 for x in results)
