@@ -8,18 +8,22 @@ of a backoff weight. With ``c`` occurrences of the history ``h``, a word has pro
 ``(c(h word) + strength * p) / (c(h) + strength)``, where ``p`` is its probability after
 the shorter history, so the probabilities after any history add up to 1.
 
-The whole automaton fits no machine. Texts are spread over blocks; each block asks once for
-the counts of the n-grams in it, which meet in an exchange by hash, builds the part of the
-automaton that its texts can reach, and walks it from left to right.
+The whole automaton fits no machine. Texts are spread over blocks; each block asks for the
+counts of the n-grams in it, which meet in an exchange by hash, one length after another.
+Then it builds the part of the automaton that its texts can reach, and walks it from left
+to right.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +60,15 @@ def grams(tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield keys, starts
 
 
+def _planes(counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts with the lowest byte apart from the others, which are nearly always 0 and compress well."""
+    return {"few": counts.astype(np.uint8), "many": counts >> 8}
+
+
+def _counts(table: pa.Table) -> np.ndarray:
+    return unpack(table.column("many"), np.int64) << 8 | unpack(table.column("few"), np.uint8)
+
+
 def _upper(n: int) -> type:
     """Type of a key's upper half: words are told apart by 64 bits, longer n-grams by 48 and their range."""
     return np.uint32 if n == 1 else np.uint16
@@ -143,22 +156,23 @@ def score_texts(
     """
     size = text_size(documents, text)
     ranges = ranges or ranges_for(size / BYTES_PER_WORD)
-    block = F.pmod(F.xxhash64(doc_id, text), F.lit(math.ceil(size / block_bytes) or 1))
-    rows = documents.select(block.alias("block"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-
-    def ask(table: pa.Table) -> pa.Table:
-        """One row per range with the keys of the block's n-grams and their training occurrences."""
-        release_memory()
-        tokens, bounds = token_sequence(table.column("text").combine_chunks())
-        learned = np.repeat(table.column("training").to_numpy(), np.diff(bounds))
-        parts = []
-        for n, (keys, starts) in enumerate(grams(tokens, bounds), 1):
-            keys, where = np.unique(keys, return_inverse=True)
-            counts = np.bincount(where, learned[starts], len(keys)).astype(np.int32)
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    # Training texts have blocks of their own: their counts are hardly ever 0, all others always.
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / block_bytes) or 1)) * 2 + F.col("training").cast("int")
+    rows = rows.withColumn("block", block)
+
+    def ask(n: int) -> Callable[[pa.Table], pa.Table]:
+        def ask(table: pa.Table) -> pa.Table:
+            """One row per range with the keys of the block's n-grams and their training occurrences."""
+            release_memory()
+            tokens, bounds = token_sequence(table.column("text").combine_chunks())
+            keys, counts = np.unique(next(islice(grams(tokens, bounds), n - 1, None))[0], return_counts=True)
+            counts *= table.column("training")[0].as_py()
             halves = {"lower": keys.astype(np.uint32), "upper": (keys >> np.uint64(32)).astype(_upper(n))}
-            parts.append(pack((n - 1) * ranges + range_of(keys, ranges), "range", halves | {"counts": counts}))
-        asked = pa.Table.from_batches(parts)
-        return asked.add_column(0, "block", pa.array(np.full(asked.num_rows, table.column("block")[0].as_py())))
+            asked = pa.Table.from_batches([pack((n - 1) * ranges + range_of(keys, ranges), "range", halves | _planes(counts))])
+            return asked.add_column(0, "block", pa.array(np.full(asked.num_rows, table.column("block")[0].as_py())))
+
+        return ask
 
     def answer(asked: pa.Table) -> pa.Table:
         """The total of every key asked for, in the order of the question."""
@@ -166,24 +180,24 @@ def score_texts(
         n = asked.column("range")[0].as_py() // ranges + 1
         keys = unpack(asked.column("upper"), _upper(n)).astype(np.uint64) << np.uint64(32) | unpack(asked.column("lower"), np.uint32)
         keys, where = np.unique(keys, return_inverse=True)
-        counts = np.bincount(where, unpack(asked.column("counts"), np.int32), len(keys)).astype(np.int64)
-        lengths = [len(x) // 4 for chunk in asked.column("counts").chunks for x in chunk.to_pylist()]
-        # The lowest byte apart from the others, which are nearly always 0 and compress well.
-        totals = pack(np.repeat(np.arange(len(lengths)), lengths), "row", {"few": counts[where].astype(np.uint8), "many": counts[where] >> 8})
+        counts = np.bincount(where, _counts(asked), len(keys)).astype(np.int64)
+        lengths = pc.binary_length(asked.column("few")).to_numpy()
+        totals = pack(np.repeat(np.arange(len(lengths)), lengths), "row", _planes(counts[where]))
         tokens, words = np.zeros((2, len(lengths)), np.int64)
         if n == 1:
             tokens[0], words[0] = counts.sum(), np.count_nonzero(counts)
         return pa.table({"block": asked.column("block"), "range": asked.column("range"), "few": totals.column("few"), "many": totals.column("many"), "tokens": tokens, "words": words})
 
-    questions = rows.groupBy("block").applyInArrow(ask, "block long, range int, lower binary, upper binary, counts binary")
-    answers = questions.groupBy("range").applyInArrow(answer, "block long, range int, few binary, many binary, tokens long, words long")
-    answers = Steps(documents.sparkSession).write("gram_counts", answers)
+    steps, answers = Steps(documents.sparkSession), []
+    for n in range(1, LONGEST + 1):
+        questions = rows.groupBy("block").applyInArrow(ask(n), "block long, range int, lower binary, upper binary, few binary, many binary")
+        answers.append(steps.write(f"gram_counts_{n}", questions.groupBy("range").applyInArrow(answer, "block long, range int, few binary, many binary, tokens long, words long")))
+    answers = reduce(DataFrame.union, answers)
     total, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         release_memory()
-        answers = answers.sort_by("range")
-        counts = unpack(answers.column("many"), np.int64) << 8 | unpack(answers.column("few"), np.uint8)
+        counts = _counts(answers.sort_by("range"))
         tokens, bounds = token_sequence(texts.column("text").combine_chunks())
         automaton = Automaton(tokens, bounds, counts, total + 0.5 * (distinct + 1), strength)
         seen = automaton.counts[automaton.words]
