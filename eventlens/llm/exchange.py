@@ -26,6 +26,8 @@ from eventlens.session import materialize, remove_own_path, scratch_path
 RANGE_KEYS = 500_000
 #: Document ids (8 bytes each) that a join may broadcast.
 BROADCAST_IDS = 2_000_000
+#: Spark setting: delete a query's shuffle files when it ends, not some time after nothing refers to them.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Steps:
@@ -36,8 +38,12 @@ class Steps:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         self.paths[name] = scratch_path(self.spark, name)
-        rows.write.mode("error").option("compression", "zstd").parquet(self.paths[name])
-        self.spark.sparkContext._jvm.System.gc()  # Spark deletes a shuffle's files when nothing refers to it
+        before = self.spark.conf.get(CLEAN_SHUFFLES, "false")
+        self.spark.conf.set(CLEAN_SHUFFLES, "true")
+        try:
+            rows.write.mode("error").option("compression", "zstd").parquet(self.paths[name])
+        finally:
+            self.spark.conf.set(CLEAN_SHUFFLES, before)
         return self.spark.read.parquet(self.paths[name])
 
     def remove(self, *names: str) -> None:
