@@ -75,6 +75,10 @@ def kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.kpi_history(read_listings(spark, data_dir))
 
 
+def attendance_buildup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return growth.attendance_buildup(read_listings(spark, data_dir))
+
+
 # Geocoding and enrichment -----------------------------------------------------
 
 def best_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:

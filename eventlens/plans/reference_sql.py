@@ -544,6 +544,24 @@ held AS (SELECT *, lead(day) OVER (PARTITION BY event_key ORDER BY day) AS until
 SELECT as_of_date, count(*) AS total_events, CAST(sum(attendees) AS BIGINT) AS total_attendees
 FROM days JOIN held ON day <= as_of_date AND (until IS NULL OR until > as_of_date) GROUP BY as_of_date"""
 
+ATTENDANCE_BUILDUP_SQL = f"""
+WITH counted AS (SELECT event_key, row_id, scraped_at, attendees FROM listings WHERE attendees IS NOT NULL),
+latest AS (
+  SELECT event_key, arg_max(struct_pack(category := category, raw := starts_at_raw), (scraped_at, row_id)) AS l FROM listings GROUP BY event_key),
+begun AS (SELECT event_key, l.category AS category, epoch_us({_instant('l.raw')}) AS starts FROM latest),
+finals AS (
+  SELECT event_key, arg_max(attendees, (scraped_at, row_id)) AS final, epoch_us(min(scraped_at)) AS seen
+  FROM counted GROUP BY event_key HAVING min(scraped_at) < max(scraped_at)),
+days AS (
+  SELECT event_key, category, starts, final, unnest(generate_series(0, (starts - seen) // 86400000000)) AS days_before
+  FROM begun JOIN finals USING (event_key) WHERE category IS NOT NULL AND starts >= seen),
+known AS (
+  SELECT event_key, category, days_before, final, arg_max(attendees, (scraped_at, row_id)) AS attendees
+  FROM days JOIN counted USING (event_key) WHERE epoch_us(scraped_at) <= starts - days_before * 86400000000 GROUP BY ALL)
+SELECT category, CAST(days_before AS INTEGER) AS days_before, count(*) AS event_count, CAST(sum(attendees) AS BIGINT) AS attendees,
+  CAST(sum(final) AS BIGINT) AS final_attendees, sum(attendees) / nullif(sum(final), 0) AS share
+FROM known GROUP BY ALL"""
+
 HOST_RETENTION_SQL = _with("""
 , active AS (SELECT DISTINCT host, event_month FROM enriched WHERE host IS NOT NULL AND event_month IS NOT NULL),
 cohorts AS (SELECT host, min(event_month) AS cohort_month FROM active GROUP BY host),

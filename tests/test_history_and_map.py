@@ -9,7 +9,7 @@ import math
 import pytest
 
 from eventlens.operators.address_matching import match_locations, place_matched
-from eventlens.operators.growth import host_retention, kpi_history
+from eventlens.operators.growth import attendance_buildup, host_retention, kpi_history
 from eventlens.operators.tiles import map_tiles
 from eventlens.operators.versions import listing_moments, listings_as_of, versions_of
 from eventlens.schema import LISTINGS_SCHEMA
@@ -108,3 +108,23 @@ def test_returning_hosts(spark):
     found = host_retention(spark.createDataFrame(rows, "host string, event_month date")).collect()
     assert sorted((r.cohort_month.month, r.months_since, r.cohort_hosts, r.active_hosts, r.retention) for r in found) == [
         (1, 0, 2, 2, 1.0), (1, 1, 2, 1, 0.5), (1, 2, 2, 1, 0.5), (1, 3, 2, 0, 0.0), (4, 0, 1, 1, 1.0)]
+
+
+def test_attendance_buildup(spark):
+    def event(key, start, *scrapes, category="Other"):
+        return [(i, key, "drop", t, "Talk", category, start, None, "host", n) for i, (t, n) in enumerate(scrapes)]
+
+    rows = [
+        *event("a", "2025-01-10T12:00:00Z", (at(6), 10), (at(6), 12), (at(9, 13), 20), (at(11), 30)),  # two rows of one moment
+        *event("b", "2025-01-10T14:00:00+02:00", (at(8), 5), (at(9), None), (at(9, 12), 4)),
+        *event("once", "2025-01-10T12:00:00Z", (at(1), 7), (at(1), 8)),
+        *event("undated", None, (at(1), 7), (at(2), 8)),
+        *event("no category", "2025-01-10T12:00:00Z", (at(1), 7), (at(2), 8), category=None),
+        *event("free", "2025-01-03T12:00:00Z", (at(2), 0), (at(3), 0), category="Business"),
+    ]
+    found = attendance_buildup(spark.createDataFrame(rows, LISTINGS_SCHEMA)).orderBy("category", "days_before").collect()
+    assert [tuple(r) for r in found] == [
+        ("Business", 0, 1, 0, 0, None), ("Business", 1, 1, 0, 0, None),
+        ("Other", 0, 2, 24, 34, 24 / 34), ("Other", 1, 2, 16, 34, 16 / 34), ("Other", 2, 2, 17, 34, 0.5), ("Other", 3, 1, 12, 30, 0.4), ("Other", 4, 1, 12, 30, 0.4),
+    ]
+    assert attendance_buildup(spark.createDataFrame([], LISTINGS_SCHEMA)).count() == 0
