@@ -215,7 +215,7 @@ def _link(steps: Steps, members: DataFrame, sets: DataFrame, percent: int) -> Da
     grouped = steps.write("centres", grouped.select(F.col("centre.doc_id").alias("centre"), F.col("centre.size").alias("centre_size"), "doc_id", "size").distinct())
     steps.remove("members")
     pairs = grouped.where(_alike("size", "centre_size", percent)).select(F.col("centre").alias("a"), F.col("doc_id").alias("b"))
-    links = materialize(_similar(pairs, sets, percent), "similar")
+    links = steps.write("similar", _similar(pairs, sets, percent))
     names = connected_components(links)
 
     # A centre has met all of its group; what is left are pairs of other members.
@@ -223,13 +223,18 @@ def _link(steps: Steps, members: DataFrame, sets: DataFrame, percent: int) -> Da
     groups = named.groupBy("centre").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     undecided = steps.write("undecided", named.join(groups.select("centre", "n"), "centre"))
     steps.remove("centres")
+    sets = sets.join(id_list(undecided.select("doc_id")), "doc_id", "left_semi")
     small = undecided.where(F.col("n") <= SMALL_GROUP)
     other = small.select("centre", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size"))
     pairs = small.join(other, "centre").where("component < other").where(_alike("size", "other_size", percent))
     pairs = pairs.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-    more = _similar(pairs, sets, percent).union(_compare_large_groups(undecided.where(F.col("n") > SMALL_GROUP), sets, percent))
-    more = materialize(more, "similar")
-    return names if more.isEmpty() else connected_components(links.union(more))
+    # One after the other, so that only one of them has shuffle files at a time.
+    more = steps.write("similar_in_small_groups", _similar(pairs, sets, percent))
+    more = more.union(steps.write("similar_in_large_groups", _compare_large_groups(undecided.where(F.col("n") > SMALL_GROUP), sets, percent)))
+    if not more.isEmpty():
+        names = connected_components(links.union(more))
+    steps.remove("similar", "similar_in_small_groups", "similar_in_large_groups")
+    return names
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
