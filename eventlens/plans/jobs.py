@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import (
-    address_matching, approx, categories, enrich, filters, geocoding, growth, hosts, locations, popularity, quality, snapshots, terms,
+    address_matching, approx, categories, competition, enrich, filters, geocoding, growth, hosts, locations, popularity, quality, snapshots, terms,
     themes, tiles, trends, variants, wordclouds,
 )
 from eventlens.plans import tables, views
@@ -245,6 +245,11 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.map_markers(enriched(spark, data_dir))
 
 
+def competing_events(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:
+    """For each placed event, the other hosts' events that compete with it."""
+    return competition.competing_events(stage(spark, enriched(spark, data_dir), "placed"), radius_km)
+
+
 def map_tiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     return tables.write_table(spark, out or scratch_path(spark, "tiles"), "map_tiles", tiles.map_tiles(enriched(spark, data_dir)))
 

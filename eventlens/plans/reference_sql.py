@@ -573,3 +573,14 @@ SELECT cohort_month, CAST(months_since AS INTEGER) AS months_since, any_value(co
 FROM grid JOIN cohorts c USING (cohort_month)
 LEFT JOIN active a ON a.host = c.host AND date_diff('month', cohort_month, a.event_month) = months_since
 GROUP BY cohort_month, months_since""")
+
+COMPETING_EVENTS_SQL = _with("""
+, placed AS (
+  SELECT event_key, event_date, topic, host, attendees, radians(latitude) AS lat, radians(longitude) AS lon FROM enriched
+  WHERE event_date IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+SELECT a.event_key, count(b.event_key) AS competitors, CAST(coalesce(sum(b.attendees), 0) AS BIGINT) AS rival_attendees,
+       first(b.event_key ORDER BY b.attendees DESC NULLS LAST, b.event_key) AS top_rival
+FROM placed a LEFT JOIN placed b ON a.event_date = b.event_date AND a.topic = b.topic AND a.event_key <> b.event_key
+  AND (a.host <> b.host OR a.host IS NULL OR b.host IS NULL)
+  AND 2 * 6371 * asin(sqrt(least(1, pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) <= 2
+GROUP BY a.event_key""")
