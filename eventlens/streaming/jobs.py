@@ -62,7 +62,7 @@ def start_enriched_listings(stream: DataFrame, geocodes: DataFrame, root: str, c
     best = best_geocodes(geocodes)
 
     def handle(log: ListingLog, batch: DataFrame, batch_id: int) -> None:
-        changed = log.changes(log.append(batch, batch_id)).select("new.*")
+        changed = log.changes(log.append(batch, batch_id), old_columns=()).select("new.*")
         fresh = enrich_with_best(changed, best).select(*ENRICHED_COLUMNS, "scraped_at", F.lit(batch_id).cast("long").alias("batch_id"))
         fresh = log.tables.write(ENRICHED, fresh, batch_id)
         earlier = log.tables.read_all(LATENCY)
@@ -76,13 +76,13 @@ def start_enriched_listings(stream: DataFrame, geocodes: DataFrame, root: str, c
     return _start(stream, root, checkpoint_dir, available_now, handle)
 
 
-def _start_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool, key: Column, counted: Callable[[Column], Column]) -> StreamingQuery:
+def _start_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool, column: str, counted: Callable[[Column], Column], key: Callable[[Column], Column] = lambda c: c) -> StreamingQuery:
     """Keep events and attendees per key: each batch appends what its changed events add and take away."""
 
     def handle(log: ListingLog, batch: DataFrame, batch_id: int) -> None:
         sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
-        rows = log.changes(log.append(batch, batch_id)).select(F.inline(sides)).where("row is not null").select("sign", "row.*")
-        steps = rows.select(key.alias("key"), "sign", (F.col("sign") * F.coalesce("attendees", F.lit(0))).alias("attendees")).where(counted(F.col("key")))
+        rows = log.changes(log.append(batch, batch_id), [column, "attendees"]).select(F.inline(sides)).where("row is not null").select("sign", "row.*")
+        steps = rows.select(key(F.col(column)).alias("key"), "sign", (F.col("sign") * F.coalesce("attendees", F.lit(0))).alias("attendees")).where(counted(F.col("key")))
         log.tables.write(COUNTS, steps.groupBy("key").agg(F.sum("sign").alias("event_count"), F.sum("attendees").alias("attendees")), batch_id)
 
     return _start(stream, root, checkpoint_dir, available_now, handle)
@@ -90,17 +90,17 @@ def _start_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_n
 
 def start_category_kpis(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Events and attendees of the current listings per category."""
-    return _start_counts(stream, root, checkpoint_dir, available_now, F.col("category"), Column.isNotNull)
+    return _start_counts(stream, root, checkpoint_dir, available_now, "category", Column.isNotNull)
 
 
 def start_host_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Current events per host; the leaderboard is its top n (``host_leaderboard``)."""
-    return _start_counts(stream, root, checkpoint_dir, available_now, F.col("host"), Column.isNotNull)
+    return _start_counts(stream, root, checkpoint_dir, available_now, "host", Column.isNotNull)
 
 
 def start_location_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Current events per in-person cleaned location; the backlog is those not geocoded."""
-    return _start_counts(stream, root, checkpoint_dir, available_now, clean_location(F.col("location_raw")), needs_lookup)
+    return _start_counts(stream, root, checkpoint_dir, available_now, "location_raw", needs_lookup, clean_location)
 
 
 def start_drop_contents(stream: DataFrame, root: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:

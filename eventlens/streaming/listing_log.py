@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,17 +59,21 @@ class ListingLog:
         entries = self.entries()
         return None if entries is None else merge_listing_snapshots(entries).select(*CURRENT_COLUMNS)
 
-    def changes(self, incoming: DataFrame) -> DataFrame:
+    def changes(self, incoming: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS, old_columns: Sequence[str] | None = None) -> DataFrame:
         """``new`` and ``old`` rows of the events whose current listing the incoming entries change.
 
         Called before the batch is committed, so the log still shows the state before it.
+        ``columns`` are those wanted of the new rows and, without ``old_columns``, of the old
+        ones; only they are read from the log, which has far more rows than a batch.
         """
-        new = incoming.select("event_key", F.struct(*CURRENT_COLUMNS).alias("new"))
+        order = ["scraped_at", "row_id"]
+        new_row, old_row = (F.struct(*dict.fromkeys([*order, *names])) for names in (columns, columns if old_columns is None else old_columns))
+        new = incoming.select("event_key", new_row.alias("new"))
         entries = self.entries()
         if entries is None:
-            return new.withColumn("old", F.lit(None).cast(new.schema["new"].dataType))
+            return new.withColumn("old", F.lit(None).cast(incoming.select(old_row.alias("old")).schema["old"].dataType))
         held = merge_listing_snapshots(entries.join(incoming.select("event_key"), "event_key", "left_semi"))
-        both = new.join(held.select("event_key", F.struct(*CURRENT_COLUMNS).alias("old")), "event_key", "left")
+        both = new.join(held.select("event_key", old_row.alias("old")), "event_key", "left")
         return both.where(F.col("old").isNull() | (F.struct("new.scraped_at", "new.row_id") > F.struct("old.scraped_at", "old.row_id")))
 
     def compact(self) -> bool:
