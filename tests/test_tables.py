@@ -61,6 +61,11 @@ def test_history_is_the_same_in_any_order_of_drops(spark, sf0001, root):
     assert rows(found) == expected == rows(tables.merge_into_history(spark, listings, root))
 
 
+def test_versions_of_busy_events_are_the_same(spark, odd_dir):
+    moments = listing_moments(read_listings(spark, odd_dir))
+    assert rows(versions_of(moments, busy=1)) == rows(versions_of(moments))
+
+
 def test_exported_file_gives_every_value_back(spark, root):
     names = ['say "hi", all', "two\nlines\r\nand\rmore", "back\\slash\\", " spaced ", "émoji 🎉", "'", '"', ",", None, ""]
     values = [(i, x, "Other", "2025-01-01", x or "Hall", 2**53 + i if i else None, x, 43.1 + i / 7, -1e-7 if i else None) for i, x in enumerate(names)]
