@@ -106,7 +106,7 @@ def enrich_listings(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def export_dashboard_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the prepared listings to the one CSV file ``out``; returns its records, with their ``row_id``."""
-    rows = dashboard_csv.dashboard_rows(enriched_with_raw(spark, data_dir))
+    rows = stage(spark, dashboard_csv.dashboard_rows(enriched_with_raw(spark, data_dir)), "dashboard_rows")
     dashboard_csv.write_dashboard_csv(spark, rows, out or scratch_path(spark, "dashboard_csv") + "/listings.csv")
     return rows
 

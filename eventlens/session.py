@@ -79,9 +79,11 @@ def publish_file(spark: SparkSession, path: str, text: str) -> bool:
 def join_files(spark: SparkSession, folder: str, path: str, header: str) -> None:
     """Join a header and the part files of a folder, in order of their names, into one new file.
 
-    Bytes are copied through a small buffer. The file gets its name when it is complete.
+    Bytes are copied through a small buffer; compressed parts are unpacked on the way. The
+    file gets its name when it is complete.
     """
     jvm = spark.sparkContext._jvm
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
     hidden = f"{path}.{uuid.uuid4().hex}.tmp"
     fs, target = _fs(spark, hidden)
     out = fs.create(target, False)
@@ -89,7 +91,8 @@ def join_files(spark: SparkSession, folder: str, path: str, header: str) -> None
         out.write(bytearray(header.encode("utf-8")))
         for name in sorted(n for n in list_dir(spark, folder) if n.startswith("part-")):
             parts, part = _fs(spark, f"{folder}/{name}")
-            stream = parts.open(part)
+            stream, codec = parts.open(part), codecs.getCodec(part)
+            stream = codec.createInputStream(stream) if codec else stream
             try:
                 jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
             finally:

@@ -35,10 +35,11 @@ def write_dashboard_csv(spark: SparkSession, rows: DataFrame, path: str) -> None
     """Write the rows in order of ``row_id`` to one UTF-8 CSV file with a header row.
 
     Many tasks sort and write a range of rows each. Their files are then joined byte by
-    byte, so no task and no memory holds the whole. The file appears when it is complete.
+    byte, so no task and no memory holds the whole. The parts are compressed, as they are
+    only read once. The file appears when it is complete.
     """
     parts = scratch_path(spark, "csv_parts")
     line = F.concat_ws(",", *[_field(c) for c in HEADERS.values()]).alias("value")
     ranges = max(1, -(-rows.count() // PART_ROWS))
-    rows.repartitionByRange(ranges, "row_id").sortWithinPartitions("row_id").select(line).write.text(parts)
+    rows.repartitionByRange(ranges, "row_id").sortWithinPartitions("row_id").select(line).write.text(parts, compression="gzip")
     join_files(spark, parts, path, ",".join(HEADERS) + "\n")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import json
 import os
 import tempfile
@@ -61,9 +62,15 @@ def test_history_is_the_same_in_any_order_of_drops(spark, sf0001, root):
     assert rows(found) == expected == rows(tables.merge_into_history(spark, listings, root))
 
 
-def test_versions_of_busy_events_are_the_same(spark, odd_dir):
-    moments = listing_moments(read_listings(spark, odd_dir))
-    assert rows(versions_of(moments, busy=1)) == rows(versions_of(moments))
+def test_versions_of_busy_events_are_the_same(spark):
+    """Made-up moments: a value that returns, a run over two hours, and nothing known at first."""
+    values = {"a": ["x", "x", None, "x", "y"], "b": [None, "x"], "c": [None]}
+    moments = spark.createDataFrame(
+        [(e, dt.datetime(2025, 1, 1, i // 2, i), i, None, None, None, None, v, None) for e, vs in values.items() for i, v in enumerate(vs)],
+        "event_key string, scraped_at timestamp, row_id long, event_name string, category string, starts_at_raw string, location_raw string, host string, attendees long")
+    found = rows(versions_of(moments))
+    assert [(r[0], r[1], r[8]) for r in found] == [("a", 1, "x"), ("a", 2, None), ("a", 3, "x"), ("a", 4, "y"), ("b", 1, None), ("b", 2, "x"), ("c", 1, None)]
+    assert rows(versions_of(moments, busy=1)) == found
 
 
 def test_exported_file_gives_every_value_back(spark, root):
@@ -82,6 +89,11 @@ def test_exported_file_gives_every_value_back(spark, root):
         write_dashboard_csv(spark, frame, f"{root}/taken/x")
 
 
+def test_exported_rows_are_prepared_once(spark, sf0001, root):
+    found = jobs.export_dashboard_csv(spark, sf0001, f"{root}/out.csv")
+    assert "Exchange" not in found._jdf.queryExecution().toString()
+
+
 def test_page_for_a_category_and_list_sizes(spark, sf0001, root, capsys):
     main(["page", "host_analysis", sf0001, f"{root}/page", "--category", "Business", "--hosts-by-events", "5", "--hosts-by-attendance", "20"])
     page = [(r.report, json.loads(r.row)) for r in spark.read.parquet(f"{root}/page").collect()]
