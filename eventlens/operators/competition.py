@@ -1,10 +1,11 @@
 """Events that compete: other hosts' events on the same day and topic, nearby.
 
-Events at one point share all their neighbours, so events are first summed per point and
-host, and distances are only taken between points. Points meet in cubes around the globe's
-surface, which have no seam at longitude 180 and none at the poles. What an event's own
-host has nearby is subtracted, and the strongest event of another host is one of the two
-strongest of different hosts, so the events of a neighbourhood are never listed.
+Distances are taken between events and points, at which the events are summed. They meet
+in cubes around the globe's surface, which have no seam at longitude 180 and none at the
+poles. What an event's own host has nearby is subtracted, and the strongest event of another
+host is one of the two strongest of different hosts at some point. Within a day and topic,
+events and hosts go by numbers, so that neighbours are summed up where they meet and never
+listed.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql.window import Window
 
 from eventlens.operators.common import sum0
 from eventlens.schema import require_columns
+from eventlens.session import materialize
 
 EARTH_KM = 6371.0
 #: Edge of a cube in radii searched; a search then touches about two cubes.
 CUBE_RADII = 4
-POINT = ["event_date", "topic", "latitude", "longitude"]
-OWN = [*POINT, "rival_host"]
+DAY = ["event_date", "topic"]
+POINT = [*DAY, "latitude", "longitude"]
 
 
 def _distance(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -32,26 +34,43 @@ def _distance(lat: Column, lon: Column, other_lat: Column, other_lon: Column) ->
 
 
 def _near(rows: DataFrame, others: DataFrame, same: list[str], radius_km: float) -> DataFrame:
-    """Each row's place with the other rows at most ``radius_km`` away that agree in the ``same`` columns.
-
-    The result has the columns of ``others``, whose place is replaced by that of the row.
-    """
+    """Each row with the other rows at most ``radius_km`` away that agree in the ``same`` columns, without their places."""
     reach = 2 * EARTH_KM * math.sin(min(radius_km / (2 * EARTH_KM), math.pi / 2)) + 0.001  # straight through the globe
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}
-    cube = {name: lambda shift, at=at: F.floor((at * EARTH_KM + shift) / (CUBE_RADII * reach)) for name, at in axes.items()}
-    searched = rows.select(*same, F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), *[F.sequence(c(-reach), c(reach)).alias(n) for n, c in cube.items()])
+    cube = {name: lambda shift, at=at: F.floor((at * EARTH_KM + shift) / (CUBE_RADII * reach)).cast("int") for name, at in axes.items()}
+    searched = rows.select("*", *[F.sequence(c(-reach), c(reach)).alias(n) for n, c in cube.items()]).withColumnsRenamed({"latitude": "_lat", "longitude": "_lon"})
     for name in axes:
         searched = searched.withColumn(name, F.explode(name))
     placed = others.select("*", *[c(0.0).alias(n) for n, c in cube.items()])
     met = searched.join(placed, [*same, *axes]).where(_distance(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude")) <= radius_km)
-    return met.drop("latitude", "longitude", *axes).withColumnsRenamed({"_lat": "latitude", "_lon": "longitude"})
+    return met.drop("latitude", "longitude", "_lat", "_lon", *axes)
+
+
+def _numbered(events: DataFrame) -> DataFrame:
+    """Number the events of a day and topic, strongest first, and their hosts by their strongest event.
+
+    Adds ``number``, ``host_number`` and ``host_events``, the host's events on that day and topic.
+    """
+    ranked = events.withColumn("number", F.row_number().over(Window.partitionBy(*DAY).orderBy(F.desc_nulls_last("attendees"), "event_key")))
+    of_host, hosted = Window.partitionBy(*DAY, "host"), F.col("host").isNotNull()
+    return ranked.select(
+        "event_key", *POINT, "attendees", "number",
+        # An event without a host stands for a host of its own.
+        F.when(hosted, F.min("number").over(of_host)).otherwise(F.col("number")).alias("host_number"),
+        F.when(hosted, F.count("*").over(of_host)).otherwise(F.lit(1)).alias("host_events"),
+    )
 
 
-def _two_strongest(hosts: DataFrame) -> DataFrame:
-    """The strongest events of two different hosts at each point; a row per point and host comes in."""
-    by_strength = Window.partitionBy(*POINT).orderBy("strongest")
-    return hosts.withColumn("_rank", F.row_number().over(by_strength)).where("_rank <= 2").drop("_rank")
+def _points(hosts: DataFrame) -> DataFrame:
+    """The strongest events of two different hosts at each point, the first with the sums of the whole point."""
+    at_point = Window.partitionBy(*POINT)
+    rows = hosts.select(
+        *POINT, "host_number", "strongest", F.row_number().over(at_point.orderBy("strongest")).alias("_rank"),
+        *[F.sum(c).over(at_point).alias(c) for c in ("events", "attendees")],
+    ).where("_rank <= 2")
+    sums = [F.when(F.col("_rank") == 1, F.col(c)).otherwise(F.lit(0)).alias(c) for c in ("events", "attendees")]
+    return rows.select(*POINT, F.col("host_number").alias("rival_host"), "strongest", *sums)
 
 
 def competing_events(df: DataFrame, radius_km: float = 2.0) -> DataFrame:
@@ -65,23 +84,23 @@ def competing_events(df: DataFrame, radius_km: float = 2.0) -> DataFrame:
     """
     require_columns(df, ["event_key", "event_date", "topic", "host", "attendees", "latitude", "longitude"], "competing_events")
     valid = df.where(F.col("event_date").isNotNull() & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-    # An event without a host stands for a host of its own.
-    host = F.coalesce(F.concat(F.lit("host "), "host"), F.concat(F.lit("event "), "event_key"))
-    events = valid.select("event_key", *POINT, host.alias("rival_host"), "attendees")
-    strength = F.struct(F.col("attendees").isNull().alias("unknown"), (-F.col("attendees")).alias("fewest"), "event_key")
-    hosts = events.groupBy(*OWN).agg(F.count("*").alias("n"), sum0("attendees").alias("attendees"), F.min(strength).alias("strongest"))
-
-    points = hosts.groupBy(*POINT).agg(F.sum("n").alias("n"), F.sum("attendees").alias("attendees"))
-    same = ["event_date", "topic"]
-    totals = _near(points, points, same, radius_km).groupBy(*POINT).agg(F.sum("n").alias("all_n"), F.sum("attendees").alias("all_attendees"))
-    nearby = _near(points, _two_strongest(hosts), same, radius_km).groupBy(*OWN).agg(F.min("strongest").alias("strongest"))
-    rivals = _two_strongest(nearby).groupBy(*POINT).agg(F.array_sort(F.collect_list(F.struct("strongest", "rival_host"))).alias("rivals"))
-    own = _near(hosts, hosts.drop("strongest"), [*same, "rival_host"], radius_km).groupBy(*OWN).agg(F.sum("n").alias("own_n"), F.sum("attendees").alias("own_attendees"))
-
-    found = own.join(totals.join(rivals, POINT), POINT)
-    others = F.filter("rivals", lambda rival: rival["rival_host"] != F.col("rival_host"))
+    events = materialize(_numbered(valid.select("event_key", *POINT, "host", "attendees")), "numbered_events")
+    # Dealt by point once, for the sums per host and those per point.
+    hosts = events.repartition(*POINT).groupBy(*POINT, "host_number").agg(
+        F.count("*").alias("events"), sum0("attendees").alias("attendees"), F.min("number").alias("strongest"))
+
+    asking = events.select("event_key", *POINT, "host_number", "host_events", F.coalesce("attendees", F.lit(0)).alias("own_attendees"))
+    key = ["event_key", *DAY, "host_events", "own_attendees"]
+    rival = F.when(F.col("rival_host") != F.col("host_number"), F.col("strongest"))
+    nearby = _near(asking, _points(hosts), DAY, radius_km).select(*key, "events", "attendees", rival.alias("rival"))
+    # Most hosts have one event on a day and topic; only the others' events have to be looked for.
+    several = F.col("host_events") > 1
+    own = _near(asking.where(several), hosts.drop("strongest"), [*DAY, "host_number"], radius_km).select(
+        *key, (-F.col("events")).alias("events"), (-F.col("attendees")).alias("attendees"), F.lit(None).cast("int").alias("rival"))
+    found = nearby.unionByName(own).groupBy(*key).agg(F.sum("events").alias("events"), F.sum("attendees").alias("attendees"), F.min("rival").alias("rival"))
     answers = found.select(
-        *OWN, (F.col("all_n") - F.col("own_n")).alias("competitors"), (F.col("all_attendees") - F.col("own_attendees")).cast("long").alias("rival_attendees"),
-        F.get(others, F.lit(0))["strongest"]["event_key"].alias("top_rival"),
+        "event_key", *DAY, "rival", (F.col("events") - F.when(several, 0).otherwise(1)).alias("competitors"),
+        (F.col("attendees") - F.when(several, 0).otherwise(F.col("own_attendees"))).cast("long").alias("rival_attendees"),
     )
-    return events.select("event_key", *OWN).join(answers, OWN).select("event_key", "competitors", "rival_attendees", "top_rival")
+    names = events.select(*DAY, F.col("number").alias("rival"), F.col("event_key").alias("top_rival"))
+    return answers.join(names, [*DAY, "rival"], "left").select("event_key", "competitors", "rival_attendees", "top_rival")

@@ -247,7 +247,7 @@ def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competing_events(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:
     """For each placed event, the other hosts' events that compete with it."""
-    return competition.competing_events(stage(spark, enriched(spark, data_dir), "placed"), radius_km)
+    return competition.competing_events(enriched(spark, data_dir), radius_km)
 
 
 def map_tiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

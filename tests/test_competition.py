@@ -38,3 +38,11 @@ def test_equal_all_pairs(spark, radius):
 
 def test_no_events(spark):
     assert competing_events(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_neighbours_are_summed_where_they_meet(spark, capsys):
+    """Sums of numbers need no sorted pairs, whose number grows with the square of the events."""
+    rows = [(f"{i}", DAY, "Art", f"host {i}", i, 43.65, -79.38) for i in range(4)]
+    competing_events(spark.createDataFrame(rows, SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
