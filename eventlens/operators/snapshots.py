@@ -33,7 +33,7 @@ def drop_redeliveries(listings: DataFrame) -> DataFrame:
     )
 
 
-def merge_listing_snapshots(listings: DataFrame) -> DataFrame:
+def merge_listing_snapshots(listings: DataFrame, whole_rows: bool = False) -> DataFrame:
     """Current listings: each event's greatest snapshot by ``(scraped_at, row_id)``.
 
     ``snapshots`` counts every input row of the event, re-deliveries included.
@@ -42,11 +42,17 @@ def merge_listing_snapshots(listings: DataFrame) -> DataFrame:
     table as one merge of all rows.  The merge is an aggregation (values at
     the greatest key, summed counts) combined map-side, so an event re-scraped very
     often reaches the shuffle as one row per map task.
+
+    ``whole_rows`` suits callers that keep every column: rows are then compared and
+    shuffled once as a whole, not once per column.
     """
     require_columns(listings, LISTING_COLUMNS, "merge_listing_snapshots")
     weight = F.col("snapshots") if "snapshots" in listings.columns else F.lit(1).cast("long")
     order = F.struct("scraped_at", "row_id")
     rest = [c for c in LISTING_COLUMNS if c not in ("event_key", "scraped_at", "row_id")]
+    if whole_rows:
+        merged = listings.groupBy("event_key").agg(F.max(F.struct("scraped_at", "row_id", *rest)).alias("_latest"), F.sum(weight).cast("long").alias("snapshots"))
+        return merged.select("event_key", "_latest.*", "snapshots").select(*CURRENT_COLUMNS)
     # One aggregate per column, so a report that reads few columns shuffles only those.
     merged = listings.groupBy("event_key").agg(
         F.max(order).alias("_latest"),

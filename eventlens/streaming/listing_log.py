@@ -36,7 +36,7 @@ class ListingLog:
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write the entries of a micro-batch; they count once the batch is committed."""
-        return self.tables.write(LOG, merge_listing_snapshots(batch), batch_id)
+        return self.tables.write(LOG, merge_listing_snapshots(batch, whole_rows=True), batch_id)
 
     def latest_compaction(self) -> dict:
         """The newest record: its number, the folder of its table, and the batches this covers."""
@@ -57,7 +57,7 @@ class ListingLog:
     def current_listings(self) -> DataFrame | None:
         """Each event's latest snapshot, with the number of all its rows."""
         entries = self.entries()
-        return None if entries is None else merge_listing_snapshots(entries).select(*CURRENT_COLUMNS)
+        return None if entries is None else merge_listing_snapshots(entries, whole_rows=True)
 
     def changes(self, incoming: DataFrame, columns: Sequence[str] = CURRENT_COLUMNS, old_columns: Sequence[str] | None = None) -> DataFrame:
         """``new`` and ``old`` rows of the events whose current listing the incoming entries change.
@@ -83,6 +83,6 @@ class ListingLog:
         if not fresh:
             return False
         table = f"compacted/{uuid.uuid4().hex}"
-        merge_listing_snapshots(self._entries(record, fresh)).select(*CURRENT_COLUMNS).write.parquet(f"{self.root}/{table}")
+        merge_listing_snapshots(self._entries(record, fresh), whole_rows=True).write.parquet(f"{self.root}/{table}")
         text = json.dumps({"number": record["number"] + 1, "table": table, "batches": sorted([*record["batches"], *fresh])})
         return publish_file(self.spark, f"{self.root}/{RECORDS}/{record['number'] + 1}", text)

@@ -76,3 +76,10 @@ def test_merging_drop_by_drop_equals_one_merge(spark, sf0001):
     for p in parts[1:]:
         current = merge_listing_snapshots(current.unionByName(p.withColumn("snapshots", F.lit(1).cast("long"))))
     assert sorted(tuple(r) for r in current.collect()) == whole
+
+
+def test_merging_whole_rows_equals_merging_columns(spark, sf0001):
+    listings = read_listings(spark, sf0001)
+    by_column, whole = (merge_listing_snapshots(listings, whole_rows=w) for w in (False, True))
+    assert whole.columns == by_column.columns
+    assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in by_column.collect())
