@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import dates
 from eventlens.functions.text import (
-    classify_topic, clean_location, mode_contains, mode_equals, mode_exact_case,
+    canonicalize_online, classify_topic, clean_location, mode_contains, mode_equals, mode_exact_case, repair_location, strip_location_punct,
 )
 from eventlens.operators.geocoding import attach_coordinates, best_geocodes, coerce_coordinates
 from eventlens.schema import ENRICHED_COLUMNS, require_columns
@@ -29,12 +29,16 @@ def enrich_with_best(current: DataFrame, best: DataFrame) -> DataFrame:
     """As ``enrich_frame``, given the geocoder cache already reduced by ``best_geocodes``."""
     require_columns(current, ENRICH_INPUT_COLUMNS, "enrich_listings")
     raw = F.col("starts_at_raw")
-    start = dates.start_time_columns(raw)
-    derived = current.select(
-        *[c for c in current.columns],
-        *[start[k].alias(k) for k in ("event_date", "event_month", "starts_at_local", "local_time", "weekday")],
-        clean_location(F.col("location_raw")).alias("location"),
-        classify_topic(F.col("event_name")).alias("topic"),
+    # What several columns build on comes first, so that each text is parsed and cleaned once.
+    parsed = current.select(
+        "*", dates.event_date(raw).alias("event_date"), dates.starts_at_local(raw).alias("starts_at_local"),
+        repair_location(strip_location_punct(F.col("location_raw"))).alias("_place"),
+    )
+    local = F.col("starts_at_local")
+    derived = parsed.select(
+        *current.columns, "event_date", dates.event_month(F.col("event_date")).alias("event_month"), "starts_at_local",
+        dates.local_time(local).alias("local_time"), dates.weekday(local).alias("weekday"),
+        canonicalize_online(F.col("_place")).alias("location"), classify_topic(F.col("event_name")).alias("topic"),
     )
     if "latitude" in current.columns and "longitude" in current.columns:
         # Listings that bring their own coordinates are not looked up.

@@ -134,8 +134,9 @@ def _latest_enriched(spark: SparkSession, root: str) -> DataFrame | None:
     rows = ListingLog(spark, root).tables.read_all(ENRICHED)
     if rows is None:
         return None
-    order = F.struct("scraped_at", "row_id")
-    return rows.groupBy("event_key").agg(*[F.max_by(c, order).alias(c) for c in rows.columns if c != "event_key"])
+    order = ["scraped_at", "row_id"]
+    latest = F.max(F.struct(*order, *[c for c in rows.columns if c not in ("event_key", *order)]))
+    return rows.groupBy("event_key").agg(latest.alias("latest")).select("event_key", "latest.*")
 
 
 def read_enriched_listings(spark: SparkSession, root: str) -> DataFrame | None:

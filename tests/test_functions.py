@@ -12,6 +12,8 @@ from eventlens.functions.text import (
     classify_topic, clean_location, marker_color, marker_tooltip, mode_contains, mode_equals, mode_exact_case,
     strip_title_punct, title_tokens,
 )
+from eventlens.operators.enrich import enrich_listings
+from eventlens.sources.tables import read_geocodes, read_listings
 
 
 def one_col(spark, values, name="x"):
@@ -118,3 +120,8 @@ def test_marker_colour_and_tooltip(spark):
     rows = df.select(marker_color(F.col("c")), marker_tooltip(F.col("n"), F.col("c"))).collect()
     assert [tuple(r) for r in rows] == [("blue", "Pottery (Business)"), ("gray", "Gig (ENTERTAINMENT)"),
                                         ("orange", None), ("gray", None)]
+
+
+def test_enrichment_cleans_each_location_once(spark, sf0001, capsys):
+    enrich_listings(read_listings(spark, sf0001), read_geocodes(spark, sf0001)).explain()
+    assert capsys.readouterr().out.count("regexp_replace(location_raw") == 1
