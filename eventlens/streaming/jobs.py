@@ -181,4 +181,6 @@ def read_drop_volume(spark: SparkSession, root: str) -> DataFrame | None:
     contents = ListingLog(spark, root).tables.read_all(CONTENTS)
     if contents is None:
         return None
-    return drop_volume_of_contents(contents.groupBy(*CONTENT_COLUMNS).agg(F.sum("copies").alias("copies")))
+    # Batches hold few contents in common. Dealt by drop and event, they need no second shuffle to count events.
+    dealt = contents.repartition("source_file", "event_key")
+    return drop_volume_of_contents(dealt.groupBy(*CONTENT_COLUMNS).agg(F.sum("copies").alias("copies")))

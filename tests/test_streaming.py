@@ -128,3 +128,12 @@ def test_latency_of_enriched_snapshots(spark, sf0001, zone):
     assert {k: (r.row_id, r.batch_id) for k, r in found.items()} == {"a": (3, 1), "b": (2, 0)}
     assert [times[b].snapshots for b in (0, 1)] == [2, 1] and begun <= times[0].appeared_at <= times[1].appeared_at <= dt.datetime.now()
     assert times[1].max_latency_us == found["a"].latency_us
+
+
+def test_drop_volume_shuffles_contents_once(spark, capsys):
+    """Contents are dealt once; after that only sums per drop travel."""
+    source, root = (tempfile.mkdtemp(prefix="stream-", dir="/tmp") for _ in range(2))
+    snapshots(spark, [(1, "a", dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), 5)]).write.mode("append").parquet(source)
+    S.start_drop_contents(S.read_listing_stream(spark, source), f"{root}/t", f"{root}/checkpoint", True).awaitTermination()
+    S.read_drop_volume(spark, f"{root}/t").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
