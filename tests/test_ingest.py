@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from eventlens.operators.snapshots import merge_listing_snapshots
+from eventlens.session import first_lines, list_dir
 from eventlens.sources.csv_drops import ingest_listings, read_raw_listings
 from eventlens.sources.tables import read_listings
 
@@ -83,3 +84,24 @@ def test_merging_whole_rows_equals_merging_columns(spark, sf0001):
     by_column, whole = (merge_listing_snapshots(listings, whole_rows=w) for w in (False, True))
     assert whole.columns == by_column.columns
     assert sorted(tuple(r) for r in whole.collect()) == sorted(tuple(r) for r in by_column.collect())
+
+
+def test_calls_for_many_drops_do_not_pile_up(spark):
+    """Made-up drops: each costs few calls to the JVM, and without unreadable rows they are read once."""
+    root = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    drops = os.path.join(root, "drops")
+    os.makedirs(drops)
+    names = [f"a,{i:03}.csv" for i in range(100)]
+    for i, name in enumerate(names):
+        write_drop(drops, name, HEADER + f"{i},e{i},f,2024-01-02T10:00:00Z,Go,Other,,Hall,Ann,1\n")
+    calls, client = [], spark.sparkContext._gateway._gateway_client
+    send = client.send_command
+    client.send_command = lambda *args, **kwargs: calls.append(1) or send(*args, **kwargs)
+    try:
+        assert len(list_dir(spark, drops)) == 100 and 0 < len(calls) < 50
+        calls.clear()
+        assert first_lines(spark, [f"{drops}/{name}" for name in names]) == [HEADER.strip()] * 100 and 0 < len(calls) < 2000
+    finally:
+        del client.send_command
+    assert ingest_listings(spark, drops, f"{root}/table", f"{root}/quarantine") == names
+    assert read_raw_listings(spark, f"{root}/table").count() == 100 and spark.read.parquet(f"{root}/quarantine/*").count() == 0
