@@ -51,8 +51,7 @@ def merge_listing_snapshots(listings: DataFrame, whole_rows: bool = False) -> Da
     order = F.struct("scraped_at", "row_id")
     rest = [c for c in LISTING_COLUMNS if c not in ("event_key", "scraped_at", "row_id")]
     if whole_rows:
-        merged = listings.groupBy("event_key").agg(F.max(F.struct("scraped_at", "row_id", *rest)).alias("_latest"), F.sum(weight).cast("long").alias("snapshots"))
-        return merged.select("event_key", "_latest.*", "snapshots").select(*CURRENT_COLUMNS)
+        return latest_rows(listings.select(*LISTING_COLUMNS, weight.alias("snapshots")))
     # One aggregate per column, so a report that reads few columns shuffles only those.
     merged = listings.groupBy("event_key").agg(
         F.max(order).alias("_latest"),
@@ -63,6 +62,17 @@ def merge_listing_snapshots(listings: DataFrame, whole_rows: bool = False) -> Da
                            for c in LISTING_COLUMNS], "snapshots")
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Each event's row greatest by ``(scraped_at, row_id)``, with whatever columns the rows have.
+
+    ``snapshots``, if it is among them, is summed.
+    """
+    rest = [c for c in rows.columns if c not in ("event_key", "scraped_at", "row_id", "snapshots")]
+    sums = [F.sum("snapshots").cast("long").alias("snapshots")] if "snapshots" in rows.columns else []
+    merged = rows.groupBy("event_key").agg(F.max(F.struct("scraped_at", "row_id", *rest)).alias("_latest"), *sums)
+    return merged.select("event_key", "_latest.*", *(["snapshots"] if sums else [])).select(*rows.columns)
+
+
 def duplicate_listings(listings: DataFrame) -> DataFrame:
     """Groups of two or more rows with identical content, with all their row ids."""
     require_columns(listings, LISTING_COLUMNS, "duplicate_listings")

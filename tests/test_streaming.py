@@ -137,3 +137,14 @@ def test_drop_volume_shuffles_contents_once(spark, capsys):
     S.start_drop_contents(S.read_listing_stream(spark, source), f"{root}/t", f"{root}/checkpoint", True).awaitTermination()
     S.read_drop_volume(spark, f"{root}/t").explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_a_batch_is_logged_as_it_comes(spark):
+    """Rows are merged when the log is read or compacted, not once more for each batch."""
+    day = lambda n: dt.datetime(2025, 1, n, tzinfo=dt.timezone.utc)
+    batch = snapshots(spark, [(1, "a", day(1), 1), (2, "a", day(2), 2), (3, "b", day(1), 3)])
+    log = ListingLog(spark, tempfile.mkdtemp(prefix="log-", dir="/tmp"))
+    assert log.append(batch, 0).count() == 3
+    log.tables.commit(0)
+    assert rows(log.current_listings()) == rows(merge_listing_snapshots(batch))
+    assert log.compact() and rows(log.entries()) == rows(merge_listing_snapshots(batch))
