@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.text import clean_location
-from eventlens.operators.enrich import enrich_with_best
+from eventlens.operators.enrich import ENRICH_INPUT_COLUMNS, enrich_with_best
 from eventlens.operators.geocoding import best_geocodes, needs_lookup
 from eventlens.operators.quality import quarantine_listings
-from eventlens.operators.snapshots import drop_volume_of_contents
+from eventlens.operators.snapshots import drop_volume_of_contents, latest_rows
 from eventlens.schema import CONTENT_COLUMNS, ENRICHED_COLUMNS, LISTINGS_SCHEMA
 from eventlens.streaming.listing_log import ListingLog
 
@@ -62,7 +62,8 @@ def start_enriched_listings(stream: DataFrame, geocodes: DataFrame, root: str, c
     best = best_geocodes(geocodes)
 
     def handle(log: ListingLog, batch: DataFrame, batch_id: int) -> None:
-        changed = log.changes(log.append(batch, batch_id), old_columns=()).select("new.*")
+        log.append(batch, batch_id, ())
+        changed = log.changes(batch, ENRICH_INPUT_COLUMNS, old_columns=()).select("new.*")
         fresh = enrich_with_best(changed, best).select(*ENRICHED_COLUMNS, "scraped_at", F.lit(batch_id).cast("long").alias("batch_id"))
         fresh = log.tables.write(ENRICHED, fresh, batch_id)
         earlier = log.tables.read_all(LATENCY)
@@ -122,6 +123,7 @@ def start_quarantine(stream: DataFrame, out_dir: str, checkpoint_dir: str, avail
 # Readers of the maintained tables; each is None before the first batch -----------------
 
 def read_current_listings(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current listings, from the log of ``start_current_listings``; other streams log fewer columns."""
     return ListingLog(spark, root).current_listings()
 
 
@@ -130,18 +132,9 @@ def compact_listing_log(spark: SparkSession, root: str) -> bool:
     return ListingLog(spark, root).compact()
 
 
-def _latest_enriched(spark: SparkSession, root: str) -> DataFrame | None:
-    rows = ListingLog(spark, root).tables.read_all(ENRICHED)
-    if rows is None:
-        return None
-    order = ["scraped_at", "row_id"]
-    latest = F.max(F.struct(*order, *[c for c in rows.columns if c not in ("event_key", *order)]))
-    return rows.groupBy("event_key").agg(latest.alias("latest")).select("event_key", "latest.*")
-
-
 def read_enriched_listings(spark: SparkSession, root: str) -> DataFrame | None:
-    rows = _latest_enriched(spark, root)
-    return None if rows is None else rows.select(*ENRICHED_COLUMNS)
+    rows = ListingLog(spark, root).tables.read_all(ENRICHED)
+    return None if rows is None else latest_rows(rows).select(*ENRICHED_COLUMNS)
 
 
 def read_batch_latency(spark: SparkSession, root: str) -> DataFrame | None:
@@ -151,11 +144,12 @@ def read_batch_latency(spark: SparkSession, root: str) -> DataFrame | None:
 
 def read_enrich_latency(spark: SparkSession, root: str) -> DataFrame | None:
     """For the snapshot that each event has now, when it appeared in the enriched table and how long after its scrape."""
-    rows, batches = _latest_enriched(spark, root), read_batch_latency(spark, root)
+    rows, batches = ListingLog(spark, root).tables.read_all(ENRICHED), read_batch_latency(spark, root)
     if rows is None or batches is None:
         return None
     latency = F.unix_micros("appeared_at") - F.unix_micros("scraped_at")
-    return rows.join(batches.select("batch_id", "appeared_at"), "batch_id").select(
+    latest = latest_rows(rows.select("event_key", "row_id", "scraped_at", "batch_id"))
+    return latest.join(batches.select("batch_id", "appeared_at"), "batch_id").select(
         "event_key", "row_id", "scraped_at", "batch_id", "appeared_at", latency.alias("latency_us"))
 
 

@@ -148,3 +148,16 @@ def test_a_batch_is_logged_as_it_comes(spark):
     log.tables.commit(0)
     assert rows(log.current_listings()) == rows(merge_listing_snapshots(batch))
     assert log.compact() and rows(log.entries()) == rows(merge_listing_snapshots(batch))
+
+
+def logged_columns(spark, start):
+    """Columns in the log of a stream that took in one made-up row."""
+    source, root = (tempfile.mkdtemp(prefix="stream-", dir="/tmp") for _ in range(2))
+    snapshots(spark, [(1, "a", dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), 5)]).write.mode("append").parquet(source)
+    start(S.read_listing_stream(spark, source), f"{root}/t", f"{root}/checkpoint", True).awaitTermination()
+    return ListingLog(spark, f"{root}/t").entries().columns
+
+
+def test_enrichment_logs_only_the_order_of_snapshots(spark, sf0001):
+    start = lambda stream, *where: S.start_enriched_listings(stream, read_geocodes(spark, sf0001), *where)
+    assert logged_columns(spark, start) == ["row_id", "event_key", "scraped_at", "snapshots"]
