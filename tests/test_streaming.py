@@ -161,3 +161,7 @@ def logged_columns(spark, start):
 def test_enrichment_logs_only_the_order_of_snapshots(spark, sf0001):
     start = lambda stream, *where: S.start_enriched_listings(stream, read_geocodes(spark, sf0001), *where)
     assert logged_columns(spark, start) == ["row_id", "event_key", "scraped_at", "snapshots"]
+
+
+def test_counts_log_only_what_they_count(spark):
+    assert logged_columns(spark, S.start_category_kpis) == ["row_id", "event_key", "scraped_at", "category", "attendees", "snapshots"]
