@@ -83,8 +83,10 @@ def _start_counts(stream: DataFrame, root: str, checkpoint_dir: str, available_n
     def handle(log: ListingLog, batch: DataFrame, batch_id: int) -> None:
         sides = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
         rows = log.changes(log.append(batch, batch_id, [column, "attendees"]), [column, "attendees"]).select(F.inline(sides)).where("row is not null").select("sign", "row.*")
-        steps = rows.select(key(F.col(column)).alias("key"), "sign", (F.col("sign") * F.coalesce("attendees", F.lit(0))).alias("attendees")).where(counted(F.col("key")))
-        log.tables.write(COUNTS, steps.groupBy("key").agg(F.sum("sign").alias("event_count"), F.sum("attendees").alias("attendees")), batch_id)
+        sums = rows.groupBy(column).agg(F.sum("sign").alias("event_count"), F.sum(F.col("sign") * F.coalesce("attendees", F.lit(0))).alias("attendees"))
+        # A key is made once per distinct text and not per event. As it depends on the sums, Spark can't move the filter on it below them.
+        changed = F.when((F.col("event_count") != 0) | (F.col("attendees") != 0), key(F.col(column)))
+        log.tables.write(COUNTS, sums.select(changed.alias("key"), "event_count", "attendees").where(counted(F.col("key"))), batch_id)
 
     return _start(stream, root, checkpoint_dir, available_now, handle)
 

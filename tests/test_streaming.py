@@ -165,3 +165,17 @@ def test_enrichment_logs_only_the_order_of_snapshots(spark, sf0001):
 
 def test_counts_log_only_what_they_count(spark):
     assert logged_columns(spark, S.start_category_kpis) == ["row_id", "event_key", "scraped_at", "category", "attendees", "snapshots"]
+
+
+def test_a_rescrape_that_changes_nothing_adds_no_counts(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    day = dt.datetime(2024, 5, 1)
+    drops = [[(1, "a", "1 Elm St.", 5), (2, "b", "1 Elm St", 7)], [(3, "a", "1 Elm St.", 5), (4, "b", "2 Oak St", 7)]]
+    for drop in drops:
+        # Made-up listings of (row_id, event, location, attendees).
+        made = [(i, e, "drop", day + dt.timedelta(hours=i), "Talk", "Other", None, place, "host", n) for i, e, place, n in drop]
+        spark.createDataFrame(made, LISTINGS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        S.start_location_counts(S.read_listing_stream(spark, f"{root}/source"), f"{root}/places", f"{root}/checkpoint", True).awaitTermination()
+    second = ListingLog(spark, f"{root}/places").tables.read(S.COUNTS, 1)
+    assert rows(second.select("key", "event_count", "attendees")) == [("1 Elm St", -1, -7), ("2 Oak St", 1, 7)]
+    assert rows(S.read_counts(spark, f"{root}/places", "location")) == [("1 Elm St", 1, 5), ("2 Oak St", 1, 7)]
