@@ -61,6 +61,8 @@ def coordinate_aliases(df: DataFrame) -> DataFrame:
 
 
 def _coordinate_totals(df: DataFrame) -> DataFrame:
+    if _is_grid(df):
+        return _grid_coordinate_totals(df)
     require_columns(df, ["row_id", "location", "attendees"], "coordinate ranking")
     return geolocated(df).groupBy(*COORDS).agg(
         sum0("attendees").alias("attendees"),
@@ -90,7 +92,8 @@ def venue_grid(df: DataFrame) -> DataFrame:
 
     Every location report can be computed from this venue-sized table, so
     jobs that need several of them stage it once instead of re-reading the
-    rows for each.
+    rows for each.  The rankings, names and statistics of top locations take
+    such a table in place of rows.
     """
     require_columns(df, ["row_id", "location", "latitude", "longitude", "attendees"], "venue_grid")
     return df.groupBy("location", *COORDS, "attendees").agg(
@@ -98,6 +101,15 @@ def venue_grid(df: DataFrame) -> DataFrame:
     )
 
 
+def _is_grid(df: DataFrame) -> bool:
+    return {"_c", "_first_row"} <= {*df.columns}
+
+
+def staged_grid(df: DataFrame) -> DataFrame:
+    """The venue grid of some rows, written once; a grid is returned as it is."""
+    return df if _is_grid(df) else materialize(venue_grid(df), "venue_grid")
+
+
 def _grid_coordinate_totals(grid: DataFrame) -> DataFrame:
     label = F.min(F.when(F.col("location").isNotNull(), F.struct("_first_row", "location")))["location"]
     return geolocated(grid).groupBy(*COORDS).agg(
@@ -116,7 +128,7 @@ def _names_from_grid(grid: DataFrame, n: int) -> DataFrame:
 
 def top_location_names(df: DataFrame, n: int = 10) -> DataFrame:
     """Distinct labels of both top-pair lists, without the unknown label (at most 2n rows)."""
-    return _names_from_grid(materialize(venue_grid(df), "venue_grid"), n)
+    return _names_from_grid(staged_grid(df), n)
 
 
 def top_location_events(df: DataFrame, n: int = 10) -> DataFrame:
@@ -174,7 +186,7 @@ def top_locations_report(df: DataFrame, n: int = 10) -> DataFrame:
     The venue grid is staged once (a Spark job runs when this is called);
     the rankings, the names and the statistics all read it.
     """
-    grid = materialize(venue_grid(df), "venue_grid")
+    grid = staged_grid(df)
     names = F.broadcast(_names_from_grid(grid, n))
     values = grid.join(names, "location", "left_semi").groupBy("location", "attendees").agg(F.sum("_c").alias("_c"))
     return _stats_from_values(values).orderBy(F.desc("attendees"), "location")

@@ -32,10 +32,11 @@ def token_rows(df: DataFrame, stopwords: DataFrame, title_col: str = "event_name
                keys=("event_key",), by=()) -> DataFrame:
     """One row per title token: keys, by, pos, token, is_stop, next_token, next_is_stop."""
     require_columns(df, [title_col, *keys, *by], "token_rows")
-    toks = title_tokens(F.col(title_col))
+    toks = F.col("_tokens")
     nexts = F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(1)))
     exploded = (
         df.where(F.col(title_col).isNotNull())
+        .select(*keys, *by, title_tokens(F.col(title_col)).alias("_tokens"))  # a step of its own, so that each title is split once
         .select(*keys, *by, F.posexplode(F.arrays_zip(toks.alias("t"), nexts.alias("n"))).alias("pos", "z"))
         .select(*keys, *by, "pos", F.col("z.t").alias("token"), F.col("z.n").alias("next_token"))
     )
@@ -62,8 +63,11 @@ def token_pieces(tokens: DataFrame, by=()) -> DataFrame:
     ``next_word`` is the lower-cased next token when both are non-stopwords
     (a candidate pair), else null.  This one map-side combined aggregation
     is the only step that reads token rows; every term table is computed
-    from its output, which is vocabulary-sized.
+    from its output, which is vocabulary-sized.  Pieces that were counted before,
+    by more columns, are summed; so all functions here that take tokens take them too.
     """
+    if "next_word" in tokens.columns:
+        return tokens.groupBy(*by, "token", "is_stop", "next_word").agg(F.sum("n").alias("n"))
     pair = ~F.col("is_stop") & F.col("next_token").isNotNull() & ~F.col("next_is_stop")
     return tokens.groupBy(*by, "token", "is_stop", F.when(pair, F.lower("next_token")).alias("next_word")).agg(
         F.count("*").alias("n")

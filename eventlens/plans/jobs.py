@@ -406,7 +406,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     checkpoint folder.
     """
     target = out_dir or scratch_path(spark, "dashboard")
-    return views.refresh_dashboard(spark, enriched(spark, data_dir), stopwords(spark, data_dir), target)
+    return views.refresh_dashboard(spark, enriched(spark, data_dir, whole_rows=True), stopwords(spark, data_dir), target)
 
 
 def dashboard_page(spark: SparkSession, data_dir: str, view: str = "host_analysis", category: str = "All",

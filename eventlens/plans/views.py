@@ -8,13 +8,15 @@ once and writes every report of every view for each category choice.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import categories, hosts, locations, popularity, trends, wordclouds
-from eventlens.operators.filters import filter_category
+from eventlens.operators.filters import ALL_CATEGORIES, filter_category
 from eventlens.plans.prepare import enriched, stage, stopwords as read_stop
+from eventlens.session import materialize
 
 CATEGORY_CHOICES = ["All", "Business", "Entertainment", "Other"]
 HOST_LIST_SIZES = range(5, 21)
@@ -28,20 +30,34 @@ def performance_overview(df: DataFrame, stopwords: DataFrame | None = None) -> d
     }
 
 
-def category_analysis(df: DataFrame, stopwords: DataFrame) -> dict[str, DataFrame]:
+class TitlePieces(NamedTuple):
+    """Counted title words, which the term tables of several views share."""
+
+    stripped: DataFrame
+    other_topic: DataFrame
+
+
+def count_titles(df: DataFrame, stopwords: DataFrame, by=()) -> TitlePieces:
+    """Split and count all titles once; runs two Spark jobs."""
+    return TitlePieces(materialize(wordclouds.stripped_pieces(df, stopwords, by), "title_pieces"),
+                       materialize(wordclouds.other_topic_pieces(df, stopwords, by), "title_pieces"))
+
+
+def category_analysis(df: DataFrame, stopwords: DataFrame, titles: TitlePieces | None = None) -> dict[str, DataFrame]:
     return {
         "event_count_by_category": categories.event_count_by_category(df),
         "attendees_by_category": categories.attendees_by_category(df),
         "topic_counts_by_category": categories.topic_counts_by_category(df),
-        "title_terms_other_topic": wordclouds.title_terms_other_topic(df, stopwords),
+        "title_terms_other_topic": wordclouds.title_terms_other_topic(df, stopwords, titles and titles.other_topic),
     }
 
 
 def popularity_report(df: DataFrame, stopwords: DataFrame, n: int = 10) -> dict[str, DataFrame]:
+    top = materialize(popularity.most_attended(df, n), "most_attended")
     return {
-        "most_attended": popularity.most_attended(df, n),
+        "most_attended": top,
         "least_attended": popularity.least_attended(df, n),
-        "title_terms_top_events": wordclouds.title_terms_top_events(df, stopwords, n),
+        "title_terms_top_events": wordclouds.title_terms_top_events(df, stopwords, n, top),
     }
 
 
@@ -68,21 +84,23 @@ def host_analysis(df: DataFrame, stopwords: DataFrame | None = None, n_events: i
 
 
 def location_insights(df: DataFrame, stopwords: DataFrame | None = None, n: int = 10) -> dict[str, DataFrame]:
+    grid = locations.staged_grid(df)
     return {
         "map_markers": locations.map_markers(df),
         "map_center": locations.map_center(df),
-        "top_coordinates_by_attendance": locations.top_coordinates_by_attendance(df, n),
-        "top_coordinates_by_events": locations.top_coordinates_by_events(df, n),
-        "top_locations_report": locations.top_locations_report(df, n),
-        "location_metrics_long": locations.location_metrics_long(df, n),
+        "top_coordinates_by_attendance": locations.top_coordinates_by_attendance(grid, n),
+        "top_coordinates_by_events": locations.top_coordinates_by_events(grid, n),
+        "top_locations_report": locations.top_locations_report(grid, n),
+        "location_metrics_long": locations.location_metrics_long(grid, n),
     }
 
 
-def title_distribution(df: DataFrame, stopwords: DataFrame) -> dict[str, DataFrame]:
+def title_distribution(df: DataFrame, stopwords: DataFrame, titles: TitlePieces | None = None) -> dict[str, DataFrame]:
+    titles = titles or count_titles(df, stopwords)
     return {
-        "title_terms_all": wordclouds.title_terms_all(df, stopwords),
-        "title_terms_other_topic": wordclouds.title_terms_other_topic(df, stopwords),
-        "title_terms_by_mode": wordclouds.title_terms_by_mode(df, stopwords),
+        "title_terms_all": wordclouds.title_terms_all(df, stopwords, titles.stripped),
+        "title_terms_other_topic": wordclouds.title_terms_other_topic(df, stopwords, titles.other_topic),
+        "title_terms_by_mode": wordclouds.title_terms_by_mode(df, stopwords, titles.stripped),
     }
 
 
@@ -95,6 +113,8 @@ VIEWS = {
     "location_insights": location_insights,
     "title_distribution": title_distribution,
 }
+# Those that take the counted titles.
+TITLE_VIEWS = ("category_analysis", "title_distribution")
 
 
 def as_json_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -110,18 +130,27 @@ def refresh_dashboard(spark: SparkSession, enriched_rows: DataFrame, stopwords:
                       choices=CATEGORY_CHOICES, parallel_jobs: int = 8) -> DataFrame:
     """Write every report table of every view for each category choice.
 
-    The enriched rows are staged once; each report is then its own Parquet
+    The enriched rows are staged once, apart by category choice, and their titles are
+    split and counted once for all choices; each report is then its own Parquet
     table at ``<out_dir>/<choice>/<view>/<report>``.  Views are independent,
     so several are built and written at a time.  Returns one row per written
     table with its row count.
     """
-    rows = stage(spark, enriched_rows, "dashboard_enriched")
+    choices = list(choices)
+    # The place of a row's category among the choices; 0 if it has none.
+    place = F.coalesce(F.array_position(F.array(*[F.lit(c) for c in choices]).cast("array<string>"), F.col("category")), F.lit(0))
+    rows = stage(spark, enriched_rows.withColumn("_choice", place.cast("int")), "dashboard_enriched", "_choice")
     words = stopwords.select("word")
+    titles = count_titles(rows, words, ["_choice"])
+
+    def chosen(table: DataFrame, choice: str) -> DataFrame:
+        return (table if choice == ALL_CATEGORIES else table.where(F.col("_choice") == choices.index(choice) + 1)).drop("_choice")
 
     def write_view(job):
         choice, view = job
         written = []
-        for report, table in VIEWS[view](filter_category(rows, choice), words).items():
+        counted = [TitlePieces(*[chosen(t, choice) for t in titles])] if view in TITLE_VIEWS else []
+        for report, table in VIEWS[view](filter_category(chosen(rows, choice), choice), words, *counted).items():
             path = f"{out_dir.rstrip('/')}/{choice}/{view}/{report}"
             table.write.mode("overwrite").parquet(path)
             written.append((choice, view, report, spark.read.parquet(path).count()))

@@ -181,14 +181,15 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``df`` once under the checkpoint folder and return it read back.
 
     Used where one intermediate result feeds several branches of a plan:
     each branch would otherwise be optimised separately and recompute it.
     The read-back table also ends the lineage, so a lost executor re-reads
-    files instead of replaying the whole chain.
+    files instead of replaying the whole chain.  Rows are kept in one folder per
+    value of the ``partition_by`` columns, so a branch reads only those it wants.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from eventlens.operators import locations, popularity, wordclouds
 from eventlens.operators.filters import filter_category
+from eventlens.operators.terms import token_rows
 from eventlens.plans import jobs, views
 from eventlens.plans.prepare import enriched, stopwords
 
@@ -44,3 +46,32 @@ def test_dashboard_refresh_writes_every_report_per_choice(spark, sf0001):
     assert summary[("Other", "host_analysis", "top_hosts_by_events")] <= 10
     stored = spark.read.parquet(f"{out}/Business/category_analysis/event_count_by_category").collect()
     assert [r.category for r in stored] == ["Business"]
+
+
+def test_refreshed_reports_equal_those_made_from_the_rows_of_each_choice(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="dashboard-", dir="/tmp")
+    rows, words = enriched(spark, odd_dir).cache(), stopwords(spark, odd_dir)
+    views.refresh_dashboard(spark, rows, words, out, ["All", "Business"])
+    for choice in ("All", "Business"):
+        chosen = filter_category(rows, choice)
+        single = {
+            "category_analysis/title_terms_other_topic": wordclouds.title_terms_other_topic(chosen, words),
+            "title_distribution/title_terms_all": wordclouds.title_terms_all(chosen, words),
+            "title_distribution/title_terms_other_topic": wordclouds.title_terms_other_topic(chosen, words),
+            "title_distribution/title_terms_by_mode": wordclouds.title_terms_by_mode(chosen, words),
+            "popularity_report/most_attended": popularity.most_attended(chosen),
+            "popularity_report/title_terms_top_events": wordclouds.title_terms_top_events(chosen, words),
+            "location_insights/top_coordinates_by_attendance": locations.top_coordinates_by_attendance(chosen),
+            "location_insights/top_coordinates_by_events": locations.top_coordinates_by_events(chosen),
+            "location_insights/top_locations_report": locations.top_locations_report(chosen),
+        }
+        for report, table in single.items():
+            stored = spark.read.parquet(f"{out}/{choice}/{report}")
+            assert stored.dtypes == table.dtypes, report
+            assert sorted(map(repr, stored.collect())) == sorted(map(repr, table.collect())), (choice, report)
+
+
+def test_a_title_is_split_into_words_once(spark, sf0001):
+    tokens = token_rows(enriched(spark, sf0001), stopwords(spark, sf0001))
+    plan = tokens._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
