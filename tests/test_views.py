@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import tempfile
 
@@ -48,9 +49,24 @@ def test_dashboard_refresh_writes_every_report_per_choice(spark, sf0001):
     assert [r.category for r in stored] == ["Business"]
 
 
-def test_refreshed_reports_equal_those_made_from_the_rows_of_each_choice(spark, odd_dir):
+def made_up_rows(spark):
+    """Enriched rows made up for the test: few titles, places and hosts, with nulls among them."""
+    titles = ["Python Nights: Data & Tea", "Book swap at the pier", "The book swaps", None, "Pier walk (free)", "Jazz concert 2024"]
+    places = [("1 Elm St", 43.5, -79.5), ("Elm St 1", 43.5, -79.5), ("Online", None, None), (None, 44.0, -79.0), ("Pier 4", None, None)]
+    made = []
+    for i in range(240):
+        place, latitude, longitude = places[i % 5]
+        category = ["Business", "Other", None, "business"][i // 3 % 4]
+        made.append((f"e{i}", i, titles[i % 6], category, place, latitude, longitude, f"host {i % 7}", None if i % 11 == 0 else i % 13,
+                     "Online" if place == "Online" else "In-Person", ["Technology", "Other", "Other", "Other", "Other", "Music & Entertainment"][i % 6],
+                     dt.date(2024, 5, 1 + i % 9), "Monday" if i % 2 else "Friday"))
+    return spark.createDataFrame(made, "event_key string, row_id long, event_name string, category string, location string, latitude double, longitude double, "
+                                       "host string, attendees long, mode string, topic string, event_date date, weekday string")
+
+
+def test_refreshed_reports_equal_those_made_from_the_rows_of_each_choice(spark):
     out = tempfile.mkdtemp(prefix="dashboard-", dir="/tmp")
-    rows, words = enriched(spark, odd_dir).cache(), stopwords(spark, odd_dir)
+    rows, words = made_up_rows(spark), spark.createDataFrame([("the",), ("at",)], "word string")
     views.refresh_dashboard(spark, rows, words, out, ["All", "Business"])
     for choice in ("All", "Business"):
         chosen = filter_category(rows, choice)
@@ -71,7 +87,7 @@ def test_refreshed_reports_equal_those_made_from_the_rows_of_each_choice(spark,
             assert sorted(map(repr, stored.collect())) == sorted(map(repr, table.collect())), (choice, report)
 
 
-def test_a_title_is_split_into_words_once(spark, sf0001):
-    tokens = token_rows(enriched(spark, sf0001), stopwords(spark, sf0001))
+def test_a_title_is_split_into_words_once(spark):
+    tokens = token_rows(made_up_rows(spark), spark.createDataFrame([("the",)], "word string"))
     plan = tokens._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
